@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # Each term of a mean is rounded to this many decimals and then summed exactly.
+# decimal(37, 18) leaves one digit of headroom, so a difference of two terms is
+# still exact (Spark would otherwise round a 39-digit result to 17 decimals).
 MEAN_SCALE = 18
-MEAN_TYPE = DecimalType(38, MEAN_SCALE)
+MEAN_TYPE = DecimalType(37, MEAN_SCALE)
 
 
 def stable_mean(value: Column | str) -> Column:
