@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions.columns import count_of, event_date
 from orgpulse.functions.ordering import rank_desc
-from orgpulse.functions.stats import stable_mean
+from orgpulse.functions.stats import mean_of_terms, ratio_term
 from orgpulse.model import ACTIVE_TYPES, DEFAULT_TOP_K, PASSIVE_TYPES, SMOOTHING
 from orgpulse.operators.events import filter_relevant_events
 
@@ -35,6 +35,16 @@ def hype_index(passive: str = "passive_count", active: str = "active_count"):
     return (F.col(passive) / (F.col(active) + SMOOTHING)).cast("double")
 
 
+def hype_term():
+    """The repository index as an exact decimal term of the organisation mean."""
+    return ratio_term(F.col("passive_count"), F.col("active_count") + SMOOTHING)
+
+
+def hype_mean():
+    """Aggregate: order-independent mean of repository indexes (see ``stats``)."""
+    return mean_of_terms(hype_term())
+
+
 def repo_activity_counts(
     events: DataFrame,
     passive_types: Sequence[str] = PASSIVE_TYPES,
@@ -62,7 +72,7 @@ def score_repositories(events: DataFrame, **classes) -> DataFrame:
 def org_hype_scores(scored: DataFrame, keys: Sequence[str] = ("org_login",)) -> DataFrame:
     """Mean, maximum and repository count per organisation, in one aggregation."""
     return scored.groupBy(*keys).agg(
-        stable_mean("repo_hype_index").alias(AVG),
+        hype_mean().alias(AVG),
         F.max("repo_hype_index").alias(MAX),
         F.count(F.lit(1)).alias("repo_count"),
     )
@@ -70,7 +80,7 @@ def org_hype_scores(scored: DataFrame, keys: Sequence[str] = ("org_login",)) ->
 
 def org_avg_hype_index(scored: DataFrame) -> DataFrame:
     """Job 1: unweighted mean of repository indexes per organisation."""
-    return scored.groupBy("org_login").agg(stable_mean("repo_hype_index").alias(AVG))
+    return scored.groupBy("org_login").agg(hype_mean().alias(AVG))
 
 
 def org_max_hype_index(scored: DataFrame) -> DataFrame:
@@ -81,7 +91,7 @@ def org_max_hype_index(scored: DataFrame) -> DataFrame:
 def org_hype_summary(scored: DataFrame) -> DataFrame:
     """Mean index per organisation with the number of repositories it averages."""
     return scored.groupBy("org_login").agg(
-        stable_mean("repo_hype_index").alias(AVG), F.count(F.lit(1)).alias("repo_count")
+        hype_mean().alias(AVG), F.count(F.lit(1)).alias("repo_count")
     )
 
 

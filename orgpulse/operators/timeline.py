@@ -11,7 +11,7 @@ file.  Instead the replay works on changes:
 4. each organisation value is carried to the later files until its next change,
    and the first k per file are kept.
 
-Index terms are exact decimals (as in ``stable_mean``), so the sum after any
+Index terms are exact decimals (as in ``stats``), so the sum after any
 hour equals the sum of the current indexes exactly, and the replayed score of
 the last file equals the flagship leaderboard's score bit for bit.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgpulse.functions.columns import count_of, file_hour_index
-from orgpulse.functions.stats import MEAN_TYPE
+from orgpulse.functions.stats import MEAN_TYPE, ratio_term
 from orgpulse.model import ACTIVE_TYPES, DEFAULT_TOP_K, PASSIVE_TYPES, SMOOTHING
 from orgpulse.operators.events import filter_relevant_events
 from orgpulse.operators.scoring import AVG
@@ -49,9 +49,7 @@ def cumulative_top_orgs_by_hour(
     )
 
     by_repo = Window.partitionBy("org_login", "repo_name").orderBy("hour")
-    index = (
-        F.sum("p").over(by_repo) / (F.sum("a").over(by_repo) + SMOOTHING)
-    ).cast("double").cast(MEAN_TYPE)
+    index = ratio_term(F.sum("p").over(by_repo), F.sum("a").over(by_repo) + SMOOTHING)
     repo_steps = per_hour.select("org_login", "repo_name", "hour", index.alias("idx"))
     prev = F.lag("idx").over(by_repo)
     changes = repo_steps.select(
