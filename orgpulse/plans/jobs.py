@@ -24,8 +24,12 @@ from orgpulse.sources.tables import archive_lines
 from orgpulse.workspace import fresh_folder
 
 METRICS = ("avg", "max", "both")
-_ORDER = {"avg": [F.col(S.AVG).desc(), F.col("org_login")], "max": [F.col(S.MAX).desc(), F.col("org_login")]}
 _COLUMN = {"avg": S.AVG, "max": S.MAX}
+
+
+def leaderboard_order(metric: str) -> list:
+    """Score descending, then org_login ascending."""
+    return [F.col(_COLUMN[metric]).desc(), F.col("org_login")]
 AVG_CSV_SCHEMA = T.StructType(
     [T.StructField("org_login", T.StringType()), T.StructField(S.AVG, T.DoubleType())]
 )
@@ -47,7 +51,7 @@ def org_scores_from_archive(spark: SparkSession, input_path: str) -> DataFrame:
 
 def export_leaderboard(scores: DataFrame, metric: str, path: str) -> None:
     """Write the ``avg`` or ``max`` leaderboard of ``scores`` as one ordered CSV."""
-    write_ranked_csv(scores.select("org_login", _COLUMN[metric]), path, _ORDER[metric])
+    write_ranked_csv(scores.select("org_login", _COLUMN[metric]), path, leaderboard_order(metric))
 
 
 def run_hype_job(spark: SparkSession, input_path: str, output_path: str, metric: str = "both") -> DataFrame:
@@ -67,7 +71,7 @@ def run_hype_job(spark: SparkSession, input_path: str, output_path: str, metric:
         export_leaderboard(scores, "max", f"{output_path.rstrip('/')}/max")
         return scores
     export_leaderboard(scores, metric, output_path)
-    return scores.select("org_login", _COLUMN[metric]).orderBy(*_ORDER[metric])
+    return scores.select("org_login", _COLUMN[metric]).orderBy(*leaderboard_order(metric))
 
 
 def sink_ranked_csv(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
@@ -75,7 +79,7 @@ def sink_ranked_csv(spark: SparkSession, folder: str, output_path: str | None =
     and return it as read back: (position, org_login, avg_repo_hype_index)."""
     path = output_path or fresh_folder(spark, "avg-leaderboard-csv")
     scores = S.org_avg_hype_index(S.score_repositories(parse_events(archive_lines(spark, folder))))
-    write_ranked_csv(scores, path, _ORDER["avg"])
+    write_ranked_csv(scores, path, leaderboard_order("avg"))
     return read_ranked_csv(spark, path, AVG_CSV_SCHEMA)
 
 
