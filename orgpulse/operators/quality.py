@@ -20,6 +20,11 @@ from orgpulse.model import ACTIVE_TYPES, PASSIVE_TYPES
 from orgpulse.operators.events import parse_lines_with_status
 
 
+def quarantine_counts(quarantine: DataFrame) -> DataFrame:
+    """Dropped lines per file and reason, from the rows of ``quarantine_bad_lines``."""
+    return quarantine.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Non-empty event ids carried by two or more events.
 

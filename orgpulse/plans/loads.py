@@ -35,11 +35,6 @@ def dated_events(lines: DataFrame) -> DataFrame:
     return with_event_date(parse_events(lines))
 
 
-def quarantine_counts(quarantine: DataFrame) -> DataFrame:
-    """Dropped lines per file and reason."""
-    return quarantine.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
-
-
 def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Parse raw lines once into the event table and quarantine what parsing drops.
 

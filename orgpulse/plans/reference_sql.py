@@ -415,3 +415,8 @@ SELECT r.file_name, r.line_no, r.value,
             WHEN r.kind <> 'OBJECT' THEN 'not_object'
             ELSE 'bad_shape' END AS reason
 FROM raw_lines r ANTI JOIN kept_lines k ON r.file_name = k.file_name AND r.line_no = k.line_no"""
+
+DROPPED_LINES_PER_FILE_SQL = (
+    "WITH q AS (" + QUARANTINE_BAD_LINES_SQL + ") "
+    "SELECT file_name, reason, CAST(count(*) AS BIGINT) AS lines FROM q GROUP BY file_name, reason"
+)

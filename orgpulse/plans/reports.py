@@ -36,6 +36,11 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return E.quarantine_bad_lines(archive_lines(spark, folder))
 
 
+def dropped_lines_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that parsing drops, counted per hourly file and reason."""
+    return Q.quarantine_counts(E.quarantine_bad_lines(archive_lines(spark, folder)))
+
+
 def classify_events(spark: SparkSession, folder: str) -> DataFrame:
     return E.classify_events(events(spark, folder))
 

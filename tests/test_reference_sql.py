@@ -14,6 +14,7 @@ CASES = {
     "parse_events": (reports.parse_events, R.PARSE_EVENTS_SQL, False),
     "drop_malformed": (reports.drop_malformed, R.DROP_MALFORMED_SQL, False),
     "quarantine_bad_lines": (reports.quarantine_bad_lines, R.QUARANTINE_BAD_LINES_SQL, False),
+    "dropped_lines_per_file": (reports.dropped_lines_per_file, R.DROPPED_LINES_PER_FILE_SQL, False),
     "classify_events": (reports.classify_events, R.CLASSIFY_EVENTS_SQL, False),
     "filter_relevant_events": (reports.filter_relevant_events, R.FILTER_RELEVANT_EVENTS_SQL, False),
     "with_event_date": (reports.with_event_date, R.WITH_EVENT_DATE_SQL, False),
