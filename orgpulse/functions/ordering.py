@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orgpulse.workspace import checkpoint_root
+
 _PID, _MID, _OFFSET = "__pid", "__mid", "__offset"
 
 
@@ -57,10 +59,14 @@ def with_position(
 def rank_desc(df: DataFrame, score: str, name: str = "rank", dense: bool = False) -> DataFrame:
     """Rank rows by ``score`` descending: 1 + rows (or distinct scores) strictly higher.
 
-    Rows with equal scores share a rank.  Only the distinct scores are ordered, and
-    the rank is joined back on the score, so a score shared by many rows (a hot
-    key such as 0.0) is a join key rather than a single huge window partition.
+    Rows with equal scores share a rank.  Only the scores are ordered, and the rank
+    is joined back on the score, so a score shared by many rows (a hot key such as
+    0.0) is a join key rather than a single huge window partition.  ``df`` is
+    written once to the checkpoint folder first, so the ordering and the join read
+    the same rows and the plan that produced them runs once.
     """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     if dense:
         values = df.select(score).distinct()
         ranks = with_position(values, [F.col(score).desc()], name)

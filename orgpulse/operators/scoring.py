@@ -179,14 +179,22 @@ def daily_hype_change(daily: DataFrame) -> DataFrame:
 
     Only valid calendar dates take part, and only pairs of consecutive days: an
     organisation absent the day before gets no row, whatever it did earlier.
+    ``lag`` over each organisation's days reads the daily table once; a window
+    partition holds one row per day of one organisation, so even 'NO_ORG' stays
+    small.
     """
-    valid = daily.where(F.col("event_date").rlike(r"^\d{4}-\d{2}-\d{2}$")).withColumn(
-        "__day", F.try_to_date("event_date", "yyyy-MM-dd")
-    ).where(F.col("__day").isNotNull())
-    today = valid.select("event_date", "org_login", AVG, "__day")
-    before = valid.select(
-        "org_login", F.date_add("__day", 1).alias("__day"), F.col(AVG).alias("prev_avg")
+    valid = daily.withColumn("__day", F.try_to_date("event_date", "yyyy-MM-dd")).where(
+        F.col("event_date").rlike(r"^\d{4}-\d{2}-\d{2}$") & F.col("__day").isNotNull()
     )
-    return today.join(before, ["org_login", "__day"]).select(
+    by_org = Window.partitionBy("org_login").orderBy("__day")
+    stepped = valid.select(
+        "event_date",
+        "org_login",
+        AVG,
+        "__day",
+        F.lag("__day").over(by_org).alias("__prev_day"),
+        F.lag(AVG).over(by_org).alias("prev_avg"),
+    )
+    return stepped.where(F.col("__prev_day") == F.date_sub("__day", 1)).select(
         "event_date", "org_login", AVG, "prev_avg", (F.col(AVG) - F.col("prev_avg")).alias("delta")
     )
