@@ -37,13 +37,17 @@ def read_archive_file_stream(
     return raw.select(F.col("_metadata.file_name").alias("file_name"), "value")
 
 
-def write_version(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows as partition ``batch_id=<id>`` (replays overwrite it)."""
+def write_version(batch: DataFrame, batch_id: int, path: str, within: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows as partition ``batch_id=<id>`` (replays overwrite it).
+
+    ``within`` names columns that partition the table above the batch id, so that
+    readers can skip whole folders by their value.
+    """
     (
         batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*within, BATCH)
         .parquet(path)
     )
 

@@ -123,8 +123,8 @@ def _refresh_leaderboard(spark: SparkSession, batch: DataFrame, batch_id: int, r
     batch = batch.persist()
     write_version(batch, batch_id, pairs_path)
     affected = batch.select("org_login").distinct()
-    current = latest_versions(spark.read.parquet(pairs_path), ["org_login", "repo_name"], up_to=batch_id)
-    touched = current.join(affected, "org_login", "left_semi")
+    versions = spark.read.parquet(pairs_path).join(affected, "org_login", "left_semi")
+    touched = latest_versions(versions, ["org_login", "repo_name"], up_to=batch_id)
     scores = S.org_hype_scores(S.repo_hype_index(touched)).select("org_login", S.AVG, S.MAX)
     write_version(scores, batch_id, orgs_path)
     batch.unpersist()
@@ -154,7 +154,8 @@ def _dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
 
     Within the batch the first copy is the one with the smallest (file hour,
     line_no); against earlier batches the ids seen so far are kept in a table of
-    (event_id, hour), read back only for the last 6 hours of file time, so the
+    event ids partitioned by file hour, read back only for the last 6 hours of
+    file time (older hour folders are skipped when the table is listed), so the
     state that is consulted stays bounded however long the stream runs.
     """
     out_path, ids_path = f"{root}/events", f"{root}/seen_ids"
@@ -177,7 +178,7 @@ def _dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
     first = first.persist()
     kept = first.select("e.*").unionByName(events.where(F.col("event_id") == "").select(*cols))
     write_version(kept, batch_id, out_path)
-    write_version(first.select("event_id", "hour"), batch_id, ids_path)
+    write_version(first.select("event_id", "hour"), batch_id, ids_path, within=("hour",))
     first.unpersist()
     events.unpersist()
 
