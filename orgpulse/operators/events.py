@@ -54,15 +54,19 @@ def _decode(lines: DataFrame) -> DataFrame:
     return decoded.withColumn(_KEEP, keep)
 
 
-def _event_fields() -> list:
+def _event_fields(only_kept: bool = False) -> list:
+    """The five event columns; with ``only_kept`` they are null on dropped lines."""
     j = F.col(_PARSED)
-    return [
-        F.coalesce(j["id"], F.lit("")).alias("event_id"),
-        F.coalesce(strip_type_suffix(j["type"]), F.lit("")).alias("event_type"),
-        F.coalesce(j["org"]["login"], F.lit(NO_ORG)).alias("org_login"),
-        F.coalesce(j["repo"]["name"], F.lit("")).alias("repo_name"),
-        F.coalesce(j["created_at"], F.lit("")).alias("created_at"),
-    ]
+    fields = {
+        "event_id": F.coalesce(j["id"], F.lit("")),
+        "event_type": F.coalesce(strip_type_suffix(j["type"]), F.lit("")),
+        "org_login": F.coalesce(j["org"]["login"], F.lit(NO_ORG)),
+        "repo_name": F.coalesce(j["repo"]["name"], F.lit("")),
+        "created_at": F.coalesce(j["created_at"], F.lit("")),
+    }
+    if only_kept:
+        return [F.when(F.col(_KEEP), c).alias(n) for n, c in fields.items()]
+    return [c.alias(n) for n, c in fields.items()]
 
 
 def _passthrough(lines: DataFrame) -> list[str]:
@@ -84,16 +88,8 @@ def parse_lines_with_status(lines: DataFrame) -> DataFrame:
     Dropped lines carry null event columns.  Per-file health reports read this so
     that kept and dropped lines are counted in one pass over the archive.
     """
-    keep = F.col(_KEEP)
-    j = F.col(_PARSED)
     return _decode(lines).select(
-        *_passthrough(lines),
-        F.when(keep, F.coalesce(j["id"], F.lit(""))).alias("event_id"),
-        F.when(keep, F.coalesce(strip_type_suffix(j["type"]), F.lit(""))).alias("event_type"),
-        F.when(keep, F.coalesce(j["org"]["login"], F.lit(NO_ORG))).alias("org_login"),
-        F.when(keep, F.coalesce(j["repo"]["name"], F.lit(""))).alias("repo_name"),
-        F.when(keep, F.coalesce(j["created_at"], F.lit(""))).alias("created_at"),
-        keep.alias("is_event"),
+        *_passthrough(lines), *_event_fields(only_kept=True), F.col(_KEEP).alias("is_event")
     )
 
 

@@ -44,6 +44,15 @@ def validate_metric(metric: str) -> str:
     return metric
 
 
+def validate_arguments(input_path: str, output_path: str, metric: str) -> None:
+    """Reject bad arguments before any data is read."""
+    validate_metric(metric)
+    if not input_path or not output_path:
+        raise ValueError("input and output locations are required")
+    if input_path.rstrip("/") == output_path.rstrip("/"):
+        raise ValueError("the output location must differ from the input location")
+
+
 def org_scores_from_archive(spark: SparkSession, input_path: str) -> DataFrame:
     """Mean, maximum and repository count per organisation from gzipped archive files."""
     return S.org_hype_scores(S.score_repositories(parse_events(scan_archive(spark, input_path))))
@@ -64,7 +73,7 @@ def run_hype_job(spark: SparkSession, input_path: str, output_path: str, metric:
     is read once even when two files are exported; it is a small table (one row
     per organisation) and is recomputed from the archive if an executor is lost.
     """
-    validate_metric(metric)
+    validate_arguments(input_path, output_path, metric)
     scores = org_scores_from_archive(spark, input_path).persist(StorageLevel.MEMORY_AND_DISK)
     if metric == "both":
         export_leaderboard(scores, "avg", f"{output_path.rstrip('/')}/avg")
