@@ -19,6 +19,7 @@ def test_hour_names_are_numeric():
 
 
 def test_scan_glob_keeps_every_line(spark, scratch):
+    # Made-up file contents: repeats, a blank line, padding, a CR inside and CRLF endings.
     write_gz(scratch, "2024-01-01-0.json.gz", ["a", "", "a", " b "])
     write_gz(scratch, "2024-01-01-1.json.gz", ["c\rd", "e"], crlf=True)
     write_gz(scratch, "2024-02-01-0.json.gz", ["feb"])

@@ -13,6 +13,7 @@ LINES = "file_name string, line_no long, value string"
 
 
 def _lines(spark):
+    # Made-up archive lines: late, offset and undated events and one broken line.
     rows = [
         ("2024-01-01-0.json.gz", 0, event_line(1, "Watch", "a", "a/x", "2024-01-01T00:00:01Z")),
         ("2024-01-01-0.json.gz", 1, event_line(2, "Push", None, "u/x", "2023-12-31T23:59:00Z")),
@@ -36,6 +37,7 @@ def test_ingest_twice_gives_the_same_table(spark, scratch):
 def test_incremental_load_skips_done_files_and_resumes(spark, scratch):
     lines = _lines(spark)
     t = dt.datetime(2024, 1, 2)
+    # Made-up load manifest: file 0 succeeded on its second attempt, file 1 is still running.
     manifest = spark.createDataFrame(
         [("2024-01-01-0.json.gz", 1, "failed", t, t), ("2024-01-01-0.json.gz", 2, "succeeded", t, t),
          ("2024-01-01-1.json.gz", 1, "running", t, None)],
@@ -53,6 +55,7 @@ def test_incremental_load_skips_done_files_and_resumes(spark, scratch):
 
 def test_merge_counters_is_idempotent(spark, scratch):
     lines = _lines(spark)
+    # Made-up stored counters: one repository with new events, one without.
     stored = spark.createDataFrame(
         [("a", "a/x", 10, 5, dt.datetime(2023, 12, 1), dt.datetime(2023, 12, 1)),
          ("z", "z/z", 1, 1, dt.datetime(2023, 11, 1), dt.datetime(2023, 11, 2))],

@@ -1,4 +1,4 @@
-"""Data-quality reports on made-up archive lines."""
+"""Data-quality reports; every line below is made up for the tests."""
 
 from datetime import datetime
 

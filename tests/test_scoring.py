@@ -147,6 +147,7 @@ def test_one_sided_repos(events):
 
 
 def test_daily_scores_and_change(spark):
+    # Made-up events on 1, 2 and 4 January (the 3rd is missing) and one undated event.
     rows = [
         ("f", 1, event_line(1, "Watch", "o", "o/a", "2024-01-01T10:00:00Z")),
         ("f", 2, event_line(2, "Watch", "o", "o/a", "2024-01-02T10:00:00Z")),
