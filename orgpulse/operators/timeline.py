@@ -8,8 +8,13 @@ file.  Instead the replay works on changes:
    every hour in which it changed, and the change from its previous index;
 3. running sums of those changes per organisation over hours: the sum and number
    of its repository indexes after every hour in which it changed;
-4. each organisation value is carried to the later files until its next change,
-   and the first k per file are kept.
+4. each organisation value is valid from its hour until its next change; that
+   interval is split into O(log hours) dyadic blocks of hours (as in a segment
+   tree), every block keeps its k best organisations, and a file's top k is taken
+   from the blocks on its path from leaf to root.
+
+Step 4 never builds the organisations x files grid: the rows grow with the number
+of score changes times log(hours), not with organisations times files.
 
 Index terms are exact decimals (as in ``stats``), so the sum after any
 hour equals the sum of the current indexes exactly, and the replayed score of
@@ -18,6 +23,8 @@ the last file equals the flagship leaderboard's score bit for bit.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -74,25 +81,57 @@ def cumulative_top_orgs_by_hour(
     # The files of the archive: one row per hourly file, a bound set by the hours
     # the archive spans, not by its volume.
     file_hours = files.select("file_name", hour.alias("hour")).where(F.col("hour").isNotNull()).distinct()
-    last = file_hours.agg(F.max("hour")).first()[0]
-    if last is None:
+    span = file_hours.agg(F.min("hour"), F.max("hour")).first()
+    if span[0] is None:
         return events.sparkSession.createDataFrame(
             [], "file_name string, position int, org_login string, avg_repo_hype_index double"
         )
-    spans = versions.select(
-        "org_login",
-        AVG,
-        F.explode(
-            F.sequence(F.col("from_hour"), F.coalesce(F.col("next_hour") - 1, F.lit(last)))
-        ).alias("hour"),
+    first, last = span
+    levels = max(1, math.ceil(math.log2(last - first + 1))) + 1
+
+    # Each version is valid on the hours [a, b), counted from the first file.  The
+    # interval is split into the disjoint dyadic blocks [i * 2^L, (i + 1) * 2^L) that
+    # a segment tree would use: at most two per level, so O(log hours) rows per
+    # version instead of one row per later file.
+    a = F.col("from_hour") - first
+    b = F.coalesce(F.col("next_hour"), F.lit(last + 1)) - first
+    blocks = []
+    for level in range(levels):
+        size = 1 << level
+        lo = F.floor((a + size - 1) / size)
+        hi = F.floor(b / size) - 1
+        for i in (lo, hi):
+            blocks.append(F.struct(F.lit(level).alias("level"), i.cast("long").alias("node")))
+    placed = versions.select("org_login", AVG, a.alias("a"), b.alias("b"), F.explode(F.array(*blocks)).alias("n"))
+    node, level = F.col("n.node"), F.col("n.level")
+    size = F.expr("shiftleft(CAST(1 AS BIGINT), n.level)")
+    inside = (node * size >= F.col("a")) & ((node + 1) * size <= F.col("b"))
+    parent_inside = ((node / 2).cast("long") * size * 2 >= F.col("a")) & (
+        ((node / 2).cast("long") + 1) * size * 2 <= F.col("b")
     )
-    as_of = spans.join(F.broadcast(file_hours), "hour")
+    canonical = placed.where(inside & ~parent_inside).select("org_login", AVG, "n.level", "n.node").distinct()
+
+    # Keep the k best versions of every block; a file's top k is among the blocks
+    # on its path from leaf to root.
+    best_first = [F.col(AVG).desc(), F.col("org_login")]
+    block_rank = F.row_number().over(Window.partitionBy("level", "node").orderBy(*best_first))
+    block_top = canonical.withColumn("r", block_rank).where(F.col("r") <= k).drop("r")
+    path = file_hours.select(
+        "file_name",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(lv).alias("level"), F.shiftright(F.col("hour") - first, lv).alias("node"))
+                    for lv in range(levels)
+                ]
+            )
+        ).alias("p"),
+    ).select("file_name", "p.level", "p.node")
+    candidates = path.join(block_top, ["level", "node"])
     # row_number() <= k lets Spark keep only k rows per file on the map side.
-    rank = F.row_number().over(
-        Window.partitionBy("file_name").orderBy(F.col(AVG).desc(), F.col("org_login"))
-    )
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy(*best_first))
     return (
-        as_of.select("file_name", "org_login", AVG, rank.alias("position"))
+        candidates.select("file_name", "org_login", AVG, rank.alias("position"))
         .where(F.col("position") <= k)
         .select("file_name", F.col("position").cast("int"), "org_login", AVG)
     )
