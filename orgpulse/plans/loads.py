@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,7 +87,7 @@ def ingest_new_hours(
     the write succeeded; a stop before that leaves the files pending.  Returns the
     loaded events of the pending files.
     """
-    started = spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]
+    started = datetime.now(timezone.utc)
     pending = pending_files(lines, manifest)
     todo = lines.join(F.broadcast(pending.select("file_name")), "file_name", "left_semi")
     write_event_table(dated_events(todo), table_path, replace_all=False)
@@ -93,7 +95,7 @@ def ingest_new_hours(
         "file_name",
         "attempt",
         F.lit("succeeded").alias("status"),
-        F.lit(started).cast("timestamp").alias("started_at"),
+        F.lit(started).alias("started_at"),
         F.current_timestamp().alias("finished_at"),
     )
     log.write.mode("append").parquet(manifest_log_path)

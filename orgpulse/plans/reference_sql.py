@@ -420,3 +420,42 @@ DROPPED_LINES_PER_FILE_SQL = (
     "WITH q AS (" + QUARANTINE_BAD_LINES_SQL + ") "
     "SELECT file_name, reason, CAST(count(*) AS BIGINT) AS lines FROM q GROUP BY file_name, reason"
 )
+
+# Brute force: for every file, the leaderboard over the events of that file and
+# all earlier files (by date and numeric hour), first 10 rows.
+CUMULATIVE_TOP_ORGS_BY_HOUR_SQL = _E + f""",
+hours AS (
+  SELECT file_name,
+         epoch(CAST(regexp_extract(file_name, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})-([0-9]{{1,2}})\\.json\\.gz$', 1) AS DATE))
+           // 3600
+         + CAST(regexp_extract(file_name, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})-([0-9]{{1,2}})\\.json\\.gz$', 2) AS BIGINT)
+           AS hour
+  FROM (SELECT DISTINCT file_name FROM archive_lines)
+  WHERE regexp_full_match(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{1,2}}\\.json\\.gz')
+),
+relevant AS (
+  SELECT h.hour, e.org_login, e.repo_name, e.event_type
+  FROM events e JOIN hours h USING (file_name)
+  WHERE e.event_type IN {PASSIVE_LIST} OR e.event_type IN {ACTIVE_LIST}
+),
+prefix_counts AS (
+  SELECT f.file_name, r.org_login, r.repo_name,
+         CAST(count(*) FILTER (WHERE r.event_type IN {PASSIVE_LIST}) AS BIGINT) AS passive_count,
+         CAST(count(*) FILTER (WHERE r.event_type IN {ACTIVE_LIST}) AS BIGINT) AS active_count
+  FROM hours f JOIN relevant r ON r.hour <= f.hour
+  GROUP BY f.file_name, r.org_login, r.repo_name
+),
+prefix_scored AS (
+  SELECT *, (CAST(passive_count AS HUGEINT) * 2000000000000000000 + (active_count + 1))
+              // (2 * (active_count + 1)) AS term_units
+  FROM prefix_counts
+),
+boards AS (
+  SELECT file_name, org_login, {EXACT_MEAN} AS avg_repo_hype_index
+  FROM prefix_scored GROUP BY file_name, org_login
+)
+SELECT file_name, position, org_login, avg_repo_hype_index FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY file_name ORDER BY avg_repo_hype_index DESC, org_login)
+                 AS INTEGER) AS position
+  FROM boards)
+WHERE position <= 10"""

@@ -60,6 +60,7 @@ CASES = {
     "published_scores_check": (reports.published_scores_check, R.PUBLISHED_SCORES_CHECK_SQL, False),
     "rank_changes": (reports.rank_changes, R.RANK_CHANGES_SQL, False),
     "compare_with_published": (loads.compare_with_published, R.COMPARE_WITH_PUBLISHED_SQL, False),
+    "cumulative_top_orgs_by_hour": (reports.cumulative_top_orgs_by_hour, R.CUMULATIVE_TOP_ORGS_BY_HOUR_SQL, False),
     "sink_ranked_csv": (jobs.sink_ranked_csv, None, True),
 }
 
