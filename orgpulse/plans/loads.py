@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -151,20 +152,12 @@ def merge_counts(counters: DataFrame, events: DataFrame, run_time=None) -> DataF
 
 
 def _latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed version number under ``root`` (a version is committed when
-    its data folder holds Spark's _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    if not fs.exists(base):
+    """Highest committed version under ``root``, from its commit log (or None)."""
+    try:
+        commits = spark.read.schema("version long").parquet(f"{root}/commits")
+    except AnalysisException:
         return None
-    versions = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "counters/_SUCCESS")):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else None
+    return commits.agg(F.max("version")).first()[0]
 
 
 def merge_repo_counters(
@@ -173,9 +166,10 @@ def merge_repo_counters(
     """Merge archive lines into the versioned counters table under ``root``.
 
     Each merge writes a new version ``v=<n>`` holding the counters and the list of
-    files merged so far; readers take the highest version whose counters were
-    committed, so the table is replaced atomically and a failed merge leaves the
-    previous version in place.  Files already merged are skipped, so merging the
+    files merged so far, and only then appends ``n`` to the commit log; readers
+    take the highest committed version, so the table is replaced atomically and a
+    failed merge leaves the previous version in place (its half-written folder is
+    overwritten by the next attempt).  Files already merged are skipped, so merging the
     same archive files again changes nothing.  ``initial`` seeds version 0.
     """
     current = _latest_version(spark, root)
@@ -195,6 +189,7 @@ def merge_repo_counters(
         "overwrite"
     ).parquet(f"{target}/files")
     merged.write.mode("overwrite").parquet(f"{target}/counters")
+    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{root}/commits")
     return spark.read.parquet(f"{target}/counters")
 
 

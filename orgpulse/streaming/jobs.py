@@ -11,7 +11,7 @@ from orgpulse.model import ACTIVE_TYPES, PASSIVE_TYPES
 from orgpulse.operators import scoring as S
 from orgpulse.operators.events import parse_events, quarantine_bad_lines, with_event_date
 from orgpulse.sources.event_table import EVENT_TABLE_SCHEMA, read_event_table
-from orgpulse.streaming.common import BATCH, latest_versions, path_exists, write_version
+from orgpulse.streaming.common import BATCH, latest_versions, read_if_present, write_version
 
 # Event-time lateness tolerated by the hourly counts and the de-duplication.
 LATENESS = "6 hours"
@@ -160,9 +160,9 @@ def _dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
     """
     out_path, ids_path = f"{root}/events", f"{root}/seen_ids"
     events = parse_events(batch).withColumn("__hour", file_hour_index("file_name")).persist()
-    seen = None
-    if path_exists(spark, ids_path):
-        seen = spark.read.parquet(ids_path).where(F.col(BATCH) < batch_id)
+    seen = read_if_present(spark, ids_path)
+    if seen is not None:
+        seen = seen.where(F.col(BATCH) < batch_id)
         hours = [events.agg(F.max("__hour")).first()[0], seen.agg(F.max("hour")).first()[0]]
         hours = [h for h in hours if h is not None]
         if hours:
