@@ -98,6 +98,34 @@ def drop_malformed(lines: DataFrame) -> DataFrame:
     return _decode(lines).where(F.col(_KEEP)).select(*lines.columns)
 
 
+def _drop_reason():
+    variant = F.try_parse_json("value")
+    return (
+        F.when(F.col("value").rlike(r"^\s*$"), F.lit(EMPTY))
+        .when(variant.isNull(), F.lit(NOT_JSON))
+        .when(~F.schema_of_variant(variant).startswith("OBJECT"), F.lit(NOT_OBJECT))
+        .otherwise(F.lit(BAD_SHAPE))
+    )
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Every line once, as an event or as a dropped line, from a single decode.
+
+    ``kind`` is 'event' or 'dropped'.  Events carry the five event columns and
+    ``event_date``; dropped lines carry ``value`` unchanged and ``reason``.  Loads
+    write both from this one pass instead of parsing the archive twice.
+    """
+    keep = F.col(_KEEP)
+    return _decode(lines).select(
+        *_passthrough(lines),
+        *_event_fields(only_kept=True),
+        F.when(keep, event_date(F.coalesce(F.col(_PARSED)["created_at"], F.lit("")))).alias("event_date"),
+        F.when(~keep, F.col("value")).alias("value"),
+        F.when(~keep, _drop_reason()).alias("reason"),
+        F.when(keep, F.lit("event")).otherwise(F.lit("dropped")).alias("kind"),
+    )
+
+
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that parsing drops, unchanged, with the reason they were dropped.
 
@@ -107,15 +135,7 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     lines, which are rare, so the extra JSON check costs almost nothing.
     """
     dropped = _decode(lines).where(~F.col(_KEEP)).select(*lines.columns)
-    variant = F.try_parse_json("value")
-    kind = F.schema_of_variant(variant)
-    reason = (
-        F.when(F.col("value").rlike(r"^\s*$"), F.lit(EMPTY))
-        .when(variant.isNull(), F.lit(NOT_JSON))
-        .when(~kind.startswith("OBJECT"), F.lit(NOT_OBJECT))
-        .otherwise(F.lit(BAD_SHAPE))
-    )
-    return dropped.withColumn("reason", reason)
+    return dropped.withColumn("reason", _drop_reason())
 
 
 def classify_events(

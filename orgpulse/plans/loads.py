@@ -13,12 +13,7 @@ from orgpulse.functions.columns import count_of, iso_instant
 from orgpulse.model import ACTIVE_TYPES, DEFAULT_TOLERANCE, PASSIVE_TYPES
 from orgpulse.operators import compare as C
 from orgpulse.operators import scoring as S
-from orgpulse.operators.events import (
-    filter_relevant_events,
-    parse_events,
-    quarantine_bad_lines,
-    with_event_date,
-)
+from orgpulse.operators.events import filter_relevant_events, parse_events, split_lines
 from orgpulse.sources.event_table import read_event_table, write_event_table
 from orgpulse.sources.tables import archive_lines, read_table
 from orgpulse.workspace import fresh_folder
@@ -34,25 +29,21 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def dated_events(lines: DataFrame) -> DataFrame:
-    return with_event_date(parse_events(lines))
-
-
-def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Parse raw lines once into the event table and quarantine what parsing drops.
+def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
+    """Parse raw lines once into the event table, quarantining what parsing drops.
 
-    Both outputs are replaced as a whole, so running the job again over the same
-    input leaves the same tables.  Returns the event table as written.
+    Events and dropped lines (with their reason) are written in one pass and
+    replace the table as a whole, so running the job again over the same input
+    leaves the same table.  Returns the events as written.
     """
-    write_event_table(dated_events(lines), table_path, replace_all=True)
-    quarantine_bad_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    write_event_table(split_lines(lines), table_path, replace_all=True)
     return read_event_table(spark, table_path)
 
 
 def ingest_event_table(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Build the event table from all stored archive lines."""
     root = output_root or fresh_folder(spark, "event-table")
-    return ingest_lines(spark, archive_lines(spark, folder), f"{root}/events", f"{root}/quarantine")
+    return ingest_lines(spark, archive_lines(spark, folder), f"{root}/events")
 
 
 def pending_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -82,8 +73,7 @@ def ingest_new_hours(
 ) -> DataFrame:
     """Load only files without a succeeded attempt and log one attempt per file.
 
-    Events of the pending files replace their own (event_date, file_name)
-    partitions, so a load stopped half-way and run again leaves every file's
+    Events and dropped lines of the pending files replace their own partitions, so a load stopped half-way and run again leaves every file's
     events in the table exactly once.  The attempt rows are appended only after
     the write succeeded; a stop before that leaves the files pending.  Returns the
     loaded events of the pending files.
@@ -91,7 +81,7 @@ def ingest_new_hours(
     started = datetime.now(timezone.utc)
     pending = pending_files(lines, manifest)
     todo = lines.join(F.broadcast(pending.select("file_name")), "file_name", "left_semi")
-    write_event_table(dated_events(todo), table_path, replace_all=False)
+    write_event_table(split_lines(todo), table_path, replace_all=False)
     log = pending.select(
         "file_name",
         "attempt",

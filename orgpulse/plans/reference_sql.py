@@ -459,3 +459,7 @@ SELECT file_name, position, org_login, avg_repo_hype_index FROM (
                  AS INTEGER) AS position
   FROM boards)
 WHERE position <= 10"""
+
+INGEST_NEW_HOURS_SQL = _E + """
+SELECT *, split_part(created_at, 'T', 1) AS event_date FROM events
+WHERE file_name NOT IN (SELECT file_name FROM load_manifest WHERE status = 'succeeded')"""

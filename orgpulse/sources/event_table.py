@@ -1,9 +1,13 @@
 """The clean event table: parsed events stored as Parquet, partitioned by day.
 
-Layout: ``<table>/event_date=<day>/file_name=<hourly file>/part-*.parquet``.  The
-second level lets one hourly file be reloaded on its own: a dynamic-overwrite
-write replaces exactly the partitions of the files it carries, so a rerun after a
-stop never duplicates events and never touches other files.
+Layout: ``<root>/kind=<event|dropped>/event_date=<day>/file_name=<file>/part-*.parquet``.
+
+One write stores both the events and the lines that parsing dropped (with their
+reason), so the archive is decoded once.  The file level lets one hourly file be
+reloaded on its own: a dynamic-overwrite write replaces exactly the partitions of
+the files it carries, so a rerun after a stop never duplicates events and never
+touches other files.  Readers go through the root (and so through the commit log
+of a streaming sink) and select a kind by partition pruning.
 """
 
 from __future__ import annotations
@@ -24,34 +28,47 @@ EVENT_TABLE_SCHEMA = T.StructType(
         T.StructField("event_date", T.StringType()),
     ]
 )
-PARTITIONS = ("event_date", "file_name")
+STORED_SCHEMA = T.StructType(
+    EVENT_TABLE_SCHEMA.fields
+    + [
+        T.StructField("value", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+PARTITIONS = ("kind", "event_date", "file_name")
+QUARANTINE_COLUMNS = ("file_name", "line_no", "value", "reason")
 
 
-def write_event_table(events: DataFrame, path: str, replace_all: bool = True) -> None:
-    """Write dated events.  ``replace_all`` replaces the whole table; otherwise only
-    the (event_date, file_name) partitions present in ``events`` are replaced."""
-    rows = events.select(*EVENT_TABLE_SCHEMA.fieldNames()).repartition(*PARTITIONS)
+def stored_rows(split: DataFrame) -> DataFrame:
+    """Rows of ``split_lines`` in the stored column order."""
+    return split.select(*STORED_SCHEMA.fieldNames())
+
+
+def write_event_table(split: DataFrame, path: str, replace_all: bool = True) -> None:
+    """Write the rows of ``split_lines``.  ``replace_all`` replaces the whole table;
+    otherwise only the partitions of the files present are replaced."""
+    rows = stored_rows(split).repartition(*PARTITIONS)
     writer = rows.write.mode("overwrite").partitionBy(*PARTITIONS)
     if not replace_all:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
-def read_event_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the table back with its declared types.
-
-    Partition values are directory names: an empty text is stored as the
-    default partition and reads back null, so the text columns turn null back
-    into '' (they are never null in the table).
-    """
-    raw = (
-        spark.read.schema(EVENT_TABLE_SCHEMA)
-        .option("basePath", path)
-        .parquet(path)
-    )
-    return raw.select(
-        *[
-            F.coalesce(F.col(c), F.lit("")).alias(c) if c in PARTITIONS else F.col(c)
-            for c in EVENT_TABLE_SCHEMA.fieldNames()
-        ]
+def _read(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    raw = spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("kind") == kind)
+    # An empty text partition value is stored as the default partition and reads
+    # back null; the text columns are never null in the table.
+    return raw.withColumn("event_date", F.coalesce("event_date", F.lit(""))).withColumn(
+        "file_name", F.coalesce("file_name", F.lit(""))
     )
+
+
+def read_event_table(spark: SparkSession, path: str) -> DataFrame:
+    """The events of the table, with their declared types."""
+    return _read(spark, path, "event").select(*EVENT_TABLE_SCHEMA.fieldNames())
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The dropped lines of the table: (file_name, line_no, value, reason)."""
+    return _read(spark, path, "dropped").select(*QUARANTINE_COLUMNS)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orgpulse.functions.columns import file_hour_index, iso_instant
 from orgpulse.model import ACTIVE_TYPES, PASSIVE_TYPES
 from orgpulse.operators import scoring as S
-from orgpulse.operators.events import parse_events, quarantine_bad_lines, with_event_date
-from orgpulse.sources.event_table import EVENT_TABLE_SCHEMA, read_event_table
+from orgpulse.operators.events import parse_events, split_lines
+from orgpulse.sources.event_table import read_event_table, read_quarantine, stored_rows
 from orgpulse.streaming.common import BATCH, latest_versions, read_if_present, write_version
 
 # Event-time lateness tolerated by the hourly counts and the de-duplication.
@@ -27,29 +27,28 @@ def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 # -- ingest -----------------------------------------------------------------
 
 def start_event_ingest(
-    lines: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True
-) -> list[StreamingQuery]:
-    """Append each kept line's dated event to the event table, and each dropped line
-    to the quarantine, exactly once (Spark's file sink commits each batch in its
-    metadata log, and the checkpoint records which files were read)."""
-    events = with_event_date(parse_events(lines)).select(*EVENT_TABLE_SCHEMA.fieldNames())
-    q1 = _start(
-        events.writeStream.format("parquet").partitionBy("event_date").option("path", table_path),
-        f"{checkpoint}/events",
-        available_now,
-    )
-    q2 = _start(
-        quarantine_bad_lines(lines).writeStream.format("parquet").option("path", quarantine_path),
-        f"{checkpoint}/quarantine",
-        available_now,
-    )
-    return [q1, q2]
+    lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append each line's event, or the line itself with its drop reason, to the
+    event table exactly once.
+
+    One query decodes each line once; Spark's file sink commits every batch in
+    its metadata log and the checkpoint records which files were read, so a
+    restart neither loses nor repeats a line.
+    """
+    rows = stored_rows(split_lines(lines))
+    writer = rows.writeStream.format("parquet").partitionBy("kind", "event_date").option("path", table_path)
+    return _start(writer, checkpoint, available_now)
 
 
 def read_ingested_events(spark: SparkSession, table_path: str) -> DataFrame:
     return read_event_table(spark, table_path)
 
 
+def read_ingested_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_quarantine(spark, table_path)
+
+
 # -- hourly class counts ----------------------------------------------------
 
 def hourly_class_count_updates(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from orgpulse.plans import loads as L
-from orgpulse.sources.event_table import read_event_table
+from orgpulse.operators.events import split_lines
+from orgpulse.sources.event_table import read_event_table, read_quarantine
 
 from .conftest import event_line
 
@@ -26,12 +27,13 @@ def _lines(spark):
 
 def test_ingest_twice_gives_the_same_table(spark, scratch):
     lines = _lines(spark)
-    first = sorted(L.ingest_lines(spark, lines, f"{scratch}/t", f"{scratch}/q").collect())
-    second = sorted(L.ingest_lines(spark, lines, f"{scratch}/t", f"{scratch}/q").collect())
+    first = sorted(L.ingest_lines(spark, lines, f"{scratch}/t").collect())
+    second = sorted(L.ingest_lines(spark, lines, f"{scratch}/t").collect())
     assert first == second and len(first) == 4
     dates = {r.event_id: r.event_date for r in first}
     assert dates == {"1": "2024-01-01", "2": "2023-12-31", "3": "", "4": "2024-01-01"}
-    assert spark.read.parquet(f"{scratch}/q").count() == 1
+    dropped = [tuple(r) for r in read_quarantine(spark, f"{scratch}/t").collect()]
+    assert dropped == [("2024-01-01-0.json.gz", 2, "{broken", "not_json")]
 
 
 def test_incremental_load_skips_done_files_and_resumes(spark, scratch):
@@ -49,7 +51,8 @@ def test_incremental_load_skips_done_files_and_resumes(spark, scratch):
     attempts = {r.file_name: r.attempt for r in spark.read.parquet(log).collect()}
     assert attempts == {"2024-01-01-1.json.gz": 2, "2024-01-01-2.json.gz": 1}
     # A stopped load that is run again replaces its own files' partitions.
-    L.write_event_table(L.dated_events(lines.where(F.col("file_name") != "2024-01-01-0.json.gz")), table, replace_all=False)
+    pending = lines.where(F.col("file_name") != "2024-01-01-0.json.gz")
+    L.write_event_table(split_lines(pending), table, replace_all=False)
     assert read_event_table(spark, table).count() == 2
 
 

@@ -19,6 +19,7 @@ CASES = {
     "filter_relevant_events": (reports.filter_relevant_events, R.FILTER_RELEVANT_EVENTS_SQL, False),
     "with_event_date": (reports.with_event_date, R.WITH_EVENT_DATE_SQL, False),
     "ingest_event_table": (loads.ingest_event_table, R.INGEST_EVENT_TABLE_SQL, False),
+    "ingest_new_hours": (loads.ingest_new_hours_from_tables, R.INGEST_NEW_HOURS_SQL, False),
     "repo_activity_counts": (scoring.repo_activity_counts, R.REPO_ACTIVITY_COUNTS_SQL, False),
     "repo_hype_index": (scoring.repo_hype_index, R.REPO_HYPE_INDEX_SQL, False),
     "org_avg_hype_index": (scoring.org_avg_hype_index, R.ORG_AVG_HYPE_INDEX_SQL, False),

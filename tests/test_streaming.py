@@ -82,9 +82,6 @@ def test_hourly_counts_stream(spark, scratch):
 
 
 def test_ingest_stream(spark, scratch):
-    out = _run_in_two_legs(
-        spark, scratch, lambda s, o, c: J.start_event_ingest(s, f"{o}/events", f"{o}/quarantine", c)
-    )
-    got = J.read_ingested_events(spark, f"{out}/events")
-    assert got.count() == 9
-    assert spark.read.parquet(f"{out}/quarantine").count() == 1
+    out = _run_in_two_legs(spark, scratch, J.start_event_ingest)
+    assert J.read_ingested_events(spark, out).count() == 9
+    assert [r.reason for r in J.read_ingested_quarantine(spark, out).collect()] == ["not_json"]
