@@ -40,9 +40,3 @@ def mean_of_terms(term: Column) -> Column:
     """
     return F.sum(term).cast("string").cast("double") / F.count(term)
 
-
-def stable_mean(value: Column | str) -> Column:
-    """Mean of a double column, order-independent: each value is rounded to 18
-    decimals and the rounded values are summed exactly."""
-    v = F.col(value) if isinstance(value, str) else value
-    return mean_of_terms(v.cast(MEAN_TYPE))

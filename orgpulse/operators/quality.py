@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgpulse.functions.columns import (
-    count_of,
     file_date,
     file_hour,
     file_hour_index,
