@@ -110,6 +110,16 @@ def ingest_new_hours_from_tables(spark: SparkSession, folder: str, output_root:
 # -- per-repository counters ----------------------------------------------------
 
 COUNTER_COLUMNS = ("org_login", "repo_name", "passive_count", "active_count", "last_event_at", "updated_at")
+COUNTER_SCHEMA = T.StructType(
+    [
+        T.StructField("org_login", T.StringType()),
+        T.StructField("repo_name", T.StringType()),
+        T.StructField("passive_count", T.LongType()),
+        T.StructField("active_count", T.LongType()),
+        T.StructField("last_event_at", T.TimestampType()),
+        T.StructField("updated_at", T.TimestampType()),
+    ]
+)
 
 
 def merge_counts(counters: DataFrame, events: DataFrame, run_time=None) -> DataFrame:
@@ -159,13 +169,14 @@ def merge_repo_counters(
     files merged so far, and only then appends ``n`` to the commit log; readers
     take the highest committed version, so the table is replaced atomically and a
     failed merge leaves the previous version in place (its half-written folder is
-    overwritten by the next attempt).  Files already merged are skipped, so merging the
-    same archive files again changes nothing.  ``initial`` seeds version 0.
+    overwritten by the next attempt).  Files already merged are skipped, so merging
+    the same archive files again changes nothing.  ``initial`` seeds version 0;
+    without it the counters start empty.
     """
     current = _latest_version(spark, root)
     files_schema = T.StructType([T.StructField("file_name", T.StringType())])
     if current is None:
-        base = initial.select(*COUNTER_COLUMNS)
+        base = initial.select(*COUNTER_COLUMNS) if initial is not None else spark.createDataFrame([], COUNTER_SCHEMA)
         merged_files = spark.createDataFrame([], files_schema)
         version = 0
     else:
@@ -195,21 +206,22 @@ def merge_repo_counters_from_tables(spark: SparkSession, folder: str, root: str
 
 # -- comparison with a published run ------------------------------------------------
 
-def compare_with_published(
+def compare_published_lines(
     spark: SparkSession,
-    folder: str,
-    run_id: str = "2023-12-25-full",
+    lines: DataFrame,
+    published: DataFrame,
+    run_id: str,
     tolerance: float = DEFAULT_TOLERANCE,
     report_path: str | None = None,
 ) -> DataFrame:
-    """Today's two leaderboards against one published run, written as a report.
+    """Today's two leaderboards from ``lines`` against one published run, written
+    as a report.
 
     Per metric: pairs of a live and a published row whose values differ by more
     than ``tolerance`` ('value_mismatch'), live organisations the run lacks
     ('only_live') and published rows without a live organisation
     ('only_published').  Published rows without login or score are left out.
     """
-    lines = archive_lines(spark, folder)
     scores = S.org_hype_scores(S.score_repositories(parse_events(lines)))
     live = scores.select(
         F.explode(
@@ -220,18 +232,31 @@ def compare_with_published(
         ).alias("m"),
         "org_login",
     ).select("m.metric", "org_login", F.col("m.v").alias("live"))
-    published = (
-        read_table(spark, folder, "published_scores")
-        .where(
-            (F.col("run_id") == run_id)
-            & F.col("metric").isin("avg", "max")
-            & F.col("org_login").isNotNull()
-            & F.col("score").isNotNull()
-        )
-        .select("metric", "org_login", "score")
-    )
-    report = C.score_mismatches(live, published, ["metric", "org_login"], tolerance, ("live", "published"))
+    pub = published.where(
+        (F.col("run_id") == run_id)
+        & F.col("metric").isin("avg", "max")
+        & F.col("org_login").isNotNull()
+        & F.col("score").isNotNull()
+    ).select("metric", "org_login", "score")
+    report = C.score_mismatches(live, pub, ["metric", "org_login"], tolerance, ("live", "published"))
     path = report_path or fresh_folder(spark, "published-comparison")
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
+
+def compare_with_published(
+    spark: SparkSession,
+    folder: str,
+    run_id: str = "2023-12-25-full",
+    tolerance: float = DEFAULT_TOLERANCE,
+    report_path: str | None = None,
+) -> DataFrame:
+    """Stored archive lines against one run of the stored published scores."""
+    return compare_published_lines(
+        spark,
+        archive_lines(spark, folder),
+        read_table(spark, folder, "published_scores"),
+        run_id,
+        tolerance,
+        report_path,
+    )
