@@ -463,3 +463,49 @@ WHERE position <= 10"""
 INGEST_NEW_HOURS_SQL = _E + """
 SELECT *, split_part(created_at, 'T', 1) AS event_date FROM events
 WHERE file_name NOT IN (SELECT file_name FROM load_manifest WHERE status = 'succeeded')"""
+
+STREAM_ORG_LEADERBOARD_SQL = _O + (
+    "SELECT org_login, avg_repo_hype_index, max_repo_hype_index FROM org_scores "
+    "ORDER BY avg_repo_hype_index DESC, org_login ASC"
+)
+
+# created_at as an instant: ISO-8601 with seconds, optional fraction, Z or +HH:MM.
+ISO_INSTANT = (
+    "CASE WHEN regexp_full_match(created_at, "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})') "
+    "THEN TRY_CAST(created_at AS TIMESTAMPTZ) END"
+)
+
+FILE_HOUR = (
+    "epoch(CAST(regexp_extract(file_name, '^([0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]{1,2})\\.json\\.gz$', 1) AS DATE))"
+    " // 3600 + CAST(regexp_extract(file_name, '^([0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]{1,2})\\.json\\.gz$', 2)"
+    " AS BIGINT)"
+)
+
+STREAM_HOURLY_CLASS_COUNTS_SQL = _E + f""",
+timed AS (SELECT *, {ISO_INSTANT} AS ts FROM events)
+SELECT CAST(date_trunc('hour', ts AT TIME ZONE 'UTC') AS TIMESTAMP) AS window_start,
+       CAST(date_trunc('hour', ts AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS TIMESTAMP) AS window_end,
+       CAST(count(*) FILTER (WHERE event_type IN {PASSIVE_LIST}) AS BIGINT) AS passive_count,
+       CAST(count(*) FILTER (WHERE event_type IN {ACTIVE_LIST}) AS BIGINT) AS active_count,
+       CAST(count(*) FILTER (WHERE event_type NOT IN {PASSIVE_LIST} AND event_type NOT IN {ACTIVE_LIST})
+            AS BIGINT) AS discarded_count
+FROM timed WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+LATE_ARRIVALS_SQL = _E + f""",
+timed AS (
+  SELECT file_name, {ISO_INSTANT} AS ts, to_timestamp(({FILE_HOUR}) * 3600) AS hour_start FROM events
+)
+SELECT file_name, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE ts < hour_start) AS BIGINT) AS late_events,
+       CAST(count(*) FILTER (WHERE ts IS NULL) AS BIGINT) AS undated_events,
+       CAST(max(floor(epoch_us(hour_start) - epoch_us(ts)) // 1000000) FILTER (WHERE ts < hour_start)
+            AS BIGINT) AS max_late_seconds
+FROM timed GROUP BY file_name"""
+
+STREAM_DEDUP_EVENTS_SQL = _E + f""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {FILE_HOUR}, line_no) AS copy_no FROM events
+)
+SELECT file_name, line_no, event_id, event_type, org_login, repo_name, created_at
+FROM ranked WHERE event_id = '' OR copy_no = 1"""

@@ -117,23 +117,41 @@ def read_repo_counters(spark: SparkSession, output: str) -> DataFrame:
     return latest_versions(spark.read.parquet(output), ["org_login", "repo_name"])
 
 
+def _last_commit(spark: SparkSession, root: str, before: int) -> int | None:
+    commits = read_if_present(spark, f"{root}/commits")
+    if commits is None:
+        return None
+    return commits.where(F.col(BATCH) < before).agg(F.max(BATCH)).first()[0]
+
+
 def _refresh_leaderboard(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    pairs_path, orgs_path = f"{root}/repo_counters", f"{root}/org_scores"
-    batch = batch.persist()
-    write_version(batch, batch_id, pairs_path)
-    affected = batch.select("org_login").distinct()
-    versions = spark.read.parquet(pairs_path).join(affected, "org_login", "left_semi")
-    touched = latest_versions(versions, ["org_login", "repo_name"], up_to=batch_id)
-    scores = S.org_hype_scores(S.repo_hype_index(touched)).select("org_login", S.AVG, S.MAX)
-    write_version(scores, batch_id, orgs_path)
-    batch.unpersist()
+    """Write this batch's snapshot of all repository counters and organisation scores.
+
+    The snapshot is the previous one with the counters that changed in this batch
+    replaced (the streaming aggregation emits their running totals, so replaying a
+    batch gives the same snapshot).  A batch reads only the previous snapshot:
+    its cost follows the number of repositories, not the length of the stream.
+    The batch id goes to the commit log last, so readers never see a partial batch.
+    """
+    pairs_dir = f"{root}/repo_counters/{BATCH}={batch_id}"
+    last = _last_commit(spark, root, batch_id)
+    current = batch.select("org_login", "repo_name", "passive_count", "active_count")
+    if last is not None:
+        previous = spark.read.parquet(f"{root}/repo_counters/{BATCH}={last}")
+        kept = previous.join(current, ["org_login", "repo_name"], "left_anti")
+        current = kept.unionByName(current)
+    current.write.mode("overwrite").parquet(pairs_dir)
+    snapshot = spark.read.parquet(pairs_dir)
+    scores = S.org_hype_scores(S.repo_hype_index(snapshot)).select("org_login", S.AVG, S.MAX)
+    scores.write.mode("overwrite").parquet(f"{root}/org_scores/{BATCH}={batch_id}")
+    spark.createDataFrame([(batch_id,)], f"{BATCH} long").write.mode("append").parquet(f"{root}/commits")
 
 
 def start_org_leaderboard(
     lines: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """After each batch, recompute the scores of the organisations whose counters
-    changed, from the current counters of all their repositories."""
+    """After each batch, rescore organisations from the current counters of all
+    their repositories."""
     spark = lines.sparkSession
     writer = repo_count_updates(lines).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: _refresh_leaderboard(spark, batch, batch_id, root)
@@ -142,8 +160,12 @@ def start_org_leaderboard(
 
 
 def read_org_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    current = latest_versions(spark.read.parquet(f"{root}/org_scores"), ["org_login"])
-    return current.orderBy(F.col(S.AVG).desc(), F.col("org_login"))
+    """The scores of the last committed batch, highest mean first."""
+    last = _last_commit(spark, root, 1 << 62)
+    if last is None:
+        return spark.createDataFrame([], f"org_login string, {S.AVG} double, {S.MAX} double")
+    scores = spark.read.parquet(f"{root}/org_scores/{BATCH}={last}")
+    return scores.orderBy(F.col(S.AVG).desc(), F.col("org_login"))
 
 
 # -- de-duplication -------------------------------------------------------------
@@ -153,19 +175,21 @@ def _dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
 
     Within the batch the first copy is the one with the smallest (file hour,
     line_no); against earlier batches the ids seen so far are kept in a table of
-    event ids partitioned by file hour, read back only for the last 6 hours of
-    file time (older hour folders are skipped when the table is listed), so the
-    state that is consulted stays bounded however long the stream runs.
+    event ids partitioned by file hour, read back only from 6 hours before the
+    batch's oldest file hour (older hour folders are skipped when the table is
+    listed), so the state that is consulted stays bounded however long the stream
+    runs.
     """
     out_path, ids_path = f"{root}/events", f"{root}/seen_ids"
     events = parse_events(batch).withColumn("__hour", file_hour_index("file_name")).persist()
     seen = read_if_present(spark, ids_path)
     if seen is not None:
+        # Every event of this batch arrives at or after its oldest file hour, so ids
+        # from more than 6 hours before that hour may be forgotten, and no others.
+        oldest = events.agg(F.min("__hour")).first()[0]
         seen = seen.where(F.col(BATCH) < batch_id)
-        hours = [events.agg(F.max("__hour")).first()[0], seen.agg(F.max("hour")).first()[0]]
-        hours = [h for h in hours if h is not None]
-        if hours:
-            seen = seen.where(F.col("hour") >= max(hours) - LATENESS_HOURS)
+        if oldest is not None:
+            seen = seen.where(F.col("hour") >= oldest - LATENESS_HOURS)
     cols = [c for c in events.columns if c != "__hour"]
     keyed = events.where(F.col("event_id") != "")
     first = keyed.groupBy("event_id").agg(

@@ -54,6 +54,7 @@ CASES = {
     "duplicate_event_ids": (reports.duplicate_event_ids, R.DUPLICATE_EVENT_IDS_SQL, False),
     "hourly_class_counts": (reports.hourly_class_counts, R.HOURLY_CLASS_COUNTS_SQL, False),
     "missing_hours": (reports.missing_hours, R.MISSING_HOURS_SQL, False),
+    "late_arrivals": (reports.late_arrivals, R.LATE_ARRIVALS_SQL, False),
     "align_scores": (reports.align_scores, R.ALIGN_SCORES_SQL, False),
     "score_mismatches": (reports.score_mismatches, R.SCORE_MISMATCHES_SQL, False),
     "result_difference": (reports.result_difference, R.RESULT_DIFFERENCE_SQL, False),

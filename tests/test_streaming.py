@@ -85,3 +85,24 @@ def test_ingest_stream(spark, scratch):
     out = _run_in_two_legs(spark, scratch, J.start_event_ingest)
     assert J.read_ingested_events(spark, out).count() == 9
     assert [r.reason for r in J.read_ingested_quarantine(spark, out).collect()] == ["not_json"]
+
+
+def test_dedup_across_a_wide_batch(spark, scratch):
+    # Made-up files at hours 3, 4 and 12: the second batch spans 8 hours and holds
+    # a copy of an event first seen in the previous batch.
+    files = [
+        ("2024-01-01-3.json.gz", [event_line(1, "Push", "a", "a/x"), event_line(2, "Push", "a", "a/x")]),
+        ("2024-01-01-4.json.gz", [event_line(1, "Push", "a", "a/x"), event_line(3, "Push", "a", "a/x")]),
+        ("2024-01-01-12.json.gz", [event_line(3, "Push", "a", "a/x"), event_line(4, "Push", "a", "a/x")]),
+    ]
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(spark, landing, 0, *files[0])
+    run_available(J.start_dedup_events(read_line_stream(spark, landing, 1), out, ckpt))
+    _land(spark, landing, 1, *files[1])
+    _land(spark, landing, 2, *files[2])
+    run_available(J.start_dedup_events(read_line_stream(spark, landing, 2), out, ckpt))
+    got = sorted((r.file_name, r.event_id) for r in J.read_dedup_events(spark, out).collect())
+    assert got == sorted([
+        ("2024-01-01-3.json.gz", "1"), ("2024-01-01-3.json.gz", "2"),
+        ("2024-01-01-4.json.gz", "3"), ("2024-01-01-12.json.gz", "4"),
+    ])
