@@ -509,3 +509,19 @@ ranked AS (
 )
 SELECT file_name, line_no, event_id, event_type, org_login, repo_name, created_at
 FROM ranked WHERE event_id = '' OR copy_no = 1"""
+
+# Lines of the January files as read back from gzip: one trailing CR belongs to the terminator.
+SCAN_ARCHIVE_SQL = """
+SELECT file_name, CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS value
+FROM archive_lines WHERE file_name LIKE '2024-01-%.json.gz'"""
+
+SCAN_HOUR_RANGE_SQL = f"""
+SELECT file_name, CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS value
+FROM archive_lines
+WHERE regexp_full_match(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{1,2}}\\.json\\.gz')
+  AND {FILE_HOUR} BETWEEN epoch(TIMESTAMP '2024-01-01 02:00:00') // 3600 AND epoch(TIMESTAMP '2024-01-01 10:00:00') // 3600"""
+
+SINK_RANKED_CSV_SQL = _O + """
+SELECT CAST(row_number() OVER (ORDER BY avg_repo_hype_index DESC, org_login) AS BIGINT) AS position,
+       org_login, avg_repo_hype_index
+FROM org_scores ORDER BY position"""

@@ -63,7 +63,7 @@ CASES = {
     "rank_changes": (reports.rank_changes, R.RANK_CHANGES_SQL, False),
     "compare_with_published": (loads.compare_with_published, R.COMPARE_WITH_PUBLISHED_SQL, False),
     "cumulative_top_orgs_by_hour": (reports.cumulative_top_orgs_by_hour, R.CUMULATIVE_TOP_ORGS_BY_HOUR_SQL, False),
-    "sink_ranked_csv": (jobs.sink_ranked_csv, None, True),
+    "sink_ranked_csv": (jobs.sink_ranked_csv, R.SINK_RANKED_CSV_SQL, False),
 }
 
 
@@ -90,9 +90,6 @@ def test_agrees_with_reference(spark, tables, name):
     folder, con = tables
     report, sql, ordered = CASES[name]
     got = [_norm(r) for r in report(spark, folder).collect()]
-    if sql is None:
-        sql = R.AVG_LEADERBOARD_SQL
-        got = [r[1:] for r in sorted(got)]
     expected = [_norm(r) for r in con.execute(sql).fetchall()]
     if not ordered:
         got, expected = sorted(got, key=_key), sorted(expected, key=_key)
