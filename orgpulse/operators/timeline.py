@@ -34,6 +34,7 @@ from orgpulse.functions.columns import count_of, file_hour_index
 from orgpulse.functions.stats import MEAN_TYPE, ratio_term
 from orgpulse.model import ACTIVE_TYPES, DEFAULT_TOP_K, PASSIVE_TYPES, SMOOTHING
 from orgpulse.operators.events import filter_relevant_events
+from orgpulse.operators import scoring as S
 from orgpulse.operators.scoring import AVG
 
 
@@ -135,3 +136,47 @@ def cumulative_top_orgs_by_hour(
         .where(F.col("position") <= k)
         .select("file_name", F.col("position").cast("int"), "org_login", AVG)
     )
+
+
+def sliding_org_hype(
+    events: DataFrame,
+    files: DataFrame,
+    window_hours: int = 6,
+    passive_types: Sequence[str] = PASSIVE_TYPES,
+    active_types: Sequence[str] = ACTIVE_TYPES,
+) -> DataFrame:
+    """Mean and maximum repository index per organisation over sliding windows of
+    ``window_hours`` archive hours, one window ending at each hourly file.
+
+    A window covers the files whose hour lies in (end - window_hours, end]; each
+    repository's index uses only the events of those files.  Every relevant event
+    is counted in the ``window_hours`` windows that contain its file, a fixed
+    fan-out, and the counts are then aggregated like the daily scores.
+    Output: window_start, window_end (timestamps, end exclusive), org_login,
+    avg_repo_hype_index, max_repo_hype_index, repo_count.
+    """
+    hour = file_hour_index("file_name")
+    relevant = filter_relevant_events(events, passive_types, active_types)
+    per_hour = relevant.groupBy("org_login", "repo_name", hour.alias("hour")).agg(
+        count_of(passive_types).alias("p"), count_of(active_types).alias("a")
+    )
+    ends = files.select(hour.alias("end_hour")).where(F.col("end_hour").isNotNull()).distinct()
+    fanned = per_hour.select(
+        "org_login",
+        "repo_name",
+        "p",
+        "a",
+        F.explode(F.sequence(F.col("hour"), F.col("hour") + (window_hours - 1))).alias("end_hour"),
+    ).join(F.broadcast(ends), "end_hour")
+    counts = fanned.groupBy("end_hour", "org_login", "repo_name").agg(
+        F.sum("p").alias("passive_count"), F.sum("a").alias("active_count")
+    )
+    scores = S.org_hype_scores(S.repo_hype_index(counts), keys=("end_hour", "org_login"))
+    return scores.select(
+        F.timestamp_seconds((F.col("end_hour") - (window_hours - 1)) * 3600).alias("window_start"),
+        F.timestamp_seconds((F.col("end_hour") + 1) * 3600).alias("window_end"),
+        "org_login",
+        AVG,
+        S.MAX,
+        "repo_count",
+    )

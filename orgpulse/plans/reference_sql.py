@@ -525,3 +525,31 @@ SINK_RANKED_CSV_SQL = _O + """
 SELECT CAST(row_number() OVER (ORDER BY avg_repo_hype_index DESC, org_login) AS BIGINT) AS position,
        org_login, avg_repo_hype_index
 FROM org_scores ORDER BY position"""
+
+ORG_HYPE_TREND_SQL = _E + f""",
+hours AS (
+  SELECT DISTINCT file_name, {FILE_HOUR} AS hour FROM archive_lines
+  WHERE regexp_full_match(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{1,2}}\\.json\\.gz')
+),
+relevant AS (
+  SELECT h.hour, e.org_login, e.repo_name, e.event_type FROM events e JOIN hours h USING (file_name)
+  WHERE e.event_type IN {PASSIVE_LIST} OR e.event_type IN {ACTIVE_LIST}
+),
+window_counts AS (
+  SELECT w.hour AS end_hour, r.org_login, r.repo_name,
+         CAST(count(*) FILTER (WHERE r.event_type IN {PASSIVE_LIST}) AS BIGINT) AS passive_count,
+         CAST(count(*) FILTER (WHERE r.event_type IN {ACTIVE_LIST}) AS BIGINT) AS active_count
+  FROM (SELECT DISTINCT hour FROM hours) w JOIN relevant r ON r.hour > w.hour - 6 AND r.hour <= w.hour
+  GROUP BY 1, 2, 3
+),
+window_scored AS (
+  SELECT *, CAST(passive_count AS DOUBLE) / (active_count + 1) AS repo_hype_index,
+         (CAST(passive_count AS HUGEINT) * 2000000000000000000 + (active_count + 1))
+           // (2 * (active_count + 1)) AS term_units
+  FROM window_counts
+)
+SELECT CAST(to_timestamp((end_hour - 5) * 3600) AT TIME ZONE 'UTC' AS TIMESTAMP) AS window_start,
+       CAST(to_timestamp((end_hour + 1) * 3600) AT TIME ZONE 'UTC' AS TIMESTAMP) AS window_end,
+       org_login, {EXACT_MEAN} AS avg_repo_hype_index, max(repo_hype_index) AS max_repo_hype_index,
+       CAST(count(*) AS BIGINT) AS repo_count
+FROM window_scored GROUP BY end_hour, org_login"""

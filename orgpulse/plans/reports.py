@@ -14,6 +14,7 @@ from orgpulse.operators import events as E
 from orgpulse.operators import profile as P
 from orgpulse.operators import quality as Q
 from orgpulse.operators.timeline import cumulative_top_orgs_by_hour as _replay
+from orgpulse.operators.timeline import sliding_org_hype
 from orgpulse.plans.scoring import events, org_avg_hype_index, org_max_hype_index, scored_repositories
 from orgpulse.sources.tables import archive_lines, read_table
 
@@ -249,3 +250,9 @@ def cumulative_top_orgs_by_hour(spark: SparkSession, folder: str, k: int = DEFAU
     lines = archive_lines(spark, folder)
     return _replay(E.parse_events(lines), lines.select("file_name"), k)
 
+
+
+def org_hype_trend(spark: SparkSession, folder: str, window_hours: int = 6) -> DataFrame:
+    """Each organisation's mean and maximum index over sliding windows of archive hours."""
+    lines = archive_lines(spark, folder)
+    return sliding_org_hype(E.parse_events(lines), lines.select("file_name"), window_hours)

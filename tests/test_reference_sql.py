@@ -64,6 +64,7 @@ CASES = {
     "compare_with_published": (loads.compare_with_published, R.COMPARE_WITH_PUBLISHED_SQL, False),
     "cumulative_top_orgs_by_hour": (reports.cumulative_top_orgs_by_hour, R.CUMULATIVE_TOP_ORGS_BY_HOUR_SQL, False),
     "sink_ranked_csv": (jobs.sink_ranked_csv, R.SINK_RANKED_CSV_SQL, False),
+    "org_hype_trend": (reports.org_hype_trend, R.ORG_HYPE_TREND_SQL, False),
 }
 
 

@@ -45,3 +45,16 @@ def test_replay_keeps_k_rows_per_file(spark):
     lines = _lines(spark)
     out = cumulative_top_orgs_by_hour(parse_events(lines), lines.select("file_name"), k=2)
     assert out.groupBy("file_name").count().where(F.col("count") > 2).count() == 0
+
+
+def test_sliding_windows(spark):
+    from orgpulse.operators.timeline import sliding_org_hype
+
+    lines = _lines(spark)
+    got = {(r.window_end.hour, r.window_end.day, r.org_login): (r.avg_repo_hype_index, r.repo_count)
+           for r in sliding_org_hype(parse_events(lines), lines.select("file_name"), 2).collect()}
+    # window ending at hour 2 of Jan 1 covers hours 1 and 2
+    assert got[(3, 1, "b")] == ((1 / 2 + 1.0) / 2, 2)
+    # window ending at hour 10 covers hours 9 and 10 only
+    assert got[(11, 1, "a")] == (0.0, 1)
+    assert (11, 1, "b") not in got
