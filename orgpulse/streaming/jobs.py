@@ -129,21 +129,29 @@ def _refresh_leaderboard(spark: SparkSession, batch: DataFrame, batch_id: int, r
 
     The snapshot is the previous one with the counters that changed in this batch
     replaced (the streaming aggregation emits their running totals, so replaying a
-    batch gives the same snapshot).  A batch reads only the previous snapshot:
-    its cost follows the number of repositories, not the length of the stream.
+    batch gives the same snapshot).  Organisations with a changed counter are
+    rescored from all of their repositories; the others keep their previous
+    scores.  A batch reads only the previous snapshots: its cost follows the
+    number of repositories, not the length of the stream.
     The batch id goes to the commit log last, so readers never see a partial batch.
     """
     pairs_dir = f"{root}/repo_counters/{BATCH}={batch_id}"
+    scores_dir = f"{root}/org_scores/{BATCH}={batch_id}"
     last = _last_commit(spark, root, batch_id)
-    current = batch.select("org_login", "repo_name", "passive_count", "active_count")
+    changed = batch.select("org_login", "repo_name", "passive_count", "active_count")
+    current = changed
     if last is not None:
         previous = spark.read.parquet(f"{root}/repo_counters/{BATCH}={last}")
-        kept = previous.join(current, ["org_login", "repo_name"], "left_anti")
-        current = kept.unionByName(current)
+        current = previous.join(changed, ["org_login", "repo_name"], "left_anti").unionByName(changed)
     current.write.mode("overwrite").parquet(pairs_dir)
-    snapshot = spark.read.parquet(pairs_dir)
+    # Rescore only organisations with a changed counter; carry the others over.
+    affected = changed.select("org_login").distinct()
+    snapshot = spark.read.parquet(pairs_dir).join(affected, "org_login", "left_semi")
     scores = S.org_hype_scores(S.repo_hype_index(snapshot)).select("org_login", S.AVG, S.MAX)
-    scores.write.mode("overwrite").parquet(f"{root}/org_scores/{BATCH}={batch_id}")
+    if last is not None:
+        carried = spark.read.parquet(f"{root}/org_scores/{BATCH}={last}").join(affected, "org_login", "left_anti")
+        scores = carried.unionByName(scores)
+    scores.write.mode("overwrite").parquet(scores_dir)
     spark.createDataFrame([(batch_id,)], f"{BATCH} long").write.mode("append").parquet(f"{root}/commits")
 
 
