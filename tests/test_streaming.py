@@ -106,3 +106,21 @@ def test_dedup_across_a_wide_batch(spark, scratch):
         ("2024-01-01-3.json.gz", "1"), ("2024-01-01-3.json.gz", "2"),
         ("2024-01-01-4.json.gz", "3"), ("2024-01-01-12.json.gz", "4"),
     ])
+
+
+def test_hourly_counts_final_only(spark, scratch):
+    # Made-up events: hour 0 and hour 2 first, then an event 10 hours later that
+    # moves the watermark past both windows.
+    files = [
+        ("2024-01-01-0.json.gz", [event_line(1, "Watch", "a", "a/x", "2024-01-01T00:10:00Z"),
+                                  event_line(2, "Push", "a", "a/x", "2024-01-01T02:10:00Z")]),
+        ("2024-01-01-10.json.gz", [event_line(3, "Fork", "a", "a/x", "2024-01-01T10:10:00Z")]),
+        ("2024-01-01-11.json.gz", [event_line(4, "Fork", "a", "a/x", "2024-01-01T11:10:00Z")]),
+    ]
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    for i, (name, values) in enumerate(files):
+        _land(spark, landing, i, name, values)
+    run_available(J.start_hourly_class_counts(read_line_stream(spark, landing, 1), out, ckpt, final_only=True))
+    got = {r.window_start.hour: (r.passive_count, r.active_count) for r in spark.read.parquet(out).collect()}
+    # windows of hours 0 and 2 are final; 10 and 11 are still open
+    assert got == {0: (1, 0), 2: (0, 1)}
