@@ -1,7 +1,7 @@
 """Sketch-based estimates for archives too large for exact distinct counts.
 
-Each uses one of Spark's mergeable sketches (HyperLogLog++, Greenwald-Khanna
-quantiles, frequent items), so every task keeps a fixed-size summary and only
+Each uses one of Spark's mergeable sketches (HyperLogLog, Greenwald-Khanna
+quantiles, frequent items), so every task keeps a bounded summary and only
 summaries are shuffled.
 """
 
@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches (about 16K registers).
-DISTINCT_RSD = 0.01
+# log2 of the register count of the HyperLogLog sketches: 2^14 registers give a
+# relative standard error of about 0.8%.  The sketch starts as a short list and
+# grows to the full register array only for groups with many distinct values.
+HLL_LG_K = 14
 
 # Accuracy parameter of percentile_approx: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
@@ -20,23 +22,27 @@ QUANTILE_ACCURACY = 10000
 TOP_ITEMS_TRACKED = 10000
 
 
+def distinct_estimate(column: str):
+    """Aggregate: HyperLogLog estimate of the number of distinct values."""
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K))).cast("long")
+
+
 def approx_distinct_orgs(events: DataFrame) -> DataFrame:
-    return events.agg(
-        F.approx_count_distinct("org_login", DISTINCT_RSD).cast("long").alias("org_count_estimate")
-    )
+    return events.agg(distinct_estimate("org_login").alias("org_count_estimate"))
 
 
 def approx_distinct_repos(events: DataFrame) -> DataFrame:
-    return events.agg(
-        F.approx_count_distinct("repo_name", DISTINCT_RSD).cast("long").alias("repo_count_estimate")
-    )
+    return events.agg(distinct_estimate("repo_name").alias("repo_count_estimate"))
 
 
 def approx_repos_per_org(relevant_events: DataFrame) -> DataFrame:
-    """Estimated scored repositories per organisation, one sketch per organisation."""
-    return relevant_events.groupBy("org_login").agg(
-        F.approx_count_distinct("repo_name", DISTINCT_RSD).cast("long").alias("repo_count_estimate")
-    )
+    """Estimated scored repositories per organisation, one sketch per organisation.
+
+    A sketch holds a short list of hashes while its organisation is small, so the
+    many small organisations cost little and only large ones (such as 'NO_ORG')
+    reach the full register array.
+    """
+    return relevant_events.groupBy("org_login").agg(distinct_estimate("repo_name").alias("repo_count_estimate"))
 
 
 def approx_median_repo_hype(scored: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 
 from orgpulse.operators import approximate as A
 from orgpulse.operators import profile as P
@@ -9,8 +11,13 @@ from orgpulse.operators import scoring as S
 from orgpulse.operators.events import filter_relevant_events, parse_events
 
 
-def _events(spark, data_root):
-    return parse_events(spark.read.parquet(f"{data_root}/sf0.01/archive_lines.parquet"))
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def scale(request):
+    return request.param
+
+
+def _events(spark, data_root, scale):
+    return parse_events(spark.read.parquet(f"{data_root}/{scale}/archive_lines.parquet"))
 
 
 def _rank_ok(values, v, q, n):
@@ -21,23 +28,23 @@ def _rank_ok(values, v, q, n):
     return below <= target + e and at_most >= target - e and v in values
 
 
-def test_distinct_estimates(spark, data_root):
-    ev = _events(spark, data_root)
+def test_distinct_estimates(spark, data_root, scale):
+    ev = _events(spark, data_root, scale)
     exact = P.profile(ev).first()
     assert abs(A.approx_distinct_orgs(ev).first()[0] - exact.org_count) <= 0.05 * exact.org_count
     assert abs(A.approx_distinct_repos(ev).first()[0] - exact.repo_count) <= 0.05 * exact.repo_count
 
 
-def test_repos_per_org(spark, data_root):
-    ev = _events(spark, data_root)
+def test_repos_per_org(spark, data_root, scale):
+    ev = _events(spark, data_root, scale)
     exact = {r.org_login: r.repo_count for r in S.org_hype_summary(S.score_repositories(ev)).collect()}
     est = {r.org_login: r.repo_count_estimate for r in A.approx_repos_per_org(filter_relevant_events(ev)).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[k] - exact[k]) <= max(0.05 * exact[k], 1) for k in exact)
 
 
-def test_median_and_quantiles(spark, data_root):
-    ev = _events(spark, data_root)
+def test_median_and_quantiles(spark, data_root, scale):
+    ev = _events(spark, data_root, scale)
     scored = S.score_repositories(ev)
     values = {}
     for r in scored.collect():
@@ -51,8 +58,8 @@ def test_median_and_quantiles(spark, data_root):
         assert _rank_ok(counts, r.event_count, r.quantile, len(counts))
 
 
-def test_heavy_hitters(spark, data_root):
-    ev = _events(spark, data_root)
+def test_heavy_hitters(spark, data_root, scale):
+    ev = _events(spark, data_root, scale)
     exact = {r.repo_name: r.event_count for r in P.events_per_repo(ev).collect()}
     n = sum(exact.values())
     c10 = sorted(exact.values(), reverse=True)[9]
