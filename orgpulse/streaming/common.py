@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,38 @@ def latest_versions(versions: DataFrame, keys: Sequence[str], up_to: int | None
     return newest.select(*keys, "__v.*")
 
 
+@contextmanager
+def scoped_conf(spark: SparkSession, key: str, value: str | None):
+    """Set a session option for the duration of a block (no-op for None)."""
+    if value is None:
+        yield
+        return
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def start_query(writer, spark: SparkSession, checkpoint: str, available_now: bool, state_partitions: int | None):
+    """Start a streaming query with its checkpoint and trigger.
+
+    A streaming query copies the session's options when it starts and keeps the
+    number of state partitions in its checkpoint for its whole life, so
+    ``state_partitions`` (the shuffle partitions of its stateful operators and of
+    its micro-batch work) is applied only while the query starts.
+    """
+    w = writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    value = str(state_partitions) if state_partitions else None
+    with scoped_conf(spark, "spark.sql.shuffle.partitions", value):
+        return w.start()
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait until a query started with ``trigger(availableNow=True)`` has finished."""
     query.awaitTermination()

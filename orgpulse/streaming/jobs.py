@@ -11,23 +11,23 @@ from orgpulse.model import ACTIVE_TYPES, PASSIVE_TYPES
 from orgpulse.operators import scoring as S
 from orgpulse.operators.events import parse_events, split_lines
 from orgpulse.sources.event_table import read_event_table, read_quarantine, stored_rows
-from orgpulse.streaming.common import BATCH, latest_versions, read_if_present, write_version
+from orgpulse.streaming.common import BATCH, latest_versions, read_if_present, start_query, write_version
 
 # Event-time lateness tolerated by the hourly counts and the de-duplication.
 LATENESS = "6 hours"
 LATENESS_HOURS = 6
 
 
-def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    w = df_writer.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
 
 
 # -- ingest -----------------------------------------------------------------
 
 def start_event_ingest(
-    lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each line's event, or the line itself with its drop reason, to the
     event table exactly once.
@@ -38,7 +38,7 @@ def start_event_ingest(
     """
     rows = stored_rows(split_lines(lines))
     writer = rows.writeStream.format("parquet").partitionBy("kind", "event_date").option("path", table_path)
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, lines.sparkSession, checkpoint, available_now, state_partitions)
 
 
 def read_ingested_events(spark: SparkSession, table_path: str) -> DataFrame:
@@ -74,7 +74,12 @@ def hourly_class_count_updates(lines: DataFrame) -> DataFrame:
 
 
 def start_hourly_class_counts(
-    lines: DataFrame, output: str, checkpoint: str, final_only: bool = False, available_now: bool = True
+    lines: DataFrame,
+    output: str,
+    checkpoint: str,
+    final_only: bool = False,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the hourly counts table up to date.
 
@@ -85,11 +90,11 @@ def start_hourly_class_counts(
     counts = hourly_class_count_updates(lines)
     if final_only:
         writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
-        return _start(writer, checkpoint, available_now)
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_version(batch, batch_id, output)
-    )
-    return _start(writer, checkpoint, available_now)
+    else:
+        writer = counts.writeStream.outputMode("update").foreachBatch(
+            lambda batch, batch_id: write_version(batch, batch_id, output)
+        )
+    return start_query(writer, lines.sparkSession, checkpoint, available_now, state_partitions)
 
 
 def read_hourly_class_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -104,13 +109,17 @@ def repo_count_updates(lines: DataFrame) -> DataFrame:
 
 
 def start_repo_counters(
-    lines: DataFrame, output: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Write the counters that changed in each batch as a new version."""
     writer = repo_count_updates(lines).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_version(batch, batch_id, output)
     )
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, lines.sparkSession, checkpoint, available_now, state_partitions)
 
 
 def read_repo_counters(spark: SparkSession, output: str) -> DataFrame:
@@ -134,6 +143,8 @@ def _refresh_leaderboard(spark: SparkSession, batch: DataFrame, batch_id: int, r
     scores.  A batch reads only the previous snapshots: its cost follows the
     number of repositories, not the length of the stream.
     The batch id goes to the commit log last, so readers never see a partial batch.
+    The work runs in the caller's session, where adaptive execution can size the
+    joins (a stream's own session has it switched off).
     """
     pairs_dir = f"{root}/repo_counters/{BATCH}={batch_id}"
     scores_dir = f"{root}/org_scores/{BATCH}={batch_id}"
@@ -156,15 +167,17 @@ def _refresh_leaderboard(spark: SparkSession, batch: DataFrame, batch_id: int, r
 
 
 def start_org_leaderboard(
-    lines: DataFrame, root: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """After each batch, rescore organisations from the current counters of all
-    their repositories."""
-    spark = lines.sparkSession
+    """After each batch, rescore the organisations whose counters changed."""
     writer = repo_count_updates(lines).writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: _refresh_leaderboard(spark, batch, batch_id, root)
+        lambda batch, batch_id: _refresh_leaderboard(lines.sparkSession, batch, batch_id, root)
     )
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, lines.sparkSession, checkpoint, available_now, state_partitions)
 
 
 def read_org_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -215,13 +228,16 @@ def _dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
 
 
 def start_dedup_events(
-    lines: DataFrame, root: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    spark = lines.sparkSession
     writer = lines.writeStream.foreachBatch(
-        lambda batch, batch_id: _dedup_batch(spark, batch, batch_id, root)
+        lambda batch, batch_id: _dedup_batch(lines.sparkSession, batch, batch_id, root)
     )
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, lines.sparkSession, checkpoint, available_now, state_partitions)
 
 
 def read_dedup_events(spark: SparkSession, root: str) -> DataFrame:
