@@ -124,3 +124,18 @@ def test_hourly_counts_final_only(spark, scratch):
     got = {r.window_start.hour: (r.passive_count, r.active_count) for r in spark.read.parquet(out).collect()}
     # windows of hours 0 and 2 are final; 10 and 11 are still open
     assert got == {0: (1, 0), 2: (0, 1)}
+
+
+def test_command_line_once(spark, scratch):
+    from orgpulse.streaming import cli
+
+    landing = f"{scratch}/landing"
+    for i, (name, values) in enumerate(_files()):
+        _land(spark, landing, i, name, values)
+    args = ["counters", "--landing", landing, "--output", f"{scratch}/out", "--checkpoint", f"{scratch}/ckpt",
+            "--files-per-batch", "2", "--state-partitions", "3", "--once"]
+    cli.main(args)
+    got = sorted(tuple(r) for r in J.read_repo_counters(spark, f"{scratch}/out").collect())
+    expected = sorted(tuple(r) for r in S.repo_activity_counts(parse_events(_all_lines(spark))).collect())
+    assert got == expected
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
