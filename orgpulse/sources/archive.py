@@ -42,9 +42,7 @@ def scan_archive(spark: SparkSession, path: str | list[str], with_line_numbers:
     pattern that matches no file gives an empty result rather than an error.
 
     With ``with_line_numbers`` a ``line_no`` column holds each line's 0-based
-    position in its file.  A gzipped file is read whole by one task, so the
-    position is the row's index in the task minus the index of the file's first
-    row there; those first indexes form one small row per file.
+    position in its file (see :func:`number_lines`).
     """
     try:
         raw = spark.read.option("lineSep", "\n").text(path)
@@ -55,8 +53,16 @@ def scan_archive(spark: SparkSession, path: str | list[str], with_line_numbers:
     lines = raw.select(
         F.col("_metadata.file_name").alias("file_name"), _strip_carriage_return().alias("value")
     )
-    if not with_line_numbers:
-        return lines
+    return number_lines(lines) if with_line_numbers else lines
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, each line's 0-based position in its file, to scanned lines.
+
+    A gzipped file is read whole by one task, so the position is the row's index
+    in the task minus the index of the file's first row there; those first
+    indexes form one small row per file (broadcast, bounded by the file count).
+    """
     tagged = lines.select(
         "*",
         F.spark_partition_id().alias("__pid"),

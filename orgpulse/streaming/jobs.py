@@ -10,7 +10,8 @@ from orgpulse.functions.columns import file_hour_index, iso_instant
 from orgpulse.model import ACTIVE_TYPES, PASSIVE_TYPES
 from orgpulse.operators import scoring as S
 from orgpulse.operators.events import parse_events, split_lines
-from orgpulse.sources.event_table import read_event_table, read_quarantine, stored_rows
+from orgpulse.sources.archive import number_lines
+from orgpulse.sources.event_table import read_event_table, read_quarantine, stored_rows, write_event_table
 from orgpulse.streaming.common import BATCH, latest_versions, read_if_present, start_query, write_version
 
 # Event-time lateness tolerated by the hourly counts and the de-duplication.
@@ -41,6 +42,34 @@ def start_event_ingest(
     return start_query(writer, lines.sparkSession, checkpoint, available_now, state_partitions)
 
 
+def _ingest_files_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
+    # A micro-batch is a static DataFrame: the files it holds can be numbered and
+    # each file's partitions replaced, so a replayed batch rewrites the same files.
+    numbered = number_lines(batch).persist()
+    write_event_table(split_lines(numbered), table_path, replace_all=False)
+    numbered.unpersist()
+
+
+def start_archive_file_ingest(
+    files: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Ingest raw gzipped hourly files as they land (``read_archive_file_stream``).
+
+    Each micro-batch numbers the lines of its files and replaces those files'
+    partitions of the event table, events and dropped lines alike; the
+    checkpoint records which files were read, and a replayed batch overwrites
+    its own partitions, so every line lands exactly once.
+    """
+    writer = files.writeStream.foreachBatch(
+        lambda batch, batch_id: _ingest_files_batch(files.sparkSession, batch, table_path)
+    )
+    return start_query(writer, files.sparkSession, checkpoint, available_now, state_partitions)
+
+
 def read_ingested_events(spark: SparkSession, table_path: str) -> DataFrame:
     return read_event_table(spark, table_path)
 

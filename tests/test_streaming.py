@@ -139,3 +139,25 @@ def test_command_line_once(spark, scratch):
     expected = sorted(tuple(r) for r in S.repo_activity_counts(parse_events(_all_lines(spark))).collect())
     assert got == expected
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_raw_file_ingest_stream(spark, scratch):
+    from orgpulse.plans.loads import ingest_lines
+    from orgpulse.sources.archive import scan_archive
+    from orgpulse.streaming.common import read_archive_file_stream
+
+    from .conftest import write_gz
+
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    os.makedirs(landing)
+    files = _files()
+    for leg in (files[:1], files[1:]):
+        for i, (name, values) in enumerate(leg):
+            path = write_gz(landing, name, values)
+            stamp = time.time() - 100 + files.index((name, values))
+            os.utime(path, (stamp, stamp))
+        run_available(J.start_archive_file_ingest(read_archive_file_stream(spark, landing, 1), table, ckpt))
+    got = sorted(tuple(r) for r in J.read_ingested_events(spark, table).collect())
+    expected = sorted(tuple(r) for r in ingest_lines(spark, scan_archive(spark, landing, True), f"{scratch}/batch").collect())
+    assert got == expected and len(got) == 9
+    assert J.read_ingested_quarantine(spark, table).count() == 1
