@@ -128,6 +128,18 @@ def top_k(scores: DataFrame, score: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     return leaderboard(scores, score).limit(k)
 
 
+def repo_hype_over_threshold(scored: DataFrame, min_index: float = 2.0, min_passive: int = 5) -> DataFrame:
+    """Repositories whose index is at least ``min_index`` with at least
+    ``min_passive`` passive events, highest index first (then most passive events,
+    then organisation and name).  The passive floor hides repositories whose
+    index comes from one or two stars."""
+    return scored.where(
+        (F.col("repo_hype_index") >= min_index) & (F.col("passive_count") >= min_passive)
+    ).orderBy(
+        F.col("repo_hype_index").desc(), F.col("passive_count").desc(), F.col("org_login"), F.col("repo_name")
+    )
+
+
 def repo_rank_within_org(scored: DataFrame) -> DataFrame:
     """Rank each organisation's repositories by index: 1 + repositories strictly higher.
 

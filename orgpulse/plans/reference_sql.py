@@ -553,3 +553,8 @@ SELECT CAST(to_timestamp((end_hour - 5) * 3600) AT TIME ZONE 'UTC' AS TIMESTAMP)
        org_login, {EXACT_MEAN} AS avg_repo_hype_index, max(repo_hype_index) AS max_repo_hype_index,
        CAST(count(*) AS BIGINT) AS repo_count
 FROM window_scored GROUP BY end_hour, org_login"""
+
+REPO_HYPE_OVER_THRESHOLD_SQL = _S + """
+SELECT org_login, repo_name, passive_count, active_count, repo_hype_index FROM scored
+WHERE repo_hype_index >= 2.0 AND passive_count >= 5
+ORDER BY repo_hype_index DESC, passive_count DESC, org_login, repo_name"""

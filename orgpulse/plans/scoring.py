@@ -64,6 +64,12 @@ def top_orgs_by_max(spark: SparkSession, folder: str, k: int = DEFAULT_TOP_K) ->
     return S.top_k(org_max_hype_index(spark, folder), S.MAX, k)
 
 
+def repo_hype_over_threshold(
+    spark: SparkSession, folder: str, min_index: float = 2.0, min_passive: int = 5
+) -> DataFrame:
+    return S.repo_hype_over_threshold(scored_repositories(spark, folder), min_index, min_passive)
+
+
 def repo_rank_within_org(spark: SparkSession, folder: str) -> DataFrame:
     return S.repo_rank_within_org(scored_repositories(spark, folder))
 
