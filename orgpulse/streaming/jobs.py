@@ -19,8 +19,6 @@ LATENESS = "6 hours"
 LATENESS_HOURS = 6
 
 
-
-
 # -- ingest -----------------------------------------------------------------
 
 def start_event_ingest(
@@ -42,12 +40,13 @@ def start_event_ingest(
     return start_query(writer, lines.sparkSession, checkpoint, available_now, state_partitions)
 
 
-def _ingest_files_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
+def _ingest_files_batch(batch: DataFrame, table_path: str) -> None:
     # A micro-batch is a static DataFrame: the files it holds can be numbered and
     # each file's partitions replaced, so a replayed batch rewrites the same files.
-    numbered = number_lines(batch).persist()
-    write_event_table(split_lines(numbered), table_path, replace_all=False)
-    numbered.unpersist()
+    # It is cached so that both reads inside the numbering see the same partitions.
+    batch = batch.persist()
+    write_event_table(split_lines(number_lines(batch)), table_path, replace_all=False)
+    batch.unpersist()
 
 
 def start_archive_file_ingest(
@@ -65,7 +64,7 @@ def start_archive_file_ingest(
     its own partitions, so every line lands exactly once.
     """
     writer = files.writeStream.foreachBatch(
-        lambda batch, batch_id: _ingest_files_batch(files.sparkSession, batch, table_path)
+        lambda batch, batch_id: _ingest_files_batch(batch, table_path)
     )
     return start_query(writer, files.sparkSession, checkpoint, available_now, state_partitions)
 
