@@ -131,6 +131,9 @@ def merge_counts(counters: DataFrame, events: DataFrame, run_time=None) -> DataF
     rows that received events.  Rows without new events keep every stored value.
     """
     run_time = F.current_timestamp() if run_time is None else run_time
+    # Stored rows equal in the key are copies; keeping one per key partitions the
+    # counters on the join key, which the outer join below reuses.
+    counters = counters.dropDuplicates(["org_login", "repo_name"])
     relevant = filter_relevant_events(events)
     new = relevant.groupBy("org_login", "repo_name").agg(
         count_of(PASSIVE_TYPES).alias("new_passive"),
