@@ -99,3 +99,14 @@ def test_unknown_metric_is_rejected_before_reading(spark):
         validate_metric("median")
     with pytest.raises(ValueError):
         run_hype_job(spark, "/nonexistent/path/*.json.gz", "/nonexistent/out", "median")
+
+
+def test_csv_export_of_empty_leaderboard(spark, scratch):
+    import os
+
+    out = f"{scratch}/empty"
+    write_ranked_csv(spark.createDataFrame([], "org_login string, score double"), out, ["org_login"])
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(out, parts[0])) as f:
+        assert f.read() == "org_login,score\n"
