@@ -251,7 +251,6 @@ def cumulative_top_orgs_by_hour(spark: SparkSession, folder: str, k: int = DEFAU
     return _replay(E.parse_events(lines), lines.select("file_name"), k)
 
 
-
 def org_hype_trend(spark: SparkSession, folder: str, window_hours: int = 6) -> DataFrame:
     """Each organisation's mean and maximum index over sliding windows of archive hours."""
     lines = archive_lines(spark, folder)
