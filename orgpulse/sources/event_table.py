@@ -47,8 +47,13 @@ def stored_rows(split: DataFrame) -> DataFrame:
 
 def write_event_table(split: DataFrame, path: str, replace_all: bool = True) -> None:
     """Write the rows of ``split_lines``.  ``replace_all`` replaces the whole table;
-    otherwise only the partitions of the files present are replaced."""
-    rows = stored_rows(split).repartition(*PARTITIONS)
+    otherwise only the partitions of the files present are replaced.
+
+    Rows are clustered by partition value before the write, so each folder gets
+    few files; the ``rebalance`` hint lets adaptive execution split a cluster that
+    is too large (one very busy hourly file) over several tasks instead of one.
+    """
+    rows = stored_rows(split).hint("rebalance", *PARTITIONS)
     writer = rows.write.mode("overwrite").partitionBy(*PARTITIONS)
     if not replace_all:
         writer = writer.option("partitionOverwriteMode", "dynamic")
