@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgpulse.functions.columns import count_of, file_hour_index
+from orgpulse.functions.ordering import with_position
 from orgpulse.functions.stats import MEAN_TYPE, ratio_term
 from orgpulse.model import ACTIVE_TYPES, DEFAULT_TOP_K, PASSIVE_TYPES, SMOOTHING
 from orgpulse.operators.events import filter_relevant_events
@@ -180,3 +181,29 @@ def sliding_org_hype(
         S.MAX,
         "repo_count",
     )
+
+
+def top_k_streaks(replay: DataFrame, files: DataFrame, min_files: int = 6) -> DataFrame:
+    """Runs of consecutive hourly files in which an organisation stays in the replayed
+    top k, kept when at least ``min_files`` long.
+
+    Files are numbered in hour order (missing hours do not break a run); a run is a
+    gaps-and-islands group: file number minus the organisation's own appearance
+    count is constant along it.  The replay has at most k rows per file, so the
+    window per organisation holds at most one row per file.
+    Output: org_login, first_file, last_file, files.
+    """
+    hour = file_hour_index("file_name")
+    numbered = with_position(
+        files.select("file_name", hour.alias("hour")).where(F.col("hour").isNotNull()).distinct(),
+        ["hour"],
+        "file_no",
+    )
+    hits = replay.select("file_name", "org_login").join(numbered.select("file_name", "file_no"), "file_name")
+    island = F.col("file_no") - F.row_number().over(Window.partitionBy("org_login").orderBy("file_no"))
+    runs = hits.withColumn("island", island).groupBy("org_login", "island").agg(
+        F.min_by("file_name", "file_no").alias("first_file"),
+        F.max_by("file_name", "file_no").alias("last_file"),
+        F.count(F.lit(1)).alias("files"),
+    )
+    return runs.where(F.col("files") >= min_files).select("org_login", "first_file", "last_file", "files")

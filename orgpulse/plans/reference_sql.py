@@ -558,3 +558,20 @@ REPO_HYPE_OVER_THRESHOLD_SQL = _S + """
 SELECT org_login, repo_name, passive_count, active_count, repo_hype_index FROM scored
 WHERE repo_hype_index >= 2.0 AND passive_count >= 5
 ORDER BY repo_hype_index DESC, passive_count DESC, org_login, repo_name"""
+
+ORG_TOP10_STREAKS_SQL = (
+    "WITH replay AS (" + CUMULATIVE_TOP_ORGS_BY_HOUR_SQL + f"""),
+numbered AS (
+  SELECT file_name, row_number() OVER (ORDER BY hour) AS file_no FROM (
+    SELECT DISTINCT file_name, {FILE_HOUR} AS hour FROM archive_lines
+    WHERE regexp_full_match(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{1,2}}\\.json\\.gz'))
+),
+hits AS (
+  SELECT r.org_login, n.file_name, n.file_no,
+         n.file_no - row_number() OVER (PARTITION BY r.org_login ORDER BY n.file_no) AS island
+  FROM replay r JOIN numbered n USING (file_name)
+)
+SELECT org_login, arg_min(file_name, file_no) AS first_file, arg_max(file_name, file_no) AS last_file,
+       CAST(count(*) AS BIGINT) AS files
+FROM hits GROUP BY org_login, island HAVING count(*) >= 6"""
+)

@@ -14,7 +14,7 @@ from orgpulse.operators import events as E
 from orgpulse.operators import profile as P
 from orgpulse.operators import quality as Q
 from orgpulse.operators.timeline import cumulative_top_orgs_by_hour as _replay
-from orgpulse.operators.timeline import sliding_org_hype
+from orgpulse.operators.timeline import sliding_org_hype, top_k_streaks
 from orgpulse.plans.scoring import events, org_avg_hype_index, org_max_hype_index, scored_repositories
 from orgpulse.sources.tables import archive_lines, read_table
 
@@ -255,3 +255,11 @@ def org_hype_trend(spark: SparkSession, folder: str, window_hours: int = 6) -> D
     """Each organisation's mean and maximum index over sliding windows of archive hours."""
     lines = archive_lines(spark, folder)
     return sliding_org_hype(E.parse_events(lines), lines.select("file_name"), window_hours)
+
+
+def org_top10_streaks(spark: SparkSession, folder: str, min_files: int = 6) -> DataFrame:
+    """Organisations that stay in the hour-by-hour top 10 for at least ``min_files``
+    consecutive hourly files."""
+    lines = archive_lines(spark, folder)
+    replay = _replay(E.parse_events(lines), lines.select("file_name"), DEFAULT_TOP_K)
+    return top_k_streaks(replay, lines.select("file_name"), min_files)

@@ -65,6 +65,7 @@ CASES = {
     "cumulative_top_orgs_by_hour": (reports.cumulative_top_orgs_by_hour, R.CUMULATIVE_TOP_ORGS_BY_HOUR_SQL, False),
     "sink_ranked_csv": (jobs.sink_ranked_csv, R.SINK_RANKED_CSV_SQL, False),
     "org_hype_trend": (reports.org_hype_trend, R.ORG_HYPE_TREND_SQL, False),
+    "org_top10_streaks": (reports.org_top10_streaks, R.ORG_TOP10_STREAKS_SQL, False),
     "repo_hype_over_threshold": (scoring.repo_hype_over_threshold, R.REPO_HYPE_OVER_THRESHOLD_SQL, True),
 }
 
