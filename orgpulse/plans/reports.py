@@ -26,14 +26,17 @@ DEFAULT_RERUN = "2023-12-25-rerun"
 # -- line-level views -------------------------------------------------------
 
 def parse_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat five-column event table of every kept line, with file_name and line_no."""
     return events(spark, folder)
 
 
 def drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored lines that parse as usable events, unchanged."""
     return E.drop_malformed(archive_lines(spark, folder))
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored lines that parsing drops, unchanged, with the reason."""
     return E.quarantine_bad_lines(archive_lines(spark, folder))
 
 
@@ -43,14 +46,17 @@ def dropped_lines_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events with their class (passive, active, discarded) and 0/1 indicators."""
     return E.classify_events(events(spark, folder))
 
 
 def filter_relevant_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the passive and active events, the ones the index scores."""
     return E.filter_relevant_events(events(spark, folder))
 
 
 def with_event_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Events with event_date, created_at before its first 'T'."""
     return E.with_event_date(events(spark, folder))
 
 
@@ -70,60 +76,74 @@ def sample_hour_profile(
 
 
 def total_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the number of parsed events."""
     return P.total_events(events(spark, folder))
 
 
 def distinct_event_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct event types among parsed events."""
     return P.distinct_event_types(events(spark, folder))
 
 
 def distinct_org_count(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the exact number of distinct organisations ('NO_ORG' counts once)."""
     return P.distinct_org_count(events(spark, folder))
 
 
 def distinct_repo_count(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the exact number of distinct repository names."""
     return P.distinct_repo_count(events(spark, folder))
 
 
 def event_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: passive, active and discarded event counts."""
     return P.event_class_counts(events(spark, folder))
 
 
 def no_org_event_count(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: events of personal repositories ('NO_ORG')."""
     return P.no_org_event_count(events(spark, folder))
 
 
 def passive_active_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: passive over active events, null without active events."""
     return P.passive_active_ratio(events(spark, folder))
 
 
 def event_type_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and percentage of events per type, most frequent first."""
     return P.event_type_distribution(events(spark, folder))
 
 
 def events_per_repo(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per repository name, whatever the organisation."""
     return P.events_per_repo(events(spark, folder))
 
 
 def avg_events_per_repo(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: mean events per repository name."""
     return P.avg_events_per_repo(events(spark, folder))
 
 
 def top_repos_by_events(spark: SparkSession, folder: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The k busiest repository names."""
     return P.top_repos_by_events(events(spark, folder), k)
 
 
 def shared_repo_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Repository names seen under two or more organisation values."""
     return P.shared_repo_names(events(spark, folder))
 
 
 def org_event_type_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per organisation, events of each scored type and of all other types."""
     return P.org_event_type_matrix(events(spark, folder))
 
 
 # -- comparison with published exports -------------------------------------
 
 def published_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored published leaderboard exports."""
     return read_table(spark, folder, "published_scores")
 
 
@@ -170,6 +190,7 @@ def results_equal(
 
 
 def published_scores_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and metric: rows, missing keys and scores, repeated and conflicting keys."""
     return C.published_scores_check(published_scores(spark, folder))
 
 
@@ -189,14 +210,17 @@ def rank_changes(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN) ->
 # -- data quality ------------------------------------------------------------
 
 def duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Event ids carried by two or more events, with copies, files and whether they agree."""
     return Q.duplicate_event_ids(events(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hourly file: events, late events, undated events and the largest lateness."""
     return Q.late_arrivals(events(spark, folder))
 
 
 def hourly_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hourly file: events per class and lines that do not parse."""
     return Q.hourly_class_counts(archive_lines(spark, folder))
 
 
@@ -220,26 +244,32 @@ def missing_hours(
 # -- estimates ----------------------------------------------------------------
 
 def approx_distinct_orgs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: sketch estimate of distinct organisations."""
     return A.approx_distinct_orgs(events(spark, folder))
 
 
 def approx_distinct_repos(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: sketch estimate of distinct repository names."""
     return A.approx_distinct_repos(events(spark, folder))
 
 
 def approx_repos_per_org(spark: SparkSession, folder: str) -> DataFrame:
+    """Per organisation: sketch estimate of its scored repositories."""
     return A.approx_repos_per_org(E.filter_relevant_events(events(spark, folder)))
 
 
 def approx_median_repo_hype(spark: SparkSession, folder: str) -> DataFrame:
+    """Per organisation: approximate median repository index."""
     return A.approx_median_repo_hype(scored_repositories(spark, folder))
 
 
 def approx_top_repos(spark: SparkSession, folder: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The busiest repository names from a frequent-items sketch."""
     return A.approx_top_repos(events(spark, folder), k)
 
 
 def approx_events_per_repo_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 0.5, 0.9 and 0.99 quantiles of events per repository."""
     return A.approx_events_per_repo_quantiles(P.events_per_repo(events(spark, folder)))
 
 
