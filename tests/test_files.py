@@ -110,3 +110,12 @@ def test_csv_export_of_empty_leaderboard(spark, scratch):
     assert len(parts) == 1
     with open(os.path.join(out, parts[0])) as f:
         assert f.read() == "org_login,score\n"
+
+
+def test_hour_range_across_midnight(spark, scratch):
+    # Made-up one-line files on both sides of midnight.
+    for name in ("2024-01-01-22.json.gz", "2024-01-01-23.json.gz", "2024-01-02-0.json.gz",
+                 "2024-01-02-1.json.gz", "2024-01-02-2.json.gz"):
+        write_gz(scratch, name, [name])
+    rows = scan_hour_range(spark, scratch, datetime(2024, 1, 1, 23), datetime(2024, 1, 2, 1)).collect()
+    assert sorted(r.value for r in rows) == ["2024-01-01-23.json.gz", "2024-01-02-0.json.gz", "2024-01-02-1.json.gz"]
