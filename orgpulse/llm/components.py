@@ -1,4 +1,4 @@
-"""Connected components of a distributed graph of long ids."""
+"""Connected components of a distributed graph."""
 
 from __future__ import annotations
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgpulse.llm import mixing, packing, simhash
+from orgpulse.llm import labelled_sample, mixing, packing, quality, simhash, toxicity, url_filter
 from orgpulse.sources.tables import read_table
 
 
@@ -24,6 +24,53 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+#: Blocked and allowed parts of the web.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path, fitting rule and verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.filter_urls(read_table(spark, folder, "pages"), rules)
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to the part that classifiers never learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def _judged(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality, learnt from two thirds of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), _held_out(3, 1)
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    model = quality.train(*labelled_sample.labelled_texts(docs, labels, "quality", per_class=1500))
+    return _judged(quality.score_quality(docs.select("doc_id", "text"), model), held_out)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """Trained on a sample of the labelled documents outside the held-out fifth."""
+    labels = read_table(spark, folder, "labels").where(~_held_out(5, 0))
+    docs = read_table(spark, folder, "documents")
+    return toxicity.train(*labelled_sample.labelled_texts(docs, labels, "toxic", per_class=1000))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, learnt from four fifths of the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return _judged(toxicity.score_toxicity(docs, toxicity_model(spark, folder)), _held_out(5, 0))
+
+
 def pack_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with a checksum of its ids and its place."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
