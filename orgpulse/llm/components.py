@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +55,14 @@ def _state(links: DataFrame) -> tuple[int, int]:
         F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64("u", "v").cast("decimal(20,0)")), F.lit(0))
     ).first()
     return int(row[0]), int(row[1])
+
+
+def merge_groups(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the groups of each left and right row in one task; ``root`` points to a group's lowest row."""
+    while len(left):
+        a, b = root[left], root[right]
+        apart = a != b
+        left, right, a, b = left[apart], right[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root[:] = root[root]

@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgpulse.llm import labelled_sample, mixing, packing, quality, simhash, toxicity, url_filter
+from orgpulse.llm import (
+    embedding_join,
+    fingerprints,
+    labelled_sample,
+    line_templates,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from orgpulse.sources.tables import read_table
 
 
@@ -71,6 +83,35 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return _judged(toxicity.score_toxicity(docs, toxicity_model(spark, folder)), _held_out(5, 0))
 
 
+def drop_template_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its links at cosine 0.95 or more and its group."""
+    return embedding_join.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edit of it, and how near they are.
+
+    The edit replaces the second half by the start of the next document.
+    """
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
+    versions = neighbours.with_next_text(read_table(spark, folder, "documents")).withColumn("edited", edited)
+    return fingerprints.compare_versions(
+        versions,
+        {"near_edited": ("text", "edited"), "near_next": ("text", "next_text")},
+        {"fingerprint": "text", "edited_fingerprint": "edited"},
+    ).select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+    )
+
+
 def pack_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with a checksum of its ids and its place."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from orgpulse.llm.arrow_text import groups_of_rows
-from orgpulse.llm.components import connected_components
+from orgpulse.llm.components import connected_components, merge_groups
 from orgpulse.workspace import checkpoint_root
 
 SEED = 42
@@ -213,7 +213,7 @@ def _links(cells: np.ndarray, codes: np.ndarray, max_bits: int) -> pa.RecordBatc
     cells, values = cells[order], values[order]
     root = np.arange(len(values))
     for left, right in trie_self_join(cells, values, max_bits):
-        _merge(root, left, right)
+        merge_groups(root, left, right)
     linked = np.flatnonzero(root != np.arange(len(values)))
     signed = values.view(np.int64)
     return pa.RecordBatch.from_arrays(
@@ -265,14 +265,3 @@ def trie_self_join(
         a0, a1, b0, b1, differ = below
         alone = (a0 == b0) & (a1 - a0 < 2)
         stack.append((bit - 1, below[:, (a1 > a0) & (b1 > b0) & (differ <= max_bits) & ~alone]))
-
-
-def _merge(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Join the groups of each left and right row; ``root`` points to a group's lowest row."""
-    while len(left):
-        a, b = root[left], root[right]
-        apart = a != b
-        left, right, a, b = left[apart], right[apart], a[apart], b[apart]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root[root] != root).any():
-            root[:] = root[root]
