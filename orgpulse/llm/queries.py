@@ -17,6 +17,7 @@ from orgpulse.llm import (
     packing,
     quality,
     simhash,
+    substring_dedup,
     toxicity,
     url_filter,
 )
@@ -94,6 +95,12 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_join.near_vectors(read_table(spark, folder, "embeddings"))
 
 
+def drop_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, those in repeated passages, and a digest of what stays."""
+    kept = substring_dedup.drop_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edit of it, and how near they are.
 
