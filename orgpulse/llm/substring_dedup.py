@@ -60,18 +60,19 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def stretches(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, hash of the words, first word, number of words) of each stretch of a document.
+def stretches(codes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """(anchor, hash of the words, first word, number of words, again) of each stretch of a document.
 
-    A stretch holds neighbouring windows with one anchor.  Hashes of runs of words come
-    from running sums, modulo 2**64.
+    A stretch holds neighbouring windows with one anchor.  ``again`` tells whether the
+    anchor's words stand in several places of the document, perhaps of the stretch.
+    Hashes of runs of words come from running sums, modulo 2**64.
     """
     count = len(codes) - window + 1
-    if count < 1:
-        return (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 2
     sums = np.r_[np.uint64(0), np.cumsum(codes * _powers(_FACTOR, len(codes)), dtype=np.uint64)]
     back = _powers(_INVERSE, len(codes))
     low = _mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * back[: len(sums) - ANCHOR])
+    ranked = np.sort(low)
+    several = ranked[1:][ranked[1:] == ranked[:-1]]
     # The lowest over a growing number of neighbours, doubling until the window is full.
     need, span = window - ANCHOR + 1, 1
     while span < need:
@@ -80,7 +81,8 @@ def stretches(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, n
         span += step
     first = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
     words = np.r_[first[1:], count] - first + window - 1
-    return low[first], _mixed((sums[first + words] - sums[first]) * back[first]), first, words
+    kind = _mixed((sums[first + words] - sums[first]) * back[first])
+    return low[first], kind, first, words, np.isin(low[first], several)
 
 
 class SuffixAutomaton:
@@ -161,23 +163,21 @@ def covered(automaton: SuffixAutomaton, words: list, times: int, window: int) ->
     return spans
 
 
-def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int, text: str) -> DataFrame:
     """(content, spans) for texts that hold repeated windows; spans are (first, end) in words.
 
-    ``texts`` has ``content``, a key that equal texts share, and ``text``.
+    ``docs`` has ``__content``, a key that equal texts share.
     """
-    spark = texts.sparkSession
+    spark = docs.sparkSession
     path = fresh_folder(spark, "stretches")
-    texts.mapInArrow(
-        lambda b: _cut(b, window), "content long, anchor long, kind long, first int, words int"
+    docs.select(F.col("__content").alias("content"), F.col(text).alias("text")).mapInArrow(
+        lambda b: _cut(b, window), "content long, anchor long, kind long, first int, words int, again boolean"
     ).write.parquet(path)
     every = spark.read.parquet(path)
-    # One place of an anchor reaches so many words; a longer stretch holds the anchor twice.
-    single = 2 * window - ANCHOR
     repeated = (
         every.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("stretches"), F.max("words").alias("longest"))
-        .where((F.col("stretches") > 1) | (F.col("longest") > single))
+        .agg(F.count(F.lit(1)).alias("stretches"), F.bool_or("again").alias("again"))
+        .where((F.col("stretches") > 1) | F.col("again"))
         .select("anchor")
     )
     path = fresh_folder(spark, "repeated-stretches")
@@ -192,11 +192,13 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         .groupBy("at.content")
         .agg(F.collect_list(F.struct("anchor", "kind", "times", "shards", "at.first", "at.words")).alias("wanted"))
     )
+    # All columns are passed on, so that removal can use the same shuffle of the documents.
     # A text that occurs several times is read several times, but its stretches are merged again.
     fetched = (
-        texts.join(wanted, "content")
-        .select("text", "wanted")
-        .mapInArrow(_fetch, "anchor long, kind long, times long, shards int, words binary")
+        docs.join(wanted.withColumnsRenamed({"content": "__content", "wanted": "__wanted"}), "__content")
+        .mapInArrow(
+            lambda b: _fetch(b, text), "anchor long, kind long, times long, shards int, words binary"
+        )
         .groupBy("anchor", "kind")
         .agg(F.max("times").alias("times"), F.max("shards").alias("shards"), F.max("words").alias("words"))
     )
@@ -235,10 +237,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, text: str = "text"
     ``n_words`` and ``n_removed``.  Null texts count as empty and become so.  Repeated rows
     are copies of each other.
     """
-    content = F.xxhash64(text, F.length(text))
-    spans = repeated_spans(docs.select(content.alias("content"), F.col(text).alias("text")), window)
     others = docs.drop("n_words", "n_removed")
-    joined = others.withColumn("__content", content).join(
+    keyed = others.withColumn("__content", F.xxhash64(text, F.length(text)))
+    spans = repeated_spans(keyed, window, text)
+    joined = keyed.join(
         spans.select(F.col("content").alias("__content"), F.col("spans").alias("__spans")), "__content", "left"
     ).select(*others.columns, "__spans")
     schema = StructType([*others.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
@@ -257,29 +259,29 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
                     found.append((content, *stretches(codes, window)))
             if found:
                 names, *columns = zip(*found)
-                anchor, kind, first, length = map(np.concatenate, columns)
+                anchor, kind, first, length, again = map(np.concatenate, columns)
                 content = np.repeat(np.array(names, np.int64), [len(c) for c in columns[0]])
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(content), pa.array(anchor.view(np.int64)), pa.array(kind.view(np.int64)),
-                        pa.array(first, pa.int32()), pa.array(length, pa.int32()),
+                        pa.array(first, pa.int32()), pa.array(length, pa.int32()), pa.array(again),
                     ],
-                    names=["content", "anchor", "kind", "first", "words"],
+                    names=["content", "anchor", "kind", "first", "words", "again"],
                 )
 
 
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The words of the wanted stretches of each text."""
     for batch in batches:
-        for part, texts in groups_of_rows(batch, "text"):
-            wanted = part.column("wanted")
+        for part, texts in groups_of_rows(batch, text):
+            wanted = part.column("__wanted")
             rows = wanted.flatten()
-            text_of = np.repeat(np.arange(part.num_rows), np.diff(wanted.offsets.to_numpy()))
+            row_of = np.repeat(np.arange(part.num_rows), np.diff(wanted.offsets.to_numpy()))
             columns = rows.flatten()
             words, now = [], -1
-            for text, first, count in zip(text_of.tolist(), columns[4].to_pylist(), columns[5].to_pylist()):
-                if text != now:
-                    now, own = text, texts[text].split()
+            for row, first, count in zip(row_of.tolist(), columns[4].to_pylist(), columns[5].to_pylist()):
+                if row != now:
+                    now, own = row, texts[row].split()
                 words.append(b" ".join(own[first : first + count]))
             yield pa.RecordBatch.from_arrays(
                 [*columns[:4], pa.array(words, pa.binary())], names=["anchor", "kind", "times", "shards", "words"]
