@@ -36,7 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with their places in training sequences."""
-    return packing.pack_documents(docs, queries.tokenizer_file())
+    return packing.pack_documents(docs, queries.rank_file())
 
 
 STAGES = [

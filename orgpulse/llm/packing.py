@@ -9,55 +9,30 @@ padding at all.
 
 from __future__ import annotations
 
-import zlib
+import base64
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from orgpulse.llm.arrow_text import groups_of_rows
 
 #: Bits of a sequence id that count the sequences of one task.
 _TASK_SHIFT = 36
-#: Words whose tokens a task remembers; the memory is emptied when full.
-_REMEMBERED = 400_000
+#: How the byte-level vocabulary cuts a text before merging bytes: contractions, words,
+#: numbers, other signs and white space.
+SPLIT_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 
 
-class TokenBytes:
-    """Token ids of a text as little-endian 32-bit integers.
-
-    Byte-level BPE never joins a word to what precedes its leading blank, so the text
-    is cut there and the ids of each cut are remembered.  Texts with other white space
-    before a blank are encoded whole.  Special tokens' names in a text are plain text.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        with open(tokenizer_file, encoding="utf-8") as f:
-            self.tokenizer = Tokenizer.from_str(f.read())
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def __call__(self, text: str) -> bytes:
-        words = text.split(" ")
-        # A word that is empty or ends in white space stands before another blank.
-        if any(not w or w[-1].isspace() for w in words[:-1]) or not words[-1]:
-            return self._encode([text])[0]
-        words[1:] = [" " + w for w in words[1:]]
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > _REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._encode(new)))
-        return b"".join([known[w] for w in words])
+def byte_pair_encoding(rank_lines: bytes) -> tiktoken.Encoding:
+    """An encoding from lines of a token in base64 and its id; it knows no special tokens."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def piece_lengths(tokens: int, capacity: int) -> list[int]:
@@ -73,7 +48,7 @@ def piece_lengths(tokens: int, capacity: int) -> list[int]:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", capacity: int = 1024,
+    docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text", capacity: int = 1024,
     end_id: int = 0,
 ) -> DataFrame:
     """One row per piece, with its tokens and its place in a sequence.
@@ -84,15 +59,17 @@ def pack_documents(
     and ``offset`` in that sequence.  ``capacity`` is a power of two.  A null or empty
     text is ``end_id`` alone.  Repeated rows and null keys are packed as they come.
 
-    The file is read on the executors, so its path must be valid there.  Sequence ids
-    hold the number of the task that filled them; a task that runs again makes the same.
+    ``rank_file`` holds a byte-level vocabulary, a line for each token; it is read here and
+    sent to the tasks.  Names of special tokens in a text are plain text.  Sequence ids hold
+    the number of the task that filled them; a task that runs again makes the same.
     """
     if capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
-    end = np.array([end_id], dtype="<u4").tobytes()
+    with open(rank_file, "rb") as f:
+        rank_lines = f.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TokenBytes(tokenizer_file)
+        encode = byte_pair_encoding(rank_lines).encode_ordinary
         task = TaskContext.get().partitionId() << _TASK_SHIFT
         opened = 0
         waiting: dict[int, list] = {}
@@ -100,7 +77,7 @@ def pack_documents(
             for part, texts in groups_of_rows(batch, "text"):
                 done = []
                 for row, raw in zip(part.column("key").to_pylist(), texts):
-                    ids = encode((raw or b"").decode()) + end
+                    ids = np.array([*encode((raw or b"").decode()), end_id], dtype="<u4").tobytes()
                     start, total = 0, len(ids) // 4
                     for length in piece_lengths(total, capacity):
                         piece = (row, start, length, ids[4 * start : 4 * (start + length)], total)

@@ -24,9 +24,9 @@ from orgpulse.llm import (
 from orgpulse.sources.tables import read_table
 
 
-def tokenizer_file() -> str:
+def rank_file() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +121,7 @@ def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with a checksum of its ids and its place."""
-    pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), rank_file())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
