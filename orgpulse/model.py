@@ -49,8 +49,8 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
-# The five JSON paths an event line is read for, plus the slot in which Spark's
-# JSON reader keeps lines it cannot convert.  Everything else on the line (actor,
+# The five JSON paths an event line is read for; Spark's JSON reader keeps lines that it
+# cannot convert in a column of their own.  Everything else on the line (actor,
 # payload, ...) is skipped by the parser without being materialised.
 CORRUPT_COLUMN = "_corrupt_record"
 RAW_EVENT_SCHEMA = T.StructType(
@@ -60,6 +60,14 @@ RAW_EVENT_SCHEMA = T.StructType(
         T.StructField("org", T.StructType([T.StructField("login", T.StringType())])),
         T.StructField("repo", T.StructType([T.StructField("name", T.StringType())])),
         T.StructField("created_at", T.StringType()),
+    ]
+)
+# A line is read as the only element of an array, so that text after its object shows;
+# "end" follows the array and is missed if the line itself closes it.
+WRAPPED_LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("events", T.ArrayType(RAW_EVENT_SCHEMA)),
+        T.StructField("end", T.BooleanType()),
         T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )

@@ -23,8 +23,12 @@ TOP_ITEMS_TRACKED = 10000
 
 
 def distinct_estimate(column: str):
-    """Aggregate: HyperLogLog estimate of the number of distinct values."""
-    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K))).cast("long")
+    """Aggregate: HyperLogLog estimate of the number of distinct values.
+
+    The sketch leaves out empty texts, so every value gets a character in front.
+    """
+    marked = F.concat(F.lit("="), F.col(column))
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(marked, HLL_LG_K))).cast("long")
 
 
 def approx_distinct_orgs(events: DataFrame) -> DataFrame:

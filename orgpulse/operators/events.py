@@ -31,13 +31,13 @@ from orgpulse.model import (
     NO_ORG,
     PASSIVE,
     PASSIVE_TYPES,
-    RAW_EVENT_SCHEMA,
+    WRAPPED_LINE_SCHEMA,
 )
 
 # Reasons recorded for lines that parsing drops.
 EMPTY, NOT_OBJECT, BAD_SHAPE, NOT_JSON = "empty", "not_object", "bad_shape", "not_json"
 
-_PARSED = "__parsed"
+_LINE, _PARSED = "__line", "__parsed"
 _KEEP = "__keep"
 
 
@@ -48,10 +48,24 @@ def _decode(lines: DataFrame) -> DataFrame:
     optimizer copies ``from_json`` into each filter and projection that uses it.
     """
     decoded = lines.select(
-        "*", F.explode(F.array(F.from_json("value", RAW_EVENT_SCHEMA, JSON_OPTIONS))).alias(_PARSED)
+        "*",
+        F.explode(F.array(F.from_json(_wrapped(), WRAPPED_LINE_SCHEMA, JSON_OPTIONS))).alias(_LINE),
+    )
+    events = F.col(f"{_LINE}.events")
+    keep = (
+        F.col(f"{_LINE}.{CORRUPT_COLUMN}").isNull()
+        & F.col(f"{_LINE}.end")
+        & (F.size(events) == 1)
+        & F.get(events, 0).isNotNull()
+    )
+    return decoded.select(
+        *lines.columns, F.get(events, 0).alias(_PARSED), F.coalesce(keep, F.lit(False)).alias(_KEEP)
     )
-    keep = F.col(_PARSED).isNotNull() & F.col(f"{_PARSED}.{CORRUPT_COLUMN}").isNull()
-    return decoded.withColumn(_KEEP, keep)
+
+
+def _wrapped():
+    """The line as the only element of an array: two objects on a line would be two elements."""
+    return F.concat(F.lit('{"events":['), F.col("value"), F.lit('],"end":true}'))
 
 
 def _event_fields(only_kept: bool = False) -> list:
@@ -99,7 +113,11 @@ def drop_malformed(lines: DataFrame) -> DataFrame:
 
 
 def _drop_reason():
-    variant = F.try_parse_json("value")
+    whole = F.try_parse_json(_wrapped())
+    variant = F.when(
+        F.try_variant_get(whole, "$.events[1]", "variant").isNull() & F.try_variant_get(whole, "$.end", "boolean"),
+        F.try_variant_get(whole, "$.events[0]", "variant"),
+    )
     return (
         F.when(F.col("value").rlike(r"^\s*$"), F.lit(EMPTY))
         .when(variant.isNull(), F.lit(NOT_JSON))

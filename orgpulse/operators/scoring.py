@@ -41,8 +41,13 @@ def hype_term():
 
 
 def hype_mean():
-    """Aggregate: order-independent mean of repository indexes (see ``stats``)."""
-    return mean_of_terms(hype_term())
+    """Aggregate: order-independent mean of repository indexes (see ``stats``).
+
+    Rounding the terms could take the mean of small indexes past the smallest or
+    largest of them, so it is kept between the two.
+    """
+    lowest, highest = F.min(hype_index()), F.max(hype_index())
+    return F.greatest(lowest, F.least(highest, mean_of_terms(hype_term())))
 
 
 def repo_activity_counts(

@@ -29,10 +29,6 @@ from orgpulse.plans import loads
 from orgpulse.sources.archive import scan_archive
 
 
-def _lines(spark: SparkSession, path: str):
-    return scan_archive(spark, path, with_line_numbers=True)
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Batch jobs over hourly activity archives.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -60,22 +56,23 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"orgpulse-{args.command}").getOrCreate()
     if args.command == "profile":
-        profile(parse_events(_lines(spark, args.input))).write.mode("overwrite").parquet(args.output)
+        profile(parse_events(scan_archive(spark, args.input))).write.mode("overwrite").parquet(args.output)
     elif args.command == "ingest":
-        loads.ingest_lines(spark, _lines(spark, args.input), args.table)
+        loads.ingest_lines(spark, scan_archive(spark, args.input, with_line_numbers=True), args.table)
     elif args.command == "load":
         try:
             manifest = spark.read.schema(loads.MANIFEST_SCHEMA).parquet(args.manifest)
         except AnalysisException:
             manifest = spark.createDataFrame([], loads.MANIFEST_SCHEMA)
-        loads.ingest_new_hours(spark, _lines(spark, args.input), manifest, args.table, args.manifest)
+        lines = scan_archive(spark, args.input, with_line_numbers=True)
+        loads.ingest_new_hours(spark, lines, manifest, args.table, args.manifest)
     elif args.command == "merge":
         seed = spark.read.parquet(args.seed) if args.seed else None
-        loads.merge_repo_counters(spark, _lines(spark, args.input), args.counters, seed)
+        loads.merge_repo_counters(spark, scan_archive(spark, args.input), args.counters, seed)
     elif args.command == "compare":
         published = spark.read.parquet(args.published)
         loads.compare_published_lines(
-            spark, _lines(spark, args.input), published, args.run_id, args.tolerance, args.output
+            spark, scan_archive(spark, args.input), published, args.run_id, args.tolerance, args.output
         )
 
 

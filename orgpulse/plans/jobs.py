@@ -66,7 +66,8 @@ def export_leaderboard(scores: DataFrame, metric: str, path: str) -> None:
 def run_hype_job(spark: SparkSession, input_path: str, output_path: str, metric: str = "both") -> DataFrame:
     """Score the archive at ``input_path`` and export the leaderboard(s).
 
-    The metric is checked before anything is read.  Returns the organisation rows
+    The arguments are checked before anything is read, and an input that matches no
+    file is an error, so a mistyped path leaves the earlier export in place.  Returns the organisation rows
     behind the export: for ``avg`` or ``max`` the leaderboard in its order, for
     ``both`` (org_login, avg_repo_hype_index, max_repo_hype_index, repo_count).
     The per-organisation result is persisted while it is written, so the archive
@@ -74,6 +75,8 @@ def run_hype_job(spark: SparkSession, input_path: str, output_path: str, metric:
     per organisation) and is recomputed from the archive if an executor is lost.
     """
     validate_arguments(input_path, output_path, metric)
+    if not scan_archive(spark, input_path).inputFiles():
+        raise FileNotFoundError(f"no archive file matches {input_path}")
     scores = org_scores_from_archive(spark, input_path).persist(StorageLevel.MEMORY_AND_DISK)
     if metric == "both":
         export_leaderboard(scores, "avg", f"{output_path.rstrip('/')}/avg")

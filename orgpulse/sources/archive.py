@@ -33,13 +33,28 @@ def _empty(spark: SparkSession, with_line_numbers: bool) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _is_missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)
+    except AnalysisException as err:
+        if _is_missing(err):
+            return False
+        raise
+    return True
+
+
 def scan_archive(spark: SparkSession, path: str | list[str], with_line_numbers: bool = False) -> DataFrame:
     """Raw lines of every file matching ``path`` (a file, folder, glob or list).
 
     Returns (file_name, value): the file's base name and the line without its
     terminator.  Lines are split on '\\n' only, and one carriage return before it
     belongs to the terminator.  Nothing is parsed, trimmed or de-duplicated.  A
-    pattern that matches no file gives an empty result rather than an error.
+    pattern that matches no file gives an empty result rather than an error; in a
+    list, only the paths that match nothing are left out.
 
     With ``with_line_numbers`` a ``line_no`` column holds each line's 0-based
     position in its file (see :func:`number_lines`).
@@ -47,9 +62,10 @@ def scan_archive(spark: SparkSession, path: str | list[str], with_line_numbers:
     try:
         raw = spark.read.option("lineSep", "\n").text(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
-            return _empty(spark, with_line_numbers)
-        raise
+        if not _is_missing(err):
+            raise
+        found = [p for p in path if _exists(spark, p)] if isinstance(path, list) else []
+        return scan_archive(spark, found, with_line_numbers) if found else _empty(spark, with_line_numbers)
     lines = raw.select(
         F.col("_metadata.file_name").alias("file_name"), _strip_carriage_return().alias("value")
     )

@@ -10,6 +10,10 @@ from pyspark.sql import types as T
 
 from orgpulse.functions.ordering import with_position
 
+# Names are exported as they are: outer blanks kept, quotes doubled, backslashes plain.
+_WHOLE_TEXTS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_QUOTES = {"quote": '"', "escape": '"'}
+
 
 def write_ranked_csv(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
     """Write ``rows`` in ``order`` as a single CSV part file with a header line.
@@ -22,7 +26,7 @@ def write_ranked_csv(rows: DataFrame, path: str, order: Sequence[Column | str])
         rows.repartition(1)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
-        .option("header", True)
+        .options(header=True, **_WHOLE_TEXTS, **_QUOTES)
         .csv(path)
     )
 
@@ -33,7 +37,11 @@ def read_ranked_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     The CSV reader turns an empty text into null; leaderboard keys are never
     null, so string columns read back null as ''.
     """
-    raw = spark.read.schema(schema).option("header", True).csv(path)
+    raw = (
+        spark.read.schema(schema)
+        .options(header=True, multiLine=True, lineSep="\n", **_WHOLE_TEXTS, **_QUOTES)
+        .csv(path)
+    )
     fixed = raw.select(
         *[
             F.coalesce(F.col(f.name), F.lit("")).alias(f.name)
