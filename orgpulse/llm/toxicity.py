@@ -93,7 +93,7 @@ def triples(words: list[list[int]]) -> Iterator[tuple[np.ndarray, np.ndarray, np
 
 def kernel_vectors(words: list[bytes]) -> np.ndarray:
     """Dense triple weights of a few words, the first window of each."""
-    dense = np.zeros((len(words), TRIPLES))
+    dense = np.zeros((len(words), TRIPLES), dtype=np.float32)
     for rows, codes, own in triples([letters(w)[0] for w in words]):
         np.add.at(dense, (np.repeat(rows, codes.shape[1]), codes.ravel()), own.ravel())
     return dense
@@ -158,15 +158,17 @@ def train(
     points += negatives[: landmarks - len(points)]
     basis = kernel_vectors(points)
     # The Nyström map: kernel values with the landmarks, made orthogonal.
-    values, directions = np.linalg.eigh(basis @ basis.T)
+    values, directions = np.linalg.eigh((basis @ basis.T).astype(float))
     good = values > 1e-6
-    towards = basis.T @ (directions[:, good] / np.sqrt(values[good]))
+    towards = basis.T @ (directions[:, good] / np.sqrt(values[good])).astype(np.float32)
+    del basis
 
     def mapped(words: list[bytes]) -> np.ndarray:
-        out = np.zeros((len(words), towards.shape[1]))
+        out = np.zeros((len(words), towards.shape[1]), dtype=np.float32)
         for rows, codes, own in triples([letters(w)[0] for w in words]):
-            for i in range(0, len(rows), 256):
-                out[rows[i : i + 256]] = np.einsum("wt,wtd->wd", own[i : i + 256], towards[codes[i : i + 256]])
+            for i in range(0, len(rows), 128):
+                near = own[i : i + 128].astype(np.float32)
+                out[rows[i : i + 128]] = np.einsum("wt,wtd->wd", near, towards[codes[i : i + 128]])
         return out
 
     score, model = odds, None
@@ -222,7 +224,7 @@ def _placed(model: ToxicityModel, texts: list[bytes], labels: list[int]) -> Toxi
 
 def _support_vectors(points: np.ndarray, sides: np.ndarray, shares: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Weights and constant with the least squared hinge loss, by Newton steps on the support vectors."""
-    wide = np.c_[points, np.ones(len(points))]
+    wide = np.c_[points, np.ones(len(points), dtype=points.dtype)]
     ridge = penalty * np.eye(wide.shape[1])
     ridge[-1, -1] = 1e-9
     weights, before = np.zeros(wide.shape[1]), None
@@ -230,8 +232,10 @@ def _support_vectors(points: np.ndarray, sides: np.ndarray, shares: np.ndarray,
         inside = sides * (wide @ weights) < 1
         if before is not None and (inside == before).all():
             break
-        part = wide[inside] * shares[inside, None]
-        weights = np.linalg.solve(part.T @ wide[inside] + ridge, part.T @ sides[inside])
+        # Shares are spread over both factors; their square roots keep single precision enough.
+        root = np.sqrt(shares[inside]).astype(points.dtype)
+        part = wide[inside] * root[:, None]
+        weights = np.linalg.solve((part.T @ part).astype(float) + ridge, part.T @ (root * sides[inside]))
         before = inside
     return weights[:-1], float(weights[-1])
 
