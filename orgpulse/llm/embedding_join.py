@@ -181,31 +181,54 @@ class _Residents:
         self.root = np.r_[self.root, np.arange(before, len(self.nodes))]
         self.copies = copies if self.unit is None else np.r_[self.copies, copies]
         self.unit = unit if self.unit is None else np.concatenate([self.unit, unit])
-        for at in range(0, len(nodes), 1000):
-            near = unit[at : at + 1000] @ self.unit.T >= self.min_cosine
-            own = before + at + np.arange(len(near))
-            near[np.arange(len(near)), own] = True
-            self.links[own] += near @ self.copies
-            self.links[:before] += copies[at : at + 1000] @ near[:, :before]
-            left, right = np.nonzero(near)
-            merge_groups(self.root, own[left], right)
+        self.rough = self.unit.astype(np.float32)
+        for at in range(before, len(self.nodes), 1000):
+            left, right = self._near(self.unit[at : at + 1000], at)
+            left += at
+            self.links += _summed(left, self.copies[right], len(self.nodes))
+            earlier = right < before
+            self.links += _summed(right[earlier], self.copies[left[earlier]], len(self.nodes))
+            merge_groups(self.root, left, right)
 
     def meet(self, nodes: np.ndarray, copies: np.ndarray, unit: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Compare passers-by with the residents; each is linked to the first that it is near to."""
         if self.unit is None:
             return
         for at in range(0, len(nodes), 1000):
-            near = unit[at : at + 1000] @ self.unit.T >= self.min_cosine
-            self.links += copies[at : at + 1000] @ near
-            first, some = near.argmax(axis=1), near.any(axis=1)
-            left, right = np.nonzero(near)
-            merge_groups(self.root, first[left], right)
-            yield _found(nodes[at : at + 1000][some], self.nodes[first[some]], None)
+            left, right = self._near(unit[at : at + 1000])
+            self.links += _summed(right, copies[at + left], len(self.nodes))
+            some, place, times = np.unique(left, return_index=True, return_counts=True)
+            first = right[place]
+            merge_groups(self.root, np.repeat(first, times), right)
+            yield _found(nodes[at + some], self.nodes[first], None)
+
+    def _near(self, unit: np.ndarray, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers of the given vectors and of the residents near them, in order.
+
+        ``own`` is the first one's place among the residents; each is near itself.  Single
+        precision decides, except within its error of the limit: there double precision does.
+        """
+        cosines = unit.astype(np.float32) @ self.rough.T
+        if own is not None:
+            cosines[np.arange(len(unit)), own + np.arange(len(unit))] = 2
+        error = (unit.shape[1] + 8) * float(np.finfo(np.float32).eps)
+        left, right = np.nonzero(cosines >= self.min_cosine - error)
+        near = cosines[left, right] > self.min_cosine + error
+        unsure = np.flatnonzero(~near)
+        for at in range(0, len(unsure), 10_000):
+            rows = unsure[at : at + 10_000]
+            exact = np.einsum("ij,ij->i", unit[left[rows]], self.unit[right[rows]])
+            near[rows] = exact >= self.min_cosine
+        return left[near], right[near]
 
     def result(self) -> pa.RecordBatch:
         return _found(self.nodes, self.nodes[self.root], self.links)
 
 
+def _summed(rows: np.ndarray, numbers: np.ndarray, count: int) -> np.ndarray:
+    return np.bincount(rows, weights=numbers, minlength=count).astype(np.int64)
+
+
 def _found(a: np.ndarray, b: np.ndarray, links: np.ndarray | None) -> pa.RecordBatch:
     counts = pa.nulls(len(a), pa.int64()) if links is None else pa.array(links, pa.int64())
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), counts], names=["a", "b", "links"])

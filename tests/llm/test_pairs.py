@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from orgpulse.llm import embedding_join
 from orgpulse.llm.components import connected_components
 from orgpulse.llm.embedding_join import near_vectors
 from orgpulse.llm.simhash import fingerprint_of, keep_one_per_group, near_duplicates, trie_self_join
@@ -58,7 +59,9 @@ def test_near_duplicates_and_the_one_kept(spark):
     assert near_duplicates(docs.limit(0)).count() == 0 == keep_one_per_group(docs.limit(0)).count()
 
 
-def test_vectors_against_all_pairs(spark):
+@pytest.mark.parametrize("residents", [4_000, 7])
+def test_vectors_against_all_pairs(spark, monkeypatch, residents):
+    monkeypatch.setattr(embedding_join, "RESIDENTS", residents)
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 8))
     rows = np.concatenate([base, base[:10] + rng.normal(scale=0.15, size=(10, 8)), base[:4], base[:2] * 7])
