@@ -130,27 +130,32 @@ def keep_one_per_group(
     """The documents with one row left of each near-duplicate group, the smallest key's.
 
     Columns are unchanged.  A null key comes after all others; equal keys are settled
-    by their text, so repeated rows leave one.
+    by their text, so repeated rows leave one.  Texts are shuffled by key and text, never
+    by group, so a group with very many copies does not meet in one task.
     """
     checkpoint_root(docs.sparkSession)
-    columns = docs.columns
-    marked = with_fingerprint(docs, text, shingle_words, "__fingerprint")
-    order = F.struct(F.col(key).isNull(), F.col(key), F.xxhash64(text))
+    named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    marked = with_fingerprint(named, shingle_words=shingle_words)
+    order = F.struct(F.col("key").isNull().alias("unnamed"), "key", F.xxhash64("text").alias("content"))
     # A first choice among equal fingerprints, then among the few left in each group.
-    codes = marked.groupBy("__fingerprint").agg(F.min(order).alias("first")).checkpoint()
-    groups = fingerprint_components(codes, max_bits, "__fingerprint")
-    placed = codes.join(groups, "__fingerprint", "left").select(
-        "__fingerprint", "first", F.coalesce("component", "__fingerprint").alias("component")
+    codes = marked.groupBy("fingerprint").agg(F.min(order).alias("first")).checkpoint()
+    groups = fingerprint_components(codes, max_bits)
+    kept = (
+        codes.join(groups, "fingerprint", "left")
+        .groupBy(F.coalesce("component", "fingerprint"))
+        .agg(F.min("first").alias("first"))
+        .select(_plain("first.key").alias("__key"), F.col("first.content").alias("__content"))
     )
-    kept = placed.groupBy("component").agg(
-        F.min(F.struct("first", "__fingerprint")).getField("__fingerprint").alias("__fingerprint")
-    )
-    chosen = marked.join(kept.select("__fingerprint"), "__fingerprint", "left_semi")
-    return (
-        chosen.groupBy("__fingerprint")
-        .agg(F.min_by(F.struct(*columns), order).alias("row"))
-        .select("row.*")
+    # Repeated rows are merged before the shuffle, which the join then uses too.
+    rows = docs.groupBy(_plain(key).alias("__key"), F.xxhash64(text).alias("__content")).agg(
+        F.min_by(F.struct(*docs.columns), F.col(key).isNull()).alias("row")
     )
+    return rows.join(kept, ["__key", "__content"], "left_semi").select("row.*")
+
+
+def _plain(key: str) -> Column:
+    """A key as text that is never null, so that joins can match it."""
+    return F.coalesce(F.col(key).cast("string"), F.lit(""))
 
 
 def _bands(code: Column, max_bits: int) -> Column:
