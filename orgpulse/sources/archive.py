@@ -90,18 +90,31 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def hour_file_names(first: datetime, last: datetime) -> list[str]:
-    """Names of the hourly files from ``first`` to ``last`` inclusive, in hour order.
+#: Matches any hour in a file name.
+ANY_HOUR = "{[0-9],1[0-9],2[0-3]}"
 
-    Built from numbers, because as text hour 10 sorts before hour 2.
+
+def hour_file_patterns(first: datetime, last: datetime) -> list[str]:
+    """Patterns for the hourly files from ``first`` to ``last`` inclusive, in hour order.
+
+    Whole months and whole days take one pattern each, so long ranges stay short.  Single
+    hours are built from numbers, because as text hour 10 sorts before hour 2.
     """
-    first = first.replace(minute=0, second=0, microsecond=0)
-    names = []
-    t = first
+    t = first.replace(minute=0, second=0, microsecond=0)
+    hour, day = timedelta(hours=1), timedelta(days=1)
+    patterns = []
     while t <= last:
-        names.append(f"{t:%Y-%m-%d}-{t.hour}.json.gz")
-        t += timedelta(hours=1)
-    return names
+        next_month = (t.replace(day=1, hour=0) + 32 * day).replace(day=1)
+        if t.hour == 0 and t.day == 1 and next_month - hour <= last:
+            patterns.append(f"{t:%Y-%m}-[0-3][0-9]-{ANY_HOUR}.json.gz")
+            t = next_month
+        elif t.hour == 0 and t + day - hour <= last:
+            patterns.append(f"{t:%Y-%m-%d}-{ANY_HOUR}.json.gz")
+            t += day
+        else:
+            patterns.append(f"{t:%Y-%m-%d}-{t.hour}.json.gz")
+            t += hour
+    return patterns
 
 
 def scan_hour_range(
@@ -110,11 +123,11 @@ def scan_hour_range(
     """Lines of the hourly files between two hours, inclusive, from one folder.
 
     The files are chosen by name before anything is read: the range becomes one
-    glob alternation of exact names, so the file listing returns only files in
+    glob alternation of months, days and hours, so the file listing returns only files in
     range and missing hours are skipped silently.
     """
-    names = hour_file_names(first, last)
-    if not names:
+    patterns = hour_file_patterns(first, last)
+    if not patterns:
         return _empty(spark, with_line_numbers)
-    pattern = f"{folder.rstrip('/')}/{{{','.join(names)}}}"
+    pattern = f"{folder.rstrip('/')}/{{{','.join(patterns)}}}"
     return scan_archive(spark, pattern, with_line_numbers)

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from orgpulse.plans.jobs import run_hype_job, validate_metric
-from orgpulse.sources.archive import hour_file_names, scan_archive, scan_hour_range
+from orgpulse.sources.archive import hour_file_patterns, scan_archive, scan_hour_range
 from orgpulse.sources.leaderboard_csv import read_ranked_csv, write_ranked_csv
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +14,7 @@ from .conftest import golden_lines, write_gz
 
 
 def test_hour_names_are_numeric():
-    names = hour_file_names(datetime(2024, 1, 1, 22), datetime(2024, 1, 2, 1))
+    names = hour_file_patterns(datetime(2024, 1, 1, 22), datetime(2024, 1, 2, 1))
     assert names == ["2024-01-01-22.json.gz", "2024-01-01-23.json.gz", "2024-01-02-0.json.gz", "2024-01-02-1.json.gz"]
 
 
@@ -119,3 +119,14 @@ def test_hour_range_across_midnight(spark, scratch):
         write_gz(scratch, name, [name])
     rows = scan_hour_range(spark, scratch, datetime(2024, 1, 1, 23), datetime(2024, 1, 2, 1)).collect()
     assert sorted(r.value for r in rows) == ["2024-01-01-23.json.gz", "2024-01-02-0.json.gz", "2024-01-02-1.json.gz"]
+
+
+def test_long_hour_range_is_a_short_pattern(spark, scratch):
+    # Made-up one-line files inside and just outside of a range of several months.
+    inside = ["2023-12-30-23", "2023-12-31-0", "2023-12-31-23", "2024-01-01-0", "2024-02-29-19", "2024-03-01-5", "2024-03-02-10"]
+    outside = ["2023-12-30-22", "2024-03-02-11", "2024-03-03-0", "2024-02-10-24", "2024-02-10-1-copy"]
+    for name in inside + outside:
+        write_gz(scratch, f"{name}.json.gz", [name])
+    first, last = datetime(2023, 12, 30, 23), datetime(2024, 3, 2, 10)
+    assert sorted(r.value for r in scan_hour_range(spark, scratch, first, last).collect()) == inside
+    assert len(hour_file_patterns(datetime(2014, 1, 1), datetime(2023, 12, 31, 23))) == 120
