@@ -62,15 +62,21 @@ RAW_EVENT_SCHEMA = T.StructType(
         T.StructField("created_at", T.StringType()),
     ]
 )
-# A line is read as the only element of an array, so that text after its object shows;
-# "end" follows the array and is missed if the line itself closes it.
-WRAPPED_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("events", T.ArrayType(RAW_EVENT_SCHEMA)),
-        T.StructField("end", T.BooleanType()),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
-    ]
-)
+# The same with the actor as JSON text: an actor that is no object must not spoil its line.
+RAW_ACTOR_EVENT_SCHEMA = T.StructType([*RAW_EVENT_SCHEMA.fields, T.StructField("actor", T.StringType())])
+
+
+def wrapped_line_schema(event: T.StructType) -> T.StructType:
+    """Schema of a line read as the only element of an array, so that text after its object
+    shows; "end" follows the array and is missed if the line itself closes it."""
+    return T.StructType(
+        [
+            T.StructField("events", T.ArrayType(event)),
+            T.StructField("end", T.BooleanType()),
+            T.StructField(CORRUPT_COLUMN, T.StringType()),
+        ]
+    )
+
 
 # Strict JSON: double-quoted names and strings only, no NaN/Infinity literals.
 JSON_OPTIONS = {

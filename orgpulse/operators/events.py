@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orgpulse.functions.columns import event_class, event_date, is_in, strip_type_suffix
 from orgpulse.model import (
@@ -31,7 +32,9 @@ from orgpulse.model import (
     NO_ORG,
     PASSIVE,
     PASSIVE_TYPES,
-    WRAPPED_LINE_SCHEMA,
+    RAW_ACTOR_EVENT_SCHEMA,
+    RAW_EVENT_SCHEMA,
+    wrapped_line_schema,
 )
 
 # Reasons recorded for lines that parsing drops.
@@ -41,7 +44,7 @@ _LINE, _PARSED = "__line", "__parsed"
 _KEEP = "__keep"
 
 
-def _decode(lines: DataFrame) -> DataFrame:
+def _decode(lines: DataFrame, event: StructType = RAW_EVENT_SCHEMA) -> DataFrame:
     """Add the decoded struct and the keep flag to every line.
 
     ``explode(array(...))`` pins the decoding to one operator: without it the
@@ -49,7 +52,7 @@ def _decode(lines: DataFrame) -> DataFrame:
     """
     decoded = lines.select(
         "*",
-        F.explode(F.array(F.from_json(_wrapped(), WRAPPED_LINE_SCHEMA, JSON_OPTIONS))).alias(_LINE),
+        F.explode(F.array(F.from_json(_wrapped(), wrapped_line_schema(event), JSON_OPTIONS))).alias(_LINE),
     )
     events = F.col(f"{_LINE}.events")
     keep = (
@@ -96,6 +99,16 @@ def parse_events(lines: DataFrame) -> DataFrame:
     return _decode(lines).where(F.col(_KEEP)).select(*_passthrough(lines), *_event_fields())
 
 
+def parse_actor_events(lines: DataFrame) -> DataFrame:
+    """``parse_events`` with ``actor_login``, who did it: '' where the line names nobody."""
+    actor = F.coalesce(F.get_json_object(F.col(_PARSED)["actor"], "$.login"), F.lit(""))
+    return (
+        _decode(lines, RAW_ACTOR_EVENT_SCHEMA)
+        .where(F.col(_KEEP))
+        .select(*_passthrough(lines), *_event_fields(), actor.alias("actor_login"))
+    )
+
+
 def parse_lines_with_status(lines: DataFrame) -> DataFrame:
     """Every line with its event columns and ``is_event``: whether parsing keeps it.
 

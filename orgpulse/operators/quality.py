@@ -46,6 +46,22 @@ def duplicate_event_ids(events: DataFrame) -> DataFrame:
     )
 
 
+def first_copies(events: DataFrame) -> DataFrame:
+    """Of the events that share a non-empty id, only the first in the archive.
+
+    First by file hour, then by line; events without an id all stay.
+    """
+    order = F.struct(
+        file_hour_index("file_name").isNull().alias("unplaced"), file_hour_index("file_name").alias("hour"), "line_no"
+    )
+    first = (
+        events.where(F.col("event_id") != "")
+        .groupBy("event_id")
+        .agg(F.min(F.struct(order.alias("order"), F.struct(*events.columns).alias("event"))).alias("first"))
+    )
+    return first.select("first.event.*").unionByName(events.where(F.col("event_id") == ""))
+
+
 def late_arrivals(events: DataFrame) -> DataFrame:
     """Per hourly file: events, late events (created before the file's hour began),
     undated events (created_at not an ISO-8601 instant) and the largest lateness

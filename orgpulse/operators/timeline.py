@@ -37,19 +37,18 @@ from orgpulse.model import ACTIVE_TYPES, DEFAULT_TOP_K, PASSIVE_TYPES, SMOOTHING
 from orgpulse.operators.events import filter_relevant_events
 from orgpulse.operators import scoring as S
 from orgpulse.operators.scoring import AVG
+from orgpulse.workspace import fresh_folder
 
 
-def cumulative_top_orgs_by_hour(
+def org_score_versions(
     events: DataFrame,
-    files: DataFrame,
-    k: int = DEFAULT_TOP_K,
     passive_types: Sequence[str] = PASSIVE_TYPES,
     active_types: Sequence[str] = ACTIVE_TYPES,
 ) -> DataFrame:
-    """For each file of ``files`` (one ``file_name`` column), the top k organisations
-    by mean index over the events of that file and all earlier files.
+    """Each organisation's mean index after every hour in which it changed.
 
-    Output: file_name, position (1..k), org_login, avg_repo_hype_index.
+    Output: org_login, from_hour, next_hour (of its next change, null for the last) and
+    avg_repo_hype_index over the events up to that hour.
     """
     hour = file_hour_index("file_name")
     relevant = filter_relevant_events(events, passive_types, active_types)
@@ -73,13 +72,29 @@ def cumulative_top_orgs_by_hour(
         F.sum("d_sum").alias("d_sum"), F.sum("d_n").alias("d_n")
     )
     by_org = Window.partitionBy("org_login").orderBy("hour")
-    versions = org_steps.select(
+    return org_steps.select(
         "org_login",
         F.col("hour").alias("from_hour"),
         F.lead("hour").over(by_org).alias("next_hour"),
         (F.sum("d_sum").over(by_org).cast("double") / F.sum("d_n").over(by_org)).alias(AVG),
     )
 
+
+def cumulative_top_orgs_by_hour(
+    events: DataFrame,
+    files: DataFrame,
+    k: int = DEFAULT_TOP_K,
+    passive_types: Sequence[str] = PASSIVE_TYPES,
+    active_types: Sequence[str] = ACTIVE_TYPES,
+) -> DataFrame:
+    """For each file of ``files`` (one ``file_name`` column), the top k organisations
+    by mean index over the events of that file and all earlier files.
+
+    Output: file_name, position (1..k), org_login, avg_repo_hype_index.
+    """
+    hour = file_hour_index("file_name")
+    versions = org_score_versions(events, passive_types, active_types)
+
     # The files of the archive: one row per hourly file, a bound set by the hours
     # the archive spans, not by its volume.
     file_hours = files.select("file_name", hour.alias("hour")).where(F.col("hour").isNotNull()).distinct()
@@ -168,7 +183,7 @@ def sliding_org_hype(
         "p",
         "a",
         F.explode(F.sequence(F.col("hour"), F.col("hour") + (window_hours - 1))).alias("end_hour"),
-    ).join(F.broadcast(ends), "end_hour")
+    ).join(ends, "end_hour")
     counts = fanned.groupBy("end_hour", "org_login", "repo_name").agg(
         F.sum("p").alias("passive_count"), F.sum("a").alias("active_count")
     )
@@ -207,3 +222,67 @@ def top_k_streaks(replay: DataFrame, files: DataFrame, min_files: int = 6) -> Da
         F.count(F.lit(1)).alias("files"),
     )
     return runs.where(F.col("files") >= min_files).select("org_login", "first_file", "last_file", "files")
+
+
+def rank_volatility(
+    events: DataFrame,
+    files: DataFrame,
+    passive_types: Sequence[str] = PASSIVE_TYPES,
+    active_types: Sequence[str] = ACTIVE_TYPES,
+) -> DataFrame:
+    """How often and how far each organisation's mean-index rank moves from file to file.
+
+    After every file, rank = 1 + the organisations with a higher mean (to 9 decimals), so a
+    rank also moves when only others changed.  Organisations with one mean over the same
+    files move alike: ranks are worked out per mean and file, and moves per such stretch
+    of files, which is then shared by its organisations.
+    Output: org_login, steps (between files with a rank at both ends), moves (steps that
+    change the rank), total_move and max_move (places).
+    """
+    hours = files.select(file_hour_index("file_name").alias("hour")).where("hour is not null").distinct()
+    # One row per hourly file.
+    numbered = hours.select("hour", F.row_number().over(Window.orderBy("hour")).alias("no"))
+    count = hours.count()
+    versions = (
+        org_score_versions(events, passive_types, active_types)
+        .join(numbered.select(F.col("hour").alias("from_hour"), F.col("no").alias("first")), "from_hour")
+        .join(numbered.select(F.col("hour").alias("next_hour"), F.col("no").alias("next")), "next_hour", "left")
+        .select(
+            "org_login",
+            F.round(AVG, 9).alias("mean"),
+            "first",
+            (F.coalesce("next", F.lit(count + 1)) - 1).alias("last"),
+        )
+    )
+    path = fresh_folder(events.sparkSession, "score-versions")
+    versions.write.parquet(path)
+    versions = events.sparkSession.read.parquet(path)
+
+    stretch = ["mean", "first", "last"]
+    spread = versions.groupBy(*stretch).agg(F.count(F.lit(1)).alias("orgs")).withColumn(
+        "no", F.explode(F.sequence("first", "last"))
+    )
+    higher = Window.partitionBy("no").orderBy(F.col("mean").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = spread.groupBy("no", "mean").agg(F.sum("orgs").alias("orgs")).select(
+        "no", "mean", (F.coalesce(F.sum("orgs").over(higher), F.lit(0)) + 1).alias("rank")
+    )
+    before = F.lag("rank").over(Window.partitionBy(*stretch).orderBy("no"))
+    moved = spread.join(ranks, ["no", "mean"]).withColumn("move", F.abs(F.col("rank") - before))
+    stretches = moved.groupBy(*stretch).agg(
+        F.count_if(F.col("move") > 0).alias("moves"),
+        F.coalesce(F.sum("move"), F.lit(0)).alias("total"),
+        F.coalesce(F.max("move"), F.lit(0)).alias("furthest"),
+        F.min_by("rank", "no").alias("first_rank"),
+        F.max_by("rank", "no").alias("last_rank"),
+    )
+    # A new mean starts a new stretch; the step into it is the organisation's own.
+    previous = F.lag("last_rank").over(Window.partitionBy("org_login").orderBy("first"))
+    own = versions.join(stretches, stretch).withColumn(
+        "jump", F.coalesce(F.abs(F.col("first_rank") - previous), F.lit(0))
+    )
+    return own.groupBy("org_login").agg(
+        (F.lit(count) - F.min("first")).cast("long").alias("steps"),
+        (F.sum("moves") + F.count_if(F.col("jump") > 0)).alias("moves"),
+        F.sum(F.col("total") + F.col("jump")).alias("total_move"),
+        F.max(F.greatest("furthest", "jump")).alias("max_move"),
+    )

@@ -26,7 +26,7 @@ from orgpulse.model import DEFAULT_TOLERANCE
 from orgpulse.operators.events import parse_events
 from orgpulse.operators.profile import profile
 from orgpulse.plans import loads
-from orgpulse.sources.archive import scan_archive
+from orgpulse.sources.archive import archive_files, scan_archive, scan_files
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -64,11 +64,15 @@ def main(argv: list[str] | None = None) -> None:
             manifest = spark.read.schema(loads.MANIFEST_SCHEMA).parquet(args.manifest)
         except AnalysisException:
             manifest = spark.createDataFrame([], loads.MANIFEST_SCHEMA)
-        lines = scan_archive(spark, args.input, with_line_numbers=True)
-        loads.ingest_new_hours(spark, lines, manifest, args.table, args.manifest)
+        files = archive_files(spark, args.input)
+        pending = loads.pending_files(files, manifest)
+        lines = scan_files(spark, files.join(pending, "file_name", "left_semi"), with_line_numbers=True)
+        loads.load_files(spark, lines, pending, args.table, args.manifest)
     elif args.command == "merge":
         seed = spark.read.parquet(args.seed) if args.seed else None
-        loads.merge_repo_counters(spark, scan_archive(spark, args.input), args.counters, seed)
+        merged = loads.merged_files(spark, args.counters)
+        files = archive_files(spark, args.input).join(merged, "file_name", "left_anti")
+        loads.merge_repo_counters(spark, scan_files(spark, files), args.counters, seed, files)
     elif args.command == "compare":
         published = spark.read.parquet(args.published)
         loads.compare_published_lines(

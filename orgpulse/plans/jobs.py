@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orgpulse.functions.ordering import rank_desc
 from orgpulse.operators import scoring as S
-from orgpulse.operators.events import parse_events
+from orgpulse.operators.events import filter_relevant_events, parse_actor_events, parse_events
+from orgpulse.operators.people import is_bot
+from orgpulse.operators.quality import first_copies
 from orgpulse.sources.archive import scan_archive
 from orgpulse.sources.leaderboard_csv import read_ranked_csv, write_ranked_csv
 from orgpulse.sources.tables import archive_lines
@@ -95,6 +98,52 @@ def sink_ranked_csv(spark: SparkSession, folder: str, output_path: str | None =
     return read_ranked_csv(spark, path, AVG_CSV_SCHEMA)
 
 
+def clean_hype(spark: SparkSession, lines: DataFrame, output_path: str) -> DataFrame:
+    """Rank organisations without bot events and repeated events, and tell what that changes.
+
+    Bot events go first, then all but the first event of each id.  The mean-index
+    leaderboard of the rest is written as one ordered CSV.  Output, for each organisation
+    with a mean over all events: org_login, raw_avg, clean_avg, raw_rank, clean_rank (null
+    if nothing of it is left; means equal to 9 decimals share a rank), and the passive and
+    active events it lost as bot_events and repeated_events.
+    """
+    path = fresh_folder(spark, "actor-events")
+    # Written once, so that lines are parsed once for both rankings.
+    parse_actor_events(lines).withColumn("bot", is_bot()).drop("created_at", "actor_login").write.parquet(path)
+    events = spark.read.parquet(path)
+    kept = first_copies(events.where(~F.col("bot")))
+    scores_path = fresh_folder(spark, "clean-scores")
+    per_org = S.repo_hype_index(S.repo_activity_counts(kept)).groupBy("org_login").agg(
+        S.hype_mean().alias(S.AVG), F.sum(F.col("passive_count") + F.col("active_count")).alias("kept")
+    )
+    per_org.write.parquet(scores_path)
+    clean = spark.read.parquet(scores_path)
+    export_leaderboard(clean, "avg", output_path)
+
+    def ranked(scores: DataFrame, side: str) -> DataFrame:
+        scores = scores.select("org_login", F.col(S.AVG).alias(f"{side}_avg"), F.round(S.AVG, 9).alias("mean"))
+        return rank_desc(scores, "mean", f"{side}_rank").drop("mean")
+
+    seen = filter_relevant_events(events).groupBy("org_login").agg(
+        F.count_if("bot").alias("bot_events"), F.count_if(~F.col("bot")).alias("others")
+    )
+    return (
+        ranked(S.org_avg_hype_index(S.score_repositories(events)), "raw")
+        .join(seen, "org_login")
+        .join(ranked(clean, "clean"), "org_login", "left")
+        .join(clean.select("org_login", "kept"), "org_login", "left")
+        .select(
+            "org_login", "raw_avg", "clean_avg", "raw_rank", "clean_rank", "bot_events",
+            (F.col("others") - F.coalesce("kept", F.lit(0))).alias("repeated_events"),
+        )
+    )
+
+
+def clean_hype_job(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """The cleaned leaderboard of the stored archive lines, exported, and each organisation's move."""
+    return clean_hype(spark, archive_lines(spark, folder), output_path or fresh_folder(spark, "clean-leaderboard"))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Rank organisations by repository hype index.")
     parser.add_argument("--input", required=True, help="archive file, folder or glob (any Hadoop URI)")

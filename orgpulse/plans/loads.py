@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orgpulse.functions.columns import count_of, iso_instant
-from orgpulse.model import ACTIVE_TYPES, DEFAULT_TOLERANCE, PASSIVE_TYPES
+from orgpulse.model import ACTIVE_TYPES, DEFAULT_TOLERANCE, PASSIVE_TYPES, PUBLISHED_SCHEMA
 from orgpulse.operators import compare as C
 from orgpulse.operators import scoring as S
 from orgpulse.operators.events import filter_relevant_events, parse_events, split_lines
 from orgpulse.sources.event_table import read_event_table, write_event_table
 from orgpulse.sources.tables import archive_lines, read_table
-from orgpulse.workspace import fresh_folder
+from orgpulse.workspace import checkpoint_root, fresh_folder
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -64,35 +64,46 @@ def pending_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def ingest_new_hours(
-    spark: SparkSession,
-    lines: DataFrame,
-    manifest: DataFrame,
-    table_path: str,
-    manifest_log_path: str,
+def succeeded_attempts(manifest: DataFrame) -> DataFrame:
+    """(file_name, attempt) of the loads that succeeded, to read their table with."""
+    return manifest.where(F.col("status") == "succeeded").select("file_name", "attempt").distinct()
+
+
+def load_files(
+    spark: SparkSession, lines: DataFrame, pending: DataFrame, table_path: str, manifest_log_path: str
 ) -> DataFrame:
-    """Load only files without a succeeded attempt and log one attempt per file.
+    """Load the ``pending`` (file_name, attempt) files of ``lines`` and return their events.
 
-    Events and dropped lines of the pending files replace their own partitions, so a load stopped half-way and run again leaves every file's
-    events in the table exactly once.  The attempt rows are appended only after
-    the write succeeded; a stop before that leaves the files pending.  Returns the
-    loaded events of the pending files.
+    Every attempt is logged as running before anything is written, and as succeeded or
+    failed after it.  A stop in between leaves it running, so the next load tries the file
+    again under a new number.
     """
+    checkpoint_root(spark)
+    pending = pending.checkpoint()
     started = datetime.now(timezone.utc)
-    pending = pending_files(lines, manifest)
-    todo = lines.join(F.broadcast(pending.select("file_name")), "file_name", "left_semi")
-    write_event_table(split_lines(todo), table_path, replace_all=False)
-    log = pending.select(
-        "file_name",
-        "attempt",
-        F.lit("succeeded").alias("status"),
-        F.lit(started).alias("started_at"),
-        F.current_timestamp().alias("finished_at"),
-    )
-    log.write.mode("append").parquet(manifest_log_path)
-    attempts = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_log_path)
-    loaded = attempts.where(F.col("finished_at") >= F.lit(started)).select("file_name").distinct()
-    return read_event_table(spark, table_path).join(F.broadcast(loaded), "file_name", "left_semi")
+
+    def log(status: str) -> None:
+        finished = F.lit(None) if status == "running" else F.current_timestamp()
+        pending.select(
+            "file_name", "attempt", F.lit(status).alias("status"), F.lit(started).alias("started_at"),
+            finished.cast("timestamp").alias("finished_at"),
+        ).write.mode("append").parquet(manifest_log_path)
+
+    log("running")
+    try:
+        write_event_table(split_lines(lines.join(pending, "file_name")), table_path, replace_all=False)
+    except Exception:
+        log("failed")
+        raise
+    log("succeeded")
+    return read_event_table(spark, table_path, pending)
+
+
+def ingest_new_hours(
+    spark: SparkSession, lines: DataFrame, manifest: DataFrame, table_path: str, manifest_log_path: str
+) -> DataFrame:
+    """Load only the files of ``lines`` without a succeeded attempt; returns their events."""
+    return load_files(spark, lines, pending_files(lines, manifest), table_path, manifest_log_path)
 
 
 def ingest_new_hours_from_tables(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
@@ -163,8 +174,16 @@ def _latest_version(spark: SparkSession, root: str) -> int | None:
     return commits.agg(F.max("version")).first()[0]
 
 
+def merged_files(spark: SparkSession, root: str) -> DataFrame:
+    """(file_name) of the files that the counters table under ``root`` holds."""
+    current = _latest_version(spark, root)
+    if current is None:
+        return spark.createDataFrame([], "file_name string")
+    return spark.read.schema("file_name string").parquet(f"{root}/v={current}/files")
+
+
 def merge_repo_counters(
-    spark: SparkSession, lines: DataFrame, root: str, initial: DataFrame | None = None
+    spark: SparkSession, lines: DataFrame, root: str, initial: DataFrame | None = None, files: DataFrame | None = None
 ) -> DataFrame:
     """Merge archive lines into the versioned counters table under ``root``.
 
@@ -174,24 +193,21 @@ def merge_repo_counters(
     failed merge leaves the previous version in place (its half-written folder is
     overwritten by the next attempt).  Files already merged are skipped, so merging
     the same archive files again changes nothing.  ``initial`` seeds version 0;
-    without it the counters start empty.
+    without it the counters start empty.  ``files`` names the files of ``lines`` where a
+    listing has them, which saves reading the lines for their names.
     """
     current = _latest_version(spark, root)
-    files_schema = T.StructType([T.StructField("file_name", T.StringType())])
+    merged_before = merged_files(spark, root)
     if current is None:
         base = initial.select(*COUNTER_COLUMNS) if initial is not None else spark.createDataFrame([], COUNTER_SCHEMA)
-        merged_files = spark.createDataFrame([], files_schema)
         version = 0
     else:
         base = spark.read.parquet(f"{root}/v={current}/counters")
-        merged_files = spark.read.schema(files_schema).parquet(f"{root}/v={current}/files")
         version = current + 1
-    new_lines = lines.join(F.broadcast(merged_files), "file_name", "left_anti")
-    merged = merge_counts(base, parse_events(new_lines))
+    merged = merge_counts(base, parse_events(lines.join(merged_before, "file_name", "left_anti")))
     target = f"{root}/v={version}"
-    merged_files.unionByName(new_lines.select("file_name").distinct()).distinct().write.mode(
-        "overwrite"
-    ).parquet(f"{target}/files")
+    named = (lines if files is None else files).select("file_name")
+    merged_before.unionByName(named).distinct().write.mode("overwrite").parquet(f"{target}/files")
     merged.write.mode("overwrite").parquet(f"{target}/counters")
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{root}/commits")
     return spark.read.parquet(f"{target}/counters")
@@ -207,6 +223,58 @@ def merge_repo_counters_from_tables(spark: SparkSession, folder: str, root: str
     )
 
 
+# -- published runs ---------------------------------------------------------------
+
+def publish_run(spark: SparkSession, run: DataFrame, path: str, earlier: DataFrame | None = None) -> None:
+    """Add the rows of one run to the published scores at ``path``, in place of its former ones.
+
+    Each run has a folder of its own, so other runs are not rewritten.  ``earlier`` fills a
+    table that does not exist yet.
+    """
+
+    def write(rows: DataFrame, mode: str) -> None:
+        folder = F.concat(F.lit("run-"), F.hex(F.xxhash64("run_id"))).alias("folder")
+        rows.select(*PUBLISHED_SCHEMA.fieldNames(), folder).write.mode("overwrite").option(
+            "partitionOverwriteMode", mode
+        ).partitionBy("folder").parquet(path)
+
+    if earlier is not None:
+        try:
+            spark.read.parquet(path)
+        except AnalysisException:
+            write(earlier, "static")
+    write(run, "dynamic")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """All published runs."""
+    return spark.read.parquet(path).select(*PUBLISHED_SCHEMA.fieldNames())
+
+
+def lifetime_run(counters: DataFrame, run_id: str) -> DataFrame:
+    """Mean and maximum index of every organisation over its whole history, as a run to publish."""
+    scores = S.org_hype_scores(S.repo_hype_index(counters.where("passive_count + active_count > 0")))
+    metrics = F.map_from_arrays(F.array(F.lit("avg"), F.lit("max")), F.array(S.AVG, S.MAX))
+    return scores.select("org_login", F.explode(metrics).alias("metric", "score")).select(
+        F.lit(run_id).alias("run_id"), "metric", "org_login", "score", F.current_timestamp().alias("exported_at")
+    )
+
+
+def publish_lifetime_leaderboard(
+    spark: SparkSession, folder: str, run_id: str = "2024-01-03-lifetime", root: str | None = None
+) -> DataFrame:
+    """Merge the stored archive lines into the stored counters and publish both leaderboards.
+
+    Counters and published scores live under ``root``; running again there merges nothing
+    twice and replaces this run only.  Returns the run as published.
+    """
+    root = root or fresh_folder(spark, "lifetime")
+    counters = merge_repo_counters_from_tables(spark, folder, f"{root}/counters")
+    path = f"{root}/published"
+    publish_run(spark, lifetime_run(counters, run_id), path, read_table(spark, folder, "published_scores"))
+    return read_published(spark, path).where(F.col("run_id") == run_id)
+
+
 # -- comparison with a published run ------------------------------------------------
 
 def compare_published_lines(

@@ -423,7 +423,8 @@ DROPPED_LINES_PER_FILE_SQL = (
 
 # Brute force: for every file, the leaderboard over the events of that file and
 # all earlier files (by date and numeric hour), first 10 rows.
-CUMULATIVE_TOP_ORGS_BY_HOUR_SQL = _E + f""",
+# The leaderboard after each hourly file, worked out anew each time.
+_BOARDS = _E + f""",
 hours AS (
   SELECT file_name,
          epoch(CAST(regexp_extract(file_name, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})-([0-9]{{1,2}})\\.json\\.gz$', 1) AS DATE))
@@ -454,6 +455,9 @@ boards AS (
   SELECT file_name, org_login, {EXACT_MEAN} AS avg_repo_hype_index
   FROM prefix_scored GROUP BY file_name, org_login
 )
+"""
+
+CUMULATIVE_TOP_ORGS_BY_HOUR_SQL = _BOARDS + """
 SELECT file_name, position, org_login, avg_repo_hype_index FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY file_name ORDER BY avg_repo_hype_index DESC, org_login)
                  AS INTEGER) AS position
@@ -575,3 +579,98 @@ SELECT org_login, arg_min(file_name, file_no) AS first_file, arg_max(file_name,
        CAST(count(*) AS BIGINT) AS files
 FROM hits GROUP BY org_login, island HAVING count(*) >= 6"""
 )
+
+ORG_RANK_VOLATILITY_SQL = _BOARDS + """,
+ranked AS (
+  SELECT org_login, (SELECT count(*) FROM hours o WHERE o.hour < h.hour) AS file_no,
+         rank() OVER (PARTITION BY file_name ORDER BY round(avg_repo_hype_index, 9) DESC) AS place
+  FROM boards JOIN hours h USING (file_name)
+),
+stepped AS (
+  SELECT org_login, abs(place - lag(place) OVER (PARTITION BY org_login ORDER BY file_no)) AS move FROM ranked
+)
+SELECT org_login, count(move) AS steps, count(*) FILTER (WHERE move > 0) AS moves,
+       CAST(coalesce(sum(move), 0) AS BIGINT) AS total_move, coalesce(max(move), 0) AS max_move
+FROM stepped GROUP BY org_login"""
+
+# Events with the login of who did them, '' if there is none.
+_A = _E.replace(
+    "AS created_at\n", "AS created_at,\n         coalesce(json_extract_string(value, '$.actor.login'), '') AS actor_login\n"
+)
+
+ATTENTION_CONVERSION_SQL = _A + f""",
+timed AS (SELECT *, epoch_us({ISO_INSTANT}) AS instant FROM events WHERE actor_login <> ''),
+firsts AS (
+  SELECT org_login, repo_name, actor_login,
+         min(instant) FILTER (WHERE event_type IN {PASSIVE_LIST}) AS watched,
+         min(instant) FILTER (WHERE event_type IN {ACTIVE_LIST}) AS worked
+  FROM timed WHERE instant IS NOT NULL GROUP BY ALL
+)
+SELECT org_login, repo_name, count(watched) AS watchers, count(worked) AS contributors,
+       count(*) FILTER (WHERE worked > watched) AS converted,
+       count(*) FILTER (WHERE worked > watched) / count(watched) AS conversion_rate,
+       CAST(sum(worked - watched) FILTER (WHERE worked > watched) AS DOUBLE)
+         / (count(*) FILTER (WHERE worked > watched) * 1e6) AS mean_delay_seconds
+FROM firsts GROUP BY org_login, repo_name HAVING count(watched) > 0"""
+
+CONTRIBUTOR_CONCENTRATION_SQL = _A + f""",
+people AS (
+  SELECT org_login, actor_login, count(*) AS made FROM events
+  WHERE event_type IN {ACTIVE_LIST} AND actor_login <> '' AND NOT suffix(actor_login, '[bot]')
+  GROUP BY ALL
+),
+ordered AS (
+  SELECT org_login, made, sum(made) OVER (PARTITION BY org_login) AS total,
+         row_number() OVER busiest AS place, sum(made) OVER busiest AS so_far
+  FROM people WINDOW busiest AS (PARTITION BY org_login ORDER BY made DESC, actor_login ROWS UNBOUNDED PRECEDING)
+)
+SELECT org_login, CAST(max(total) AS BIGINT) AS active_events, count(*) AS contributors,
+       max(made) / CAST(max(total) AS DOUBLE) AS top_share,
+       min(place) FILTER (WHERE 2 * so_far >= total) AS half_count
+FROM ordered GROUP BY org_login"""
+
+HOLLOW_ATTENTION_SQL = _A + f""",
+people AS (
+  SELECT actor_login,
+         count(DISTINCT event_id) FILTER (WHERE event_id <> '') + count(*) FILTER (WHERE event_id = '') AS events_made
+  FROM events WHERE actor_login <> '' GROUP BY actor_login
+),
+watchers AS (SELECT DISTINCT org_login, repo_name, actor_login FROM events WHERE event_type IN {PASSIVE_LIST})
+SELECT org_login, repo_name, count(*) AS watchers,
+       count(*) FILTER (WHERE events_made = 1) AS single_event_watchers,
+       count(*) FILTER (WHERE events_made = 1) / count(*) AS single_event_share
+FROM watchers JOIN people USING (actor_login) GROUP BY org_login, repo_name"""
+
+CLEAN_HYPE_JOB_SQL = _A + f""",
+numbered AS (
+  SELECT *, suffix(actor_login, '[bot]') AS bot,
+         row_number() OVER (PARTITION BY event_id, suffix(actor_login, '[bot]') ORDER BY {FILE_HOUR}, line_no) AS copy
+  FROM events
+),
+marked AS (
+  SELECT *, NOT bot AND event_id <> '' AND copy > 1 AS repeated FROM numbered
+  WHERE event_type IN {PASSIVE_LIST} OR event_type IN {ACTIVE_LIST}
+),
+sides AS (SELECT *, 'raw' AS side FROM marked UNION ALL SELECT *, 'clean' FROM marked WHERE NOT bot AND NOT repeated),
+side_counts AS (
+  SELECT side, org_login, repo_name,
+         CAST(count(*) FILTER (WHERE event_type IN {PASSIVE_LIST}) AS BIGINT) AS passive_count,
+         CAST(count(*) FILTER (WHERE event_type IN {ACTIVE_LIST}) AS BIGINT) AS active_count
+  FROM sides GROUP BY ALL
+),
+side_terms AS (
+  SELECT *, (CAST(passive_count AS HUGEINT) * 2000000000000000000 + (active_count + 1))
+              // (2 * (active_count + 1)) AS term_units
+  FROM side_counts
+),
+means AS (SELECT side, org_login, {EXACT_MEAN} AS mean FROM side_terms GROUP BY side, org_login),
+placed AS (SELECT *, rank() OVER (PARTITION BY side ORDER BY round(mean, 9) DESC) AS place FROM means),
+lost AS (
+  SELECT org_login, count(*) FILTER (WHERE bot) AS bot_events, count(*) FILTER (WHERE repeated) AS repeated_events
+  FROM marked GROUP BY org_login
+)
+SELECT org_login, r.mean AS raw_avg, c.mean AS clean_avg, r.place AS raw_rank, c.place AS clean_rank,
+       bot_events, repeated_events
+FROM (SELECT * FROM placed WHERE side = 'raw') r
+LEFT JOIN (SELECT * FROM placed WHERE side = 'clean') c USING (org_login)
+JOIN lost USING (org_login)"""

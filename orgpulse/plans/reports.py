@@ -11,10 +11,11 @@ from orgpulse.model import DEFAULT_TOLERANCE, DEFAULT_TOP_K
 from orgpulse.operators import approximate as A
 from orgpulse.operators import compare as C
 from orgpulse.operators import events as E
+from orgpulse.operators import people
 from orgpulse.operators import profile as P
 from orgpulse.operators import quality as Q
 from orgpulse.operators.timeline import cumulative_top_orgs_by_hour as _replay
-from orgpulse.operators.timeline import sliding_org_hype, top_k_streaks
+from orgpulse.operators.timeline import rank_volatility, sliding_org_hype, top_k_streaks
 from orgpulse.plans.scoring import events, org_avg_hype_index, org_max_hype_index, scored_repositories
 from orgpulse.sources.tables import archive_lines, read_table
 
@@ -293,3 +294,26 @@ def org_top10_streaks(spark: SparkSession, folder: str, min_files: int = 6) -> D
     lines = archive_lines(spark, folder)
     replay = _replay(E.parse_events(lines), lines.select("file_name"), DEFAULT_TOP_K)
     return top_k_streaks(replay, lines.select("file_name"), min_files)
+
+
+def org_rank_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how far each organisation's rank moves from one hourly file to the next."""
+    lines = archive_lines(spark, folder)
+    return rank_volatility(E.parse_events(lines), lines.select("file_name"))
+
+
+# -- people -------------------------------------------------------------------
+
+def attention_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository, how many of its watchers later worked on it, and how soon."""
+    return people.attention_conversion(E.parse_actor_events(archive_lines(spark, folder)))
+
+
+def contributor_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per organisation, how few people make its active events."""
+    return people.contributor_concentration(E.parse_actor_events(archive_lines(spark, folder)))
+
+
+def hollow_attention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository, how many of its watchers did nothing else in the whole archive."""
+    return people.hollow_attention(E.parse_actor_events(archive_lines(spark, folder)))

@@ -72,6 +72,23 @@ def scan_archive(spark: SparkSession, path: str | list[str], with_line_numbers:
     return number_lines(lines) if with_line_numbers else lines
 
 
+def archive_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """(file_name, path) of every file matching ``path``; none of them is opened."""
+    try:
+        files = spark.read.format("binaryFile").load(path)
+    except AnalysisException as err:
+        if not _is_missing(err):
+            raise
+        return spark.createDataFrame([], "file_name string, path string")
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "path")
+
+
+def scan_files(spark: SparkSession, files: DataFrame, with_line_numbers: bool = False) -> DataFrame:
+    """Lines of the files chosen from ``archive_files``; the others are not opened."""
+    paths = [row["path"] for row in files.select("path").collect()]
+    return scan_archive(spark, paths, with_line_numbers) if paths else _empty(spark, with_line_numbers)
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, each line's 0-based position in its file, to scanned lines.
 

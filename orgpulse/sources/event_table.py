@@ -6,7 +6,8 @@ One write stores both the events and the lines that parsing dropped (with their
 reason), so the archive is decoded once.  The file level lets one hourly file be
 reloaded on its own: a dynamic-overwrite write replaces exactly the partitions of
 the files it carries, so a rerun after a stop never duplicates events and never
-touches other files.  Readers go through the root (and so through the commit log
+touches other files.  Incremental loads add a level ``attempt=<n>``, and only the attempts
+that succeeded are read, so nothing of a stopped or truncated load shows.  Readers go through the root (and so through the commit log
 of a streaming sink) and select a kind by partition pruning.
 """
 
@@ -47,33 +48,39 @@ def stored_rows(split: DataFrame) -> DataFrame:
 
 def write_event_table(split: DataFrame, path: str, replace_all: bool = True) -> None:
     """Write the rows of ``split_lines``.  ``replace_all`` replaces the whole table;
-    otherwise only the partitions of the files present are replaced.
+    otherwise only the partitions of the files present are replaced.  If the rows have an
+    ``attempt``, each is kept apart from other attempts at its file.
 
     Rows are clustered by partition value before the write, so each folder gets
     few files; the ``rebalance`` hint lets adaptive execution split a cluster that
     is too large (one very busy hourly file) over several tasks instead of one.
     """
-    rows = stored_rows(split).hint("rebalance", *PARTITIONS)
-    writer = rows.write.mode("overwrite").partitionBy(*PARTITIONS)
+    attempt = [c for c in split.columns if c == "attempt"]
+    rows = split.select(*STORED_SCHEMA.fieldNames(), *attempt).hint("rebalance", *PARTITIONS)
+    writer = rows.write.mode("overwrite").partitionBy(*PARTITIONS, *attempt)
     if not replace_all:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
-def _read(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, kind: str, attempts: DataFrame | None) -> DataFrame:
     raw = spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("kind") == kind)
     # An empty text partition value is stored as the default partition and reads
     # back null; the text columns are never null in the table.
-    return raw.withColumn("event_date", F.coalesce("event_date", F.lit(""))).withColumn(
+    rows = raw.withColumn("event_date", F.coalesce("event_date", F.lit(""))).withColumn(
         "file_name", F.coalesce("file_name", F.lit(""))
     )
+    return rows if attempts is None else rows.join(attempts, ["file_name", "attempt"], "left_semi")
 
 
-def read_event_table(spark: SparkSession, path: str) -> DataFrame:
-    """The events of the table, with their declared types."""
-    return _read(spark, path, "event").select(*EVENT_TABLE_SCHEMA.fieldNames())
+def read_event_table(spark: SparkSession, path: str, attempts: DataFrame | None = None) -> DataFrame:
+    """The events of the table, with their declared types.
+
+    For a table of incremental loads, ``attempts`` has the (file_name, attempt) to read.
+    """
+    return _read(spark, path, "event", attempts).select(*EVENT_TABLE_SCHEMA.fieldNames())
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, path: str, attempts: DataFrame | None = None) -> DataFrame:
     """The dropped lines of the table: (file_name, line_no, value, reason)."""
-    return _read(spark, path, "dropped").select(*QUARANTINE_COLUMNS)
+    return _read(spark, path, "dropped", attempts).select(*QUARANTINE_COLUMNS)

@@ -3,6 +3,7 @@
 import os
 
 from orgpulse.plans import cli, jobs
+from orgpulse.plans.loads import succeeded_attempts
 from orgpulse.sources.event_table import read_event_table, read_quarantine
 
 from .conftest import golden_lines, write_gz
@@ -32,8 +33,9 @@ def test_commands(spark, scratch):
 
     for _ in range(2):
         cli.main(["load", "--input", glob, "--table", f"{scratch}/loaded", "--manifest", f"{scratch}/manifest"])
-    assert read_event_table(spark, f"{scratch}/loaded").count() == 23
-    assert spark.read.parquet(f"{scratch}/manifest").count() == 3
+    manifest = spark.read.parquet(f"{scratch}/manifest")
+    assert {r.status: r["count"] for r in manifest.groupBy("status").count().collect()} == {"running": 3, "succeeded": 3}
+    assert read_event_table(spark, f"{scratch}/loaded", succeeded_attempts(manifest)).count() == 23
 
     for _ in range(2):
         cli.main(["merge", "--input", glob, "--counters", f"{scratch}/counters"])

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from orgpulse.plans import loads as L
@@ -50,10 +51,48 @@ def test_incremental_load_skips_done_files_and_resumes(spark, scratch):
     assert sorted(r.event_id for r in loaded.collect()) == ["3", "4"]
     attempts = {r.file_name: r.attempt for r in spark.read.parquet(log).collect()}
     assert attempts == {"2024-01-01-1.json.gz": 2, "2024-01-01-2.json.gz": 1}
-    # A stopped load that is run again replaces its own files' partitions.
-    pending = lines.where(F.col("file_name") != "2024-01-01-0.json.gz")
-    L.write_event_table(split_lines(pending), table, replace_all=False)
-    assert read_event_table(spark, table).count() == 2
+
+
+def test_a_resent_file_leaves_nothing_of_its_failed_load(spark, scratch):
+    table, log = f"{scratch}/events", f"{scratch}/manifest"
+    # Made-up truncated file: its last line breaks off, and the load fails after writing.
+    name, whole = "2024-01-01-0.json.gz", event_line(7, "Watch", "a", "a/x", "2024-01-01T00:00:01Z")
+    pending = spark.createDataFrame([(name, 1)], "file_name string, attempt int")
+    L.write_event_table(
+        split_lines(spark.createDataFrame([(name, 0, whole[:30])], LINES).join(pending, "file_name")), table, False
+    )
+    broken = spark.createDataFrame([(name, 0, whole)], LINES).withColumn("value", F.raise_error(F.lit("lost")))
+    with pytest.raises(Exception, match="lost"):
+        L.load_files(spark, broken, pending, table, log)
+    lines = spark.createDataFrame([(name, 0, whole)], LINES)
+    loaded = L.ingest_new_hours(spark, lines, spark.read.parquet(log), table, log)
+    assert [r.event_id for r in loaded.collect()] == ["7"]
+    manifest = spark.read.parquet(log)
+    assert sorted((r.attempt, r.status) for r in manifest.collect()) == [
+        (1, "failed"), (1, "running"), (2, "running"), (2, "succeeded")
+    ]
+    good = L.succeeded_attempts(manifest)
+    assert read_event_table(spark, table, good).count() == 1
+    assert read_quarantine(spark, table, good).count() == 0
+    assert L.pending_files(lines, manifest).count() == 0
+
+
+def test_publishing_again_replaces_only_its_own_run(spark, scratch):
+    # Made-up published scores of another run, one without an organisation and twice there.
+    earlier = spark.createDataFrame(
+        [("r0", "avg", None, 1.0, None), ("r0", "avg", None, 1.0, None), ("r1", "avg", "old", 9.0, None)],
+        L.PUBLISHED_SCHEMA,
+    )
+    counters = spark.createDataFrame(
+        [("a", "a/x", 4, 1), ("a", "a/y", 0, 3), ("b", "b/x", 0, 0)],
+        "org_login string, repo_name string, passive_count long, active_count long",
+    )
+    for _ in range(2):
+        L.publish_run(spark, L.lifetime_run(counters, "r1"), f"{scratch}/p", earlier)
+    rows = L.read_published(spark, f"{scratch}/p").select("run_id", "metric", "org_login", "score").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [("r0", "avg", None, 1.0), ("r0", "avg", None, 1.0), ("r1", "avg", "a", 1.0), ("r1", "max", "a", 2.0)], key=str
+    )
 
 
 def test_merge_counters_is_idempotent(spark, scratch):

@@ -66,6 +66,11 @@ CASES = {
     "sink_ranked_csv": (jobs.sink_ranked_csv, R.SINK_RANKED_CSV_SQL, False),
     "org_hype_trend": (reports.org_hype_trend, R.ORG_HYPE_TREND_SQL, False),
     "org_top10_streaks": (reports.org_top10_streaks, R.ORG_TOP10_STREAKS_SQL, False),
+    "org_rank_volatility": (reports.org_rank_volatility, R.ORG_RANK_VOLATILITY_SQL, False),
+    "attention_conversion": (reports.attention_conversion, R.ATTENTION_CONVERSION_SQL, False),
+    "contributor_concentration": (reports.contributor_concentration, R.CONTRIBUTOR_CONCENTRATION_SQL, False),
+    "hollow_attention": (reports.hollow_attention, R.HOLLOW_ATTENTION_SQL, False),
+    "clean_hype_job": (jobs.clean_hype_job, R.CLEAN_HYPE_JOB_SQL, False),
     "repo_hype_over_threshold": (scoring.repo_hype_over_threshold, R.REPO_HYPE_OVER_THRESHOLD_SQL, True),
 }
 
