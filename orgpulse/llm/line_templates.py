@@ -4,7 +4,8 @@ A line falls down the tree by its number of tokens and then by its leading token
 numbers masked.  Only branches that many lines reach are followed to their leaves.
 There, templates generalise variable fields: the tokens after the leading ones are cut
 into four runs, and a template names all of them or leaves one open.  A template that
-recurs in many documents is dropped from all but one of them.
+recurs in many documents is dropped from all but one of them, and so is a line that
+stands unchanged in a few.
 
 Everything is expressed with DataFrame functions.
 """
@@ -37,56 +38,82 @@ def _template_keys(tokens: Column) -> Column:
     return F.when(rest >= 2 * RUNS, F.array(whole, *opened)).otherwise(F.array(whole))
 
 
-def recurring_lines(docs: DataFrame, min_documents: int = 10, min_tokens: int = 3, text: str = "text") -> DataFrame:
+def _shared(found: DataFrame, min_documents: int) -> DataFrame:
+    """Lines whose template ``min_documents`` texts hold, with their number, but not those of the keeping text."""
+    recurring = (
+        found.select("template", "content")
+        .distinct()
+        .groupBy("template")
+        .agg(F.count(F.lit(1)).alias("texts"), F.min("content").alias("keeper"))
+        .where(F.col("texts") >= min_documents)
+    )
+    return found.join(recurring, "template").where("content != keeper").select("content", "line", "share", "texts")
+
+
+def recurring_lines(docs: DataFrame, min_documents: int = 10, text: str = "text") -> DataFrame:
     """(content, dropped): for each different text, by its hash, the numbers of lines to drop.
 
-    A template recurs if ``min_documents`` different texts hold it; copies of one text
-    count once, since removing whole copies is not this operator's work.  The text with
-    the lowest hash keeps its lines.  Lines under ``min_tokens`` tokens stay.
+    A line recurs if another text holds the very same one, however short it is, and a
+    template with variable fields if ``min_documents`` different texts hold it.  Copies of
+    one text count once, since removing whole copies is not this operator's work.  Nor are
+    near copies: where lines shared with fewer than ``min_documents`` texts make up over
+    half of a text, it keeps them.  The text with the lowest hash keeps its lines.  Lines
+    without letters and digits are layout and stay.
     """
     spark = docs.sparkSession
     path = fresh_folder(spark, "line-templates")
     lines = docs.where(F.col(text).isNotNull()).select(
         F.xxhash64(text).alias("content"),
-        F.posexplode(F.split(F.regexp_replace(text, "[0-9]+", "0"), "\n")).alias("line", "value"),
+        F.length(text).alias("length"),
+        F.posexplode(F.split(text, "\n")).alias("line", "value"),
+    )
+    masked = F.trim(F.regexp_replace("value", "[0-9]+", "0"))
+    tokens = lines.where(F.col("value").rlike(r"[\p{L}\p{N}]")).select(
+        "content",
+        "line",
+        (F.length("value") / F.col("length")).cast("float").alias("share"),
+        F.xxhash64(F.trim("value", F.lit(" \t\r"))).alias("same"),
+        F.split(masked, r"[\x20\x09-\x0D]+").alias("tokens"),
     )
-    tokens = lines.select("content", "line", F.split(F.trim("value"), r"[\x20\x09-\x0D]+").alias("tokens"))
     # Hashes only: texts are read once and lines are never shuffled.
-    tokens.where(F.size("tokens") >= min_tokens).select(
+    tokens.select(
         "content",
         "line",
+        "share",
+        "same",
         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)).alias("leaf"),
-        _template_keys(F.col("tokens")).alias("templates"),
+        F.when(F.size("tokens") >= DEPTH, _template_keys(F.col("tokens"))).alias("templates"),
     ).write.parquet(path)
     stored = spark.read.parquet(path)
     busy = stored.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    found = stored.join(busy, "leaf", "left_semi").select(
-        "content", "line", F.explode("templates").alias("template")
+    varied = stored.join(busy, "leaf", "left_semi").select(
+        "content", "line", "share", F.explode("templates").alias("template")
     )
-    recurring = (
-        found.select("template", "content")
-        .distinct()
-        .groupBy("template")
-        .agg(F.count(F.lit(1)).alias("texts"), F.min("content").alias("keeper"))
-        .where(F.col("texts") >= min_documents)
-    )
-    return (
-        found.join(recurring, "template")
-        .where("content != keeper")
-        .groupBy("content")
-        .agg(F.collect_set("line").alias("dropped"))
+    same = stored.select("content", "line", "share", F.col("same").alias("template"))
+    return _lines_to_drop(_shared(same, 2).union(_shared(varied, min_documents)), min_documents)
+
+
+def _lines_to_drop(shared: DataFrame, min_documents: int) -> DataFrame:
+    often = F.col("texts") >= min_documents
+    found = shared.groupBy("content").agg(
+        F.collect_set(F.when(often, F.col("line"))).alias("often"),
+        F.collect_set(F.when(~often, F.struct("line", "share"))).alias("seldom"),
     )
+    seldom = F.filter("seldom", lambda s: ~F.array_contains("often", s["line"]))
+    share = F.aggregate("seldom", F.lit(0.0), lambda total, s: total + s["share"])
+    dropped = F.when(share <= 0.5, F.concat("often", F.col("seldom.line"))).otherwise(F.col("often"))
+    return found.withColumn("seldom", seldom).select("content", dropped.alias("dropped"))
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_documents: int = 10, min_tokens: int = 3, text: str = "text", dropped: str = "lines_dropped"
+    docs: DataFrame, min_documents: int = 10, text: str = "text", dropped: str = "lines_dropped"
 ) -> DataFrame:
     """Every document with its recurring lines taken out and their number in ``dropped``.
 
     No document goes, even if no line is left of it: its text is then empty.  Null texts
     stay null and drop nothing.  Repeated rows are all treated alike.
     """
-    found = recurring_lines(docs, min_documents, min_tokens, text).withColumnRenamed("content", "__content")
+    found = recurring_lines(docs, min_documents, text).where(F.size("dropped") > 0).withColumnRenamed("content", "__content")
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda value, line: ~F.array_contains("__dropped", line))
     return (

@@ -64,6 +64,18 @@ def test_recurring_templates_go_and_prose_stays(spark):
     assert {r.doc_id: r.text for r in found if r.doc_id >= 90} == {90: None, 91: ""}
 
 
+def test_lines_shared_by_a_few_texts_go_but_near_copies_stay(spark):
+    # Documents made up for this test.
+    prose = [" ".join(f"p{i}x{chr(97 + j)}" for j in range(20)) for i in range(8)]
+    texts = [f"{p}\nAll rights reserved.\n}}\n\nImprint" for p in prose[:3]]
+    texts += [f"{prose[4]}\n{prose[5]}\nfirst", f"{prose[4]}\n{prose[5]}\nsecond", f"{prose[6]}\n1985", f"{prose[7]}\n2012"]
+    found = drop_recurring_lines(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)).collect()
+    left = {r.doc_id: r.text for r in found}
+    assert sorted(left[i] == texts[i] for i in range(3)) == [False, False, True]
+    assert all(left[i] in (texts[i], f"{prose[i]}\n}}\n") for i in range(3))
+    assert [left[i] for i in range(3, 7)] == texts[3:]
+
+
 def test_sketches_recover_the_difference():
     old = [b"one. two. three", b"", b"same", b"a. a. b", " ".join(map(str, range(900))).encode()]
     new = [b"one. two. four", b"", b"same", b"a. b", b"other"]
