@@ -1,41 +1,66 @@
-"""Line de-duplication by templates from a fixed-depth tree, as used for log messages.
+"""Line de-duplication by templates from fixed-depth trees, as used for log messages.
 
-A line falls down the tree by its number of tokens and then by its leading tokens, with
-numbers masked.  Only branches that many lines reach are followed to their leaves.
-There, templates generalise variable fields: the tokens after the leading ones are cut
-into four runs, and a template names all of them or leaves one open.  A template that
-recurs in many documents is dropped from all but one of them, and so is a line that
-stands unchanged in a few.
+A line is cut into eight runs of tokens, with numbers masked; up to eight tokens, each is
+a run of its own.  It falls down three trees, by its number of tokens and then by its
+first, middle or last runs.  Only branches that many lines reach are followed to their leaves.
+There, templates generalise variable fields: a template leaves two runs open, or three
+neighbours in a longer line, and names all others.  So the runs
+of one tree are all named, and the lines of a template meet in a leaf of it.  A template that recurs in many documents is
+dropped from all but one of them, and so is a line that stands unchanged in a few.
 
 Everything is expressed with DataFrame functions.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgpulse.workspace import fresh_folder
 
-#: Tokens after the token count that lead to a leaf.
-DEPTH = 3
-#: Runs of the remaining tokens, one of which may vary.
-RUNS = 4
+#: Runs of a line's tokens, some of which may vary.
+RUNS = 8
+#: The runs by which a line falls down each tree.
+TREES = [(0, 1, 2), (3, 4, 5), (6, 7)]
+#: Tokens that a template must name.
+FIXED = 3
+#: Tokens of a line from which on three neighbouring runs may vary.
+LONG = 11
+#: Runs that a template leaves open.
+OPENED = [*combinations(range(RUNS), 2), *((i, i + 1, i + 2) for i in range(RUNS - 2))]
+
+
+def _edge(count: Column, run: int) -> Column:
+    return F.floor(count * run / RUNS).cast("int")
+
+
+def _runs(tokens: Column) -> Column:
+    """Hashes of a line's runs."""
+    edges = [_edge(F.size(tokens), i) for i in range(RUNS + 1)]
+    return F.array(*(F.hash(F.slice(tokens, a + 1, b - a)) for a, b in zip(edges, edges[1:])))
+
+
+def _leaf(tree: int) -> Column:
+    return F.xxhash64("tokens", F.lit(tree), *(F.col("runs")[i] for i in TREES[tree]))
 
 
-def _template_keys(tokens: Column) -> Column:
-    """Hashes of a line's templates: the whole line, then one with each run left open.
+def _templates(tree: int) -> Column:
+    """Hashes of a line's templates that name all runs of this tree and leave some open in each before it.
 
-    A run may only vary if it holds two tokens at least, so that most of the line is fixed.
+    Null where too few tokens would be named.
     """
-    count = F.size(tokens)
-    rest = F.greatest(count - DEPTH, F.lit(0))
-    edges = [DEPTH + F.floor(rest * i / RUNS).cast("int") for i in range(RUNS + 1)]
-    runs = [F.xxhash64(F.slice(tokens, a + 1, b - a)) for a, b in zip(edges, edges[1:])]
-    leading = F.xxhash64(count, F.slice(tokens, 1, DEPTH))
-    whole = F.xxhash64(leading, F.lit(-1), *runs)
-    opened = [F.xxhash64(leading, F.lit(i), *(r for j, r in enumerate(runs) if j != i)) for i in range(RUNS)]
-    return F.when(rest >= 2 * RUNS, F.array(whole, *opened)).otherwise(F.array(whole))
+    found = []
+    for number, opened in enumerate(OPENED):
+        if next(t for t, runs in enumerate(TREES) if not {*runs} & {*opened}) == tree:
+            varying = sum(_edge(F.col("tokens"), i + 1) - _edge(F.col("tokens"), i) for i in opened)
+            allowed = F.col("tokens") - varying >= FIXED
+            if len(opened) > 2:
+                allowed &= F.col("tokens") >= LONG
+            named = (F.col("runs")[i] for i in range(RUNS) if i not in opened)
+            found.append(F.when(allowed, F.xxhash64("tokens", F.lit(number), *named)))
+    return F.array(*found)
 
 
 def _shared(found: DataFrame, min_documents: int) -> DataFrame:
@@ -81,14 +106,18 @@ def recurring_lines(docs: DataFrame, min_documents: int = 10, text: str = "text"
         "line",
         "share",
         "same",
-        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)).alias("leaf"),
-        F.when(F.size("tokens") >= DEPTH, _template_keys(F.col("tokens"))).alias("templates"),
+        F.size("tokens").alias("tokens"),
+        F.when(F.size("tokens") >= FIXED, _runs(F.col("tokens"))).alias("runs"),
     ).write.parquet(path)
     stored = spark.read.parquet(path)
-    busy = stored.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    varied = stored.join(busy, "leaf", "left_semi").select(
-        "content", "line", "share", F.explode("templates").alias("template")
+    leaves = stored.where(F.col("runs").isNotNull()).select(
+        "*", F.posexplode(F.array(*map(_leaf, range(len(TREES))))).alias("tree", "leaf")
     )
+    busy = leaves.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+    templates = F.when(F.col("tree") == 0, _templates(0)).when(F.col("tree") == 1, _templates(1)).otherwise(_templates(2))
+    varied = leaves.join(busy, "leaf", "left_semi").select(
+        "content", "line", "share", F.explode(templates).alias("template")
+    ).where(F.col("template").isNotNull())
     same = stored.select("content", "line", "share", F.col("same").alias("template"))
     return _lines_to_drop(_shared(same, 2).union(_shared(varied, min_documents)), min_documents)
 

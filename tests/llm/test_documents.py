@@ -76,6 +76,15 @@ def test_lines_shared_by_a_few_texts_go_but_near_copies_stay(spark):
     assert [left[i] for i in range(3, 7)] == texts[3:]
 
 
+def test_any_words_of_a_template_may_vary(spark):
+    # Names and topics made up for this test.
+    long = "Seen {} by the readers of our small weekly paper and {} before it was closed"
+    texts = [f"{chr(97 + i) * 3} {chr(98 + i) * 4} {chr(99 + i) * 5} end\nPosted by name{chr(97 + i)} in topic{chr(97 + i % 5)}\n" + long.format(f"x{chr(97 + i)}", f"y{chr(97 + i)}") for i in range(12)]
+    found = drop_recurring_lines(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)).collect()
+    assert sorted(r.lines_dropped for r in found) == [0] + [2] * 11
+    assert all(r.text.startswith(chr(97 + r.doc_id) * 3) for r in found)
+
+
 def test_sketches_recover_the_difference():
     old = [b"one. two. three", b"", b"same", b"a. a. b", " ".join(map(str, range(900))).encode()]
     new = [b"one. two. four", b"", b"same", b"a. b", b"other"]
