@@ -212,8 +212,11 @@ def repeated_spans(docs: DataFrame, window: int, text: str) -> DataFrame:
     found = dealt.mapInArrow(
         lambda b: _match(b, window), "anchor long, kind long, spans array<struct<first:int,end:int>>"
     )
+    # Copies of a text share its spans, so that no list grows with their number.
     return (
-        places.join(found, ["anchor", "kind"])
+        places.select("content", "anchor", "kind", "first")
+        .distinct()
+        .join(found, ["anchor", "kind"])
         .select(
             "content",
             F.transform(

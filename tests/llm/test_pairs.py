@@ -5,12 +5,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orgpulse.llm import embedding_join
 from orgpulse.llm.components import connected_components
 from orgpulse.llm.embedding_join import near_vectors
 from orgpulse.llm.simhash import fingerprint_of, keep_one_per_group, near_duplicates, trie_self_join
-from orgpulse.llm.substring_dedup import drop_repeated_passages
+from orgpulse.llm.substring_dedup import drop_repeated_passages, repeated_spans
 
 DOCS = "doc_id long, text string, source string"
 
@@ -94,3 +95,12 @@ def test_passages_against_every_window(spark, window):
                 gone |= set(range(i, i + window))
         assert (row.n_words, row.n_removed) == (len(own), len(gone))
         assert row.text == " ".join(w for i, w in enumerate(own) if i not in gone)
+
+
+def test_spans_of_a_text_do_not_grow_with_its_copies(spark, monkeypatch):
+    # The gathered list as it is before repeats are taken out of it.
+    monkeypatch.setattr(F, "array_distinct", lambda column: column)
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(7, text)] * 50, "__content long, text string")
+    spans = [s for row in repeated_spans(docs, 35, "text").collect() for s in row.spans]
+    assert spans and len(spans) == len(set(spans))
