@@ -130,7 +130,7 @@ class ToxicityModel:
 
 def worst_scores(scores: np.ndarray) -> np.ndarray:
     """The highest different scores, falling; -1 where there are too few."""
-    top = np.unique(np.partition(scores, -50)[-50:] if len(scores) > 50 else scores)[::-1][:WORST]
+    top = np.unique(scores)[::-1][:WORST]
     return np.maximum(np.r_[top, np.full(WORST - len(top), -1.0)], -1.0)
 
 

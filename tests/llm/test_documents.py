@@ -135,6 +135,11 @@ def test_quality_on_held_out_texts(spark):
     assert quality.train([b"x"], [1]).probability(b"x", quality.train([b"x"], [1]).scorer()) == 0.5
 
 
+def test_a_repeated_worst_word_does_not_hide_the_next():
+    scores = np.r_[np.full(60, 0.9), 0.5, 0.3, np.zeros(20)]
+    assert toxicity.worst_scores(scores).tolist() == [0.9, 0.5, 0.3]
+
+
 def test_toxicity_tolerates_gaps(spark):
     # Sentences and insults made up for this test.
     rng = random.Random(8)
