@@ -1,12 +1,15 @@
 """Document fingerprints as invertible Bloom lookup tables.
 
 A document is a set of digests of its paragraphs, which are cut small so that an edit
-touches few of them.  Its fingerprint is a small table of cells.
+touches few of them.  Its fingerprint is a table of cells.
 Each digest is added to three cells, which hold a count, the sum of their digests and a
 sum of checks.  The cells of two versions are subtracted: what they share cancels out,
 and a cell that is left with a single digest gives it away.  Taking it out of its other
 cells frees more, until the whole difference is known.  If cells remain, the tables
 were too small for that difference, and larger ones are tried.
+
+A stored fingerprint grows with its text and can give all its digests back, so any two
+of them can be compared without the texts.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from orgpulse.llm.arrow_text import as_bytes
 
-#: Cells of a stored fingerprint, a multiple of three.
+#: Cells of the smallest table, a multiple of three.
 CELLS = 12
 #: Longest paragraph in bytes; longer sentences are cut.
 PARAGRAPH_BYTES = 32
@@ -109,18 +112,53 @@ class Tables:
         owner, codes, times = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int),) * 3
         return owner, codes, times, stuck
 
+    @classmethod
+    def of_text(cls, text: str) -> Tables:
+        """The single table that a text holds."""
+        cells = np.frombuffer(base64.b64decode(text), "<u8").reshape(-1, 3)
+        table = cls(np.array([len(cells)]))
+        table.counts = cells[:, 0].astype(np.int64)
+        table.sums, table.checks = cells[:, 1].astype(np.uint64), cells[:, 2].astype(np.uint64)
+        return table
+
     def texts(self) -> list[str]:
         """Each table as text."""
         cells = np.stack([self.counts.astype(np.uint64), self.sums, self.checks], axis=1).astype("<u8")
-        return [base64.b85encode(cells[a:b].tobytes()).decode() for a, b in zip(self.starts, self.starts[1:])]
+        return [base64.b64encode(cells[a:b].tobytes()).decode() for a, b in zip(self.starts, self.starts[1:])]
 
 
 def fingerprints(versions: Digests, count: int) -> list[str]:
-    """The stored table of each of ``count`` texts."""
+    """The stored table of each of ``count`` texts, large enough to give all its digests back."""
     owner, codes = versions
-    tables = Tables(np.full(count, CELLS))
-    tables.add(owner, codes, np.ones(len(codes), dtype=np.int64))
-    return tables.texts()
+    # One and a half cells a digest at least; sizes double, so that versions often have the same.
+    needed = np.maximum(np.bincount(owner, minlength=count) * 1.5 / CELLS, 1)
+    sizes = CELLS * 2 ** np.ceil(np.log2(needed)).astype(np.int64)
+    result, left = [""] * count, np.arange(count)
+    while len(left):
+        number = np.full(count, -1)
+        number[left] = np.arange(len(left))
+        own = number[owner] >= 0
+        tables = Tables(sizes[left])
+        tables.add(number[owner[own]], codes[own], np.ones(int(own.sum()), dtype=np.int64))
+        for place, table in zip(left.tolist(), tables.texts()):
+            result[place] = table
+        left = left[tables.peel()[3]]
+        sizes[left] *= 2
+    return result
+
+
+def stored_difference(old: str, new: str) -> tuple[set[int], set[int]]:
+    """The digests that only the old and only the new one of two stored fingerprints has."""
+    a, b = Tables.of_text(old), Tables.of_text(new)
+    if len(a.counts) == len(b.counts):
+        both = Tables.of_text(old)
+        both.counts, both.sums, both.checks = a.counts - b.counts, a.sums - b.sums, a.checks - b.checks
+        _, codes, times, stuck = both.peel()
+        if not stuck.any():
+            return set(codes[times > 0].tolist()), set(codes[times < 0].tolist())
+    # Too much differs for one table, but each gives back its own text's digests.
+    before, after = (set(t.peel()[1].tolist()) for t in (a, b))
+    return before - after, after - before
 
 
 def differences(old: Digests, new: Digests, count: int) -> list[tuple[set[int], set[int]]]:

@@ -95,6 +95,17 @@ def test_sketches_recover_the_difference():
     assert fingerprints.likeness(a, b, len(old))[1:3] == [1.0, 1.0]
 
 
+def test_stored_fingerprints_give_the_difference():
+    words = [f"{i} is a sentence of this text" for i in range(300)]
+    texts = [". ".join(words[a:b]).encode() for a, b in [(0, 46), (23, 69), (1, 46), (0, 300), (0, 0), (5, 6)]]
+    owner, codes = fingerprints.digests(texts)
+    stored = fingerprints.fingerprints((owner, codes), len(texts))
+    own = [set(codes[owner == i].tolist()) for i in range(len(texts))]
+    for i, old in enumerate(stored):
+        for j, new in enumerate(stored):
+            assert fingerprints.stored_difference(old, new) == (own[i] - own[j], own[j] - own[i])
+
+
 def test_next_text_wraps_around(spark):
     rows = [(i * 3, f"t{i}", None) for i in range(50)] + [(None, "first", None)]
     found = {r.text: r.next_text for r in with_next_text(spark.createDataFrame(rows, DOCS), ranges=7).collect()}
