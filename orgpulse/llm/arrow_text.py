@@ -7,6 +7,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: ASCII letters in lower case, digits and all bytes of other letters; the rest becomes blanks.
+_PLAIN = bytes(b if b > 127 or chr(b).isdigit() else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
+
 #: Texts are worked on in groups of about this many bytes, so word lists stay small.
 GROUP_BYTES = 4_000_000
 
@@ -16,6 +19,12 @@ def as_bytes(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def plain_words(text: bytes | None) -> list[bytes]:
+    """Words of a UTF-8 text: runs of ASCII letters and digits and of any non-ASCII characters,
+    with A to Z in lower case.  Null has none."""
+    return (text or b"").translate(_PLAIN).split()
+
+
 def groups_of_rows(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, list]]:
     """Slices of a batch with their texts as bytes, each slice of at most one long text
     or about ``GROUP_BYTES`` of short ones."""

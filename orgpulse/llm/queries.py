@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgpulse.llm import (
+    decontamination,
     embedding_join,
     fingerprints,
     labelled_sample,
@@ -131,3 +132,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and its near-duplicate group."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that lie in ten-word passages of benchmark items, and those items."""
+    found = decontamination.find_benchmark_passages(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["n_words"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
