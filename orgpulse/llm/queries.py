@@ -12,6 +12,7 @@ from orgpulse.llm import (
     embedding_join,
     fingerprints,
     labelled_sample,
+    lexical_search,
     line_templates,
     mixing,
     neighbours,
@@ -144,3 +145,8 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
