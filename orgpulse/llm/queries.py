@@ -20,10 +20,12 @@ from orgpulse.llm import (
     quality,
     simhash,
     substring_dedup,
+    token_alignment,
     toxicity,
     url_filter,
 )
 from orgpulse.sources.tables import read_table
+from orgpulse.workspace import fresh_folder
 
 
 def rank_file() -> str:
@@ -31,6 +33,11 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_model() -> str:
+    """The piece model in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the words that the mix takes of it."""
     mixed = mixing.mix_sources(read_table(spark, folder, "documents"))
@@ -150,3 +157,22 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that score highest for each benchmark item."""
     return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer agree on every document.
+
+    Texts are encoded once: what later steps need is written to a table.
+    """
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"), rank_file(), piece_model())
+    path = fresh_folder(spark, "aligned-tokens")
+    aligned.select(
+        "doc_id", "n_a", "n_b", F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "links",
+    ).write.parquet(path)
+    aligned = spark.read.parquet(path)
+    n_links = F.floor(F.octet_length("links") / 8)
+    return token_alignment.rate_links(aligned, token_alignment.count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum",
+        "groups_sha256",
+    )
