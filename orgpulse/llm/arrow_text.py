@@ -25,13 +25,15 @@ def plain_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_PLAIN).split()
 
 
-def groups_of_rows(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, list]]:
+def groups_of_rows(
+    batch: pa.RecordBatch, text: str, group_bytes: int = GROUP_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list]]:
     """Slices of a batch with their texts as bytes, each slice of at most one long text
-    or about ``GROUP_BYTES`` of short ones."""
+    or about ``group_bytes`` of short ones."""
     lengths = pc.binary_length(batch.column(text)).to_pylist()
     first, size = 0, 0
     for row, length in enumerate(lengths):
-        if row > first and size + (length or 0) > GROUP_BYTES:
+        if row > first and size + (length or 0) > group_bytes:
             part = batch.slice(first, row - first)
             yield part, as_bytes(part.column(text))
             first, size = row, 0

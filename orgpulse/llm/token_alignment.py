@@ -22,6 +22,8 @@ from orgpulse.llm.packing import byte_pair_encoding
 
 #: The shorter list is looked up in stretches of so many values, side by side.
 _STRETCH = 64
+#: Bytes of text aligned at a time; each takes about a hundred bytes of memory.
+_GROUP_BYTES = 1_000_000
 _LAST = np.iinfo(np.int64).max
 
 
@@ -45,7 +47,7 @@ def align_tokens(
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _Aligner(rank_lines, model_bytes)
         for batch in batches:
-            for part, texts in groups_of_rows(batch, "text"):
+            for part, texts in groups_of_rows(batch, "text", _GROUP_BYTES):
                 columns = [part.column("key"), *aligner.align(texts)]
                 yield pa.RecordBatch.from_arrays(columns, names=["key", "n_a", "n_b", "groups", "links"])
 
@@ -154,15 +156,16 @@ class _Aligner:
         #: Each id followed by a comma, then by the sign that ends A's and B's part of a group.
         self.texts = [f"{i}{sign}" for sign in ",|;" for i in range(self.size)]
 
-    def _ids(self, text: bytes | None) -> tuple[list[int], list[int]]:
+    def _ids(self, text: bytes | None) -> list[np.ndarray]:
         """Ids by both tokenizers, or none if either loses a byte."""
+        none = [np.zeros(0, np.int32)] * 2
         if not text:
-            return [], []
-        both = tuple(encode(text.decode()) for encode in self.encode)
+            return none
+        both = [encode(text.decode()) for encode in self.encode]
         whole = all(
             b"".join(map(tokens.__getitem__, ids)) == b" " + text for ids, tokens in zip(both, self.tokens)
         )
-        return both if whole else ([], [])
+        return [np.array(ids, np.int32) for ids in both] if whole else none
 
     def align(self, texts: list[bytes | None]) -> list[pa.Array]:
         """Number of A and B tokens, groups and links of each text.
@@ -171,7 +174,7 @@ class _Aligner:
         """
         both = list(zip(*map(self._ids, texts)))
         counts = [np.array([len(ids) for ids in side], np.int64) for side in both]
-        ids = [np.concatenate([np.array(i, np.int64) for i in side]) for side in both]
+        ids = [np.concatenate(side) for side in both]
         ends = [np.cumsum(lengths[i]) for lengths, i in zip(self.lengths, ids)]
         if len(ends[0]) <= len(ends[1]):
             last = common_values(*ends)
@@ -185,7 +188,7 @@ class _Aligner:
             i[side] += sign * self.size
             signs.append(i)
         # In writing, the B tokens of all groups before stand ahead of an A token, and so on.
-        written = np.empty(counts[0].sum() + counts[1].sum(), np.int64)
+        written = np.empty(counts[0].sum() + counts[1].sum(), np.int32)
         written[np.arange(len(ids[0])) + np.repeat(np.cumsum(sizes[1]) - sizes[1], sizes[0])] = signs[0]
         written[np.arange(len(ids[1])) + np.repeat(np.cumsum(sizes[0]), sizes[1])] = signs[1]
         text_ends = np.cumsum(counts[0] + counts[1])
