@@ -13,6 +13,8 @@ Everything is expressed with DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -36,14 +38,22 @@ def _edge(count: Column, run: int) -> Column:
     return F.floor(count * run / RUNS).cast("int")
 
 
-def _runs(tokens: Column) -> Column:
-    """Hashes of a line's runs."""
+def _run_hashes(tokens: Column) -> list[Column]:
+    """The hashes of a line's eight runs, 16 bits each, in two numbers."""
     edges = [_edge(F.size(tokens), i) for i in range(RUNS + 1)]
-    return F.array(*(F.hash(F.slice(tokens, a + 1, b - a)) for a, b in zip(edges, edges[1:])))
+    hashes = [F.hash(F.slice(tokens, a + 1, b - a)).cast("long") for a, b in zip(edges, edges[1:])]
+    placed = [F.shiftleft(h.bitwiseAND(0xFFFF), 16 * (i % 4)) for i, h in enumerate(hashes)]
+    return [reduce(Column.bitwiseOR, placed[half : half + 4]) for half in (0, 4)]
+
+
+def _named(runs: Iterable[int]) -> list[Column]:
+    """A line's hashes with nothing but these runs left in them."""
+    masks = [sum(0xFFFF << 16 * (i % 4) for i in runs if i // 4 == half) for half in (0, 1)]
+    return [F.col(c).bitwiseAND(F.lit(m - (m >> 63 << 64))) for c, m in zip(("first_runs", "last_runs"), masks)]
 
 
 def _leaf(tree: int) -> Column:
-    return F.xxhash64("tokens", F.lit(tree), *(F.col("runs")[i] for i in TREES[tree]))
+    return F.xxhash64("tokens", F.lit(tree), *_named(TREES[tree]))
 
 
 def _templates(tree: int) -> Column:
@@ -58,28 +68,28 @@ def _templates(tree: int) -> Column:
             allowed = F.col("tokens") - varying >= FIXED
             if len(opened) > 2:
                 allowed &= F.col("tokens") >= LONG
-            named = (F.col("runs")[i] for i in range(RUNS) if i not in opened)
+            named = _named({*range(RUNS)} - {*opened})
             found.append(F.when(allowed, F.xxhash64("tokens", F.lit(number), *named)))
     return F.array(*found)
 
 
-def _shared(found: DataFrame, min_documents: int) -> DataFrame:
-    """Lines whose template ``min_documents`` texts hold, with their number, but not those of the keeping text."""
-    recurring = (
-        found.select("template", "content")
+def _recurring(found: DataFrame, name: str, min_documents: int) -> DataFrame:
+    """(name, texts, keeper): what at least ``min_documents`` different texts hold."""
+    return (
+        found.select(name, "content")
         .distinct()
-        .groupBy("template")
+        .groupBy(name)
         .agg(F.count(F.lit(1)).alias("texts"), F.min("content").alias("keeper"))
         .where(F.col("texts") >= min_documents)
     )
-    return found.join(recurring, "template").where("content != keeper").select("content", "line", "share", "texts")
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = 10, text: str = "text") -> DataFrame:
     """(content, dropped): for each different text, by its hash, the numbers of lines to drop.
 
     A line recurs if another text holds the very same one, however short it is, and a
-    template with variable fields if ``min_documents`` different texts hold it.  Copies of
+    template with variable fields if different lines from ``min_documents`` different texts
+    have it.  Copies of
     one text count once, since removing whole copies is not this operator's work.  Nor are
     near copies: where lines shared with fewer than ``min_documents`` texts make up over
     half of a text, it keeps them.  The text with the lowest hash keeps its lines.  Lines
@@ -92,34 +102,44 @@ def recurring_lines(docs: DataFrame, min_documents: int = 10, text: str = "text"
         F.length(text).alias("length"),
         F.posexplode(F.split(text, "\n")).alias("line", "value"),
     )
-    masked = F.trim(F.regexp_replace("value", "[0-9]+", "0"))
+    trimmed = F.trim("value", F.lit(" \t\r"))
     tokens = lines.where(F.col("value").rlike(r"[\p{L}\p{N}]")).select(
         "content",
         "line",
         (F.length("value") / F.col("length")).cast("float").alias("share"),
-        F.xxhash64(F.trim("value", F.lit(" \t\r"))).alias("same"),
-        F.split(masked, r"[\x20\x09-\x0D]+").alias("tokens"),
+        F.xxhash64(trimmed).alias("same"),
+        F.split(F.regexp_replace(trimmed, "[0-9]+", "0"), r"[\x20\x09-\x0D]+").alias("tokens"),
     )
+    first_runs, last_runs = _run_hashes(F.col("tokens"))
     # Hashes only: texts are read once and lines are never shuffled.
     tokens.select(
-        "content",
-        "line",
-        "share",
-        "same",
-        F.size("tokens").alias("tokens"),
-        F.when(F.size("tokens") >= FIXED, _runs(F.col("tokens"))).alias("runs"),
+        "content", "line", "share", "same",
+        F.size("tokens").alias("tokens"), first_runs.alias("first_runs"), last_runs.alias("last_runs"),
     ).write.parquet(path)
     stored = spark.read.parquet(path)
-    leaves = stored.where(F.col("runs").isNotNull()).select(
-        "*", F.posexplode(F.array(*map(_leaf, range(len(TREES))))).alias("tree", "leaf")
+    # Each different line once, however many texts repeat it, with one of its texts.
+    different = (
+        stored.where(F.col("tokens") >= FIXED)
+        .groupBy("same", "tokens", "first_runs", "last_runs")
+        .agg(F.min("content").alias("content"))
     )
+    leaves = different.select("*", F.posexplode(F.array(*map(_leaf, range(len(TREES))))).alias("tree", "leaf"))
     busy = leaves.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     templates = F.when(F.col("tree") == 0, _templates(0)).when(F.col("tree") == 1, _templates(1)).otherwise(_templates(2))
-    varied = leaves.join(busy, "leaf", "left_semi").select(
-        "content", "line", "share", F.explode(templates).alias("template")
-    ).where(F.col("template").isNotNull())
-    same = stored.select("content", "line", "share", F.col("same").alias("template"))
-    return _lines_to_drop(_shared(same, 2).union(_shared(varied, min_documents)), min_documents)
+    varied = (
+        leaves.join(busy, "leaf", "left_semi")
+        .select("same", "content", F.explode(templates).alias("template"))
+        .where(F.col("template").isNotNull())
+    )
+    from_templates = varied.join(_recurring(varied, "template", min_documents), "template").select("same", "texts", "keeper")
+    recurring = (
+        _recurring(stored, "same", 2)
+        .unionAll(from_templates)
+        .groupBy("same")
+        .agg(F.max("texts").alias("texts"), F.min("keeper").alias("keeper"))
+    )
+    shared = stored.select("same", "content", "line", "share").join(recurring, "same").where("content != keeper")
+    return _lines_to_drop(shared, min_documents)
 
 
 def _lines_to_drop(shared: DataFrame, min_documents: int) -> DataFrame:
