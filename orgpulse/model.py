@@ -62,17 +62,17 @@ RAW_EVENT_SCHEMA = T.StructType(
         T.StructField("created_at", T.StringType()),
     ]
 )
-# The same with the actor as JSON text: an actor that is no object must not spoil its line.
-RAW_ACTOR_EVENT_SCHEMA = T.StructType([*RAW_EVENT_SCHEMA.fields, T.StructField("actor", T.StringType())])
+# The same with the actor, of any kind, and with the payload, which no other report reads.
+RAW_ACTOR_EVENT_SCHEMA = T.StructType([*RAW_EVENT_SCHEMA.fields, T.StructField("actor", T.VariantType())])
+RAW_PAYLOAD_EVENT_SCHEMA = T.StructType([*RAW_ACTOR_EVENT_SCHEMA.fields, T.StructField("payload", T.VariantType())])
 
 
 def wrapped_line_schema(event: T.StructType) -> T.StructType:
-    """Schema of a line read as the only element of an array, so that text after its object
-    shows; "end" follows the array and is missed if the line itself closes it."""
+    """Schema of a line read as the only element of an array, between two arrays that hold a
+    mark and so show where the line ends."""
     return T.StructType(
         [
-            T.StructField("events", T.ArrayType(event)),
-            T.StructField("end", T.BooleanType()),
+            T.StructField("events", T.ArrayType(T.ArrayType(event))),
             T.StructField(CORRUPT_COLUMN, T.StringType()),
         ]
     )

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,7 @@ from orgpulse.model import (
     PASSIVE_TYPES,
     RAW_ACTOR_EVENT_SCHEMA,
     RAW_EVENT_SCHEMA,
+    RAW_PAYLOAD_EVENT_SCHEMA,
     wrapped_line_schema,
 )
 
@@ -55,20 +56,33 @@ def _decode(lines: DataFrame, event: StructType = RAW_EVENT_SCHEMA) -> DataFrame
         F.explode(F.array(F.from_json(_wrapped(), wrapped_line_schema(event), JSON_OPTIONS))).alias(_LINE),
     )
     events = F.col(f"{_LINE}.events")
+    line = F.get(events, 1)
     keep = (
         F.col(f"{_LINE}.{CORRUPT_COLUMN}").isNull()
-        & F.col(f"{_LINE}.end")
-        & (F.size(events) == 1)
-        & F.get(events, 0).isNotNull()
+        & (F.size(events) == 3)
+        & (F.size(line) == 1)
+        & F.get(line, 0).isNotNull()
+        & (F.get(F.get(events, 0), 0)["id"] == F.get(F.get(events, 2), 0)["id"])
+        & (F.get(F.get(events, 2), 0)["id"] == _mark())
     )
     return decoded.select(
-        *lines.columns, F.get(events, 0).alias(_PARSED), F.coalesce(keep, F.lit(False)).alias(_KEEP)
+        *lines.columns, F.get(line, 0).alias(_PARSED), F.coalesce(keep, F.lit(False)).alias(_KEEP)
     )
 
 
+def _mark():
+    """A text that no line can hold in advance, because it depends on the whole line."""
+    return F.xxhash64("value").cast("string")
+
+
 def _wrapped():
-    """The line as the only element of an array: two objects on a line would be two elements."""
-    return F.concat(F.lit('{"events":['), F.col("value"), F.lit('],"end":true}'))
+    """The line as the only element of an array, between two arrays with its mark.
+
+    Text after the line's object shows: a second object is a second element, and a line
+    that closes the array itself adds another one or loses a mark, whatever follows.
+    """
+    mark = F.concat(F.lit('[{"id":"'), _mark(), F.lit('"}]'))
+    return F.concat(F.lit('{"events":['), mark, F.lit(",["), F.col("value"), F.lit("],"), mark, F.lit("]}"))
 
 
 def _event_fields(only_kept: bool = False) -> list:
@@ -99,13 +113,27 @@ def parse_events(lines: DataFrame) -> DataFrame:
     return _decode(lines).where(F.col(_KEEP)).select(*_passthrough(lines), *_event_fields())
 
 
-def parse_actor_events(lines: DataFrame) -> DataFrame:
-    """``parse_events`` with ``actor_login``, who did it: '' where the line names nobody."""
-    actor = F.coalesce(F.get_json_object(F.col(_PARSED)["actor"], "$.login"), F.lit(""))
+def _text_at(value: Column, path: str) -> Column:
+    """The text at a path of a variant; '' where there is none or something else than text."""
+    found = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string")).otherwise("")
+
+
+def parse_actor_events(lines: DataFrame, with_payload: bool = False) -> DataFrame:
+    """``parse_events`` with ``actor_login``, who did it: '' where the line names nobody.
+
+    ``with_payload`` adds ``payload``, the event's details, as a variant: null where the
+    line has none.
+    """
+    schema = RAW_PAYLOAD_EVENT_SCHEMA if with_payload else RAW_ACTOR_EVENT_SCHEMA
+    payload = [F.col(_PARSED)["payload"].alias("payload")] if with_payload else []
     return (
-        _decode(lines, RAW_ACTOR_EVENT_SCHEMA)
+        _decode(lines, schema)
         .where(F.col(_KEEP))
-        .select(*_passthrough(lines), *_event_fields(), actor.alias("actor_login"))
+        .select(
+            *_passthrough(lines), *_event_fields(), _text_at(F.col(_PARSED)["actor"], "$.login").alias("actor_login"),
+            *payload,
+        )
     )
 
 
@@ -127,10 +155,9 @@ def drop_malformed(lines: DataFrame) -> DataFrame:
 
 def _drop_reason():
     whole = F.try_parse_json(_wrapped())
-    variant = F.when(
-        F.try_variant_get(whole, "$.events[1]", "variant").isNull() & F.try_variant_get(whole, "$.end", "boolean"),
-        F.try_variant_get(whole, "$.events[0]", "variant"),
-    )
+    alone = F.try_variant_get(whole, "$.events[1][1]", "variant").isNull()
+    marked = F.try_variant_get(whole, "$.events[2][0].id", "string") == _mark()
+    variant = F.when(alone & marked, F.try_variant_get(whole, "$.events[1][0]", "variant"))
     return (
         F.when(F.col("value").rlike(r"^\s*$"), F.lit(EMPTY))
         .when(variant.isNull(), F.lit(NOT_JSON))

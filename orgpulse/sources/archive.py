@@ -7,13 +7,20 @@ number of files; for repeated analysis parse once into the event table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: First byte of the part of a file that a line was read with.
+BLOCK_START = "__block_start"
+
 SCAN_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("value", T.StringType())]
 )
@@ -56,8 +63,8 @@ def scan_archive(spark: SparkSession, path: str | list[str], with_line_numbers:
     pattern that matches no file gives an empty result rather than an error; in a
     list, only the paths that match nothing are left out.
 
-    With ``with_line_numbers`` a ``line_no`` column holds each line's 0-based
-    position in its file (see :func:`number_lines`).
+    With ``with_line_numbers`` a ``line_no`` column numbers each file's lines in their
+    order (see :func:`number_lines`).
     """
     try:
         raw = spark.read.option("lineSep", "\n").text(path)
@@ -67,9 +74,11 @@ def scan_archive(spark: SparkSession, path: str | list[str], with_line_numbers:
         found = [p for p in path if _exists(spark, p)] if isinstance(path, list) else []
         return scan_archive(spark, found, with_line_numbers) if found else _empty(spark, with_line_numbers)
     lines = raw.select(
-        F.col("_metadata.file_name").alias("file_name"), _strip_carriage_return().alias("value")
+        F.col("_metadata.file_name").alias("file_name"),
+        _strip_carriage_return().alias("value"),
+        F.col("_metadata.file_block_start").alias(BLOCK_START),
     )
-    return number_lines(lines) if with_line_numbers else lines
+    return number_lines(lines) if with_line_numbers else lines.drop(BLOCK_START)
 
 
 def archive_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -90,23 +99,41 @@ def scan_files(spark: SparkSession, files: DataFrame, with_line_numbers: bool =
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, each line's 0-based position in its file, to scanned lines.
+    """Add ``line_no`` to scanned lines: unique and ascending within each file.
 
-    A gzipped file is read whole by one task, so the position is the row's index
-    in the task minus the index of the file's first row there; those first
-    indexes form one small row per file (broadcast, bounded by the file count).
+    A gzipped file is read whole by one task, and its lines get their 0-based positions.
+    A large uncompressed file is read in blocks by several tasks.  There a line's number is
+    its position in the block plus the block's first byte (column ``BLOCK_START``), so
+    numbers leave gaps but never meet.  Lines are numbered as they are read, in one scan.
     """
-    tagged = lines.select(
-        "*",
-        F.spark_partition_id().alias("__pid"),
-        F.monotonically_increasing_id().alias("__mid"),
-    )
-    firsts = tagged.groupBy("__pid", "file_name").agg(F.min("__mid").alias("__first"))
-    return tagged.join(F.broadcast(firsts), ["__pid", "file_name"]).select(
-        "file_name", (F.col("__mid") - F.col("__first")).alias("line_no"), "value"
+    with_start = lines if BLOCK_START in lines.columns else lines.withColumn(BLOCK_START, F.lit(0).cast("long"))
+    return with_start.select("file_name", "value", BLOCK_START).mapInArrow(
+        _number, "file_name string, line_no long, value string"
     )
 
 
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the rows of each block of a file, across batches."""
+    block, numbered = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        name, start = batch.column("file_name"), batch.column(BLOCK_START)
+        first = np.ones(batch.num_rows, bool)
+        first[1:] = pc.or_(pc.not_equal(name[1:], name[:-1]), pc.not_equal(start[1:], start[:-1])).to_numpy(False)
+        rows = np.arange(batch.num_rows)
+        begins = np.where(first, rows, 0)
+        if (name[0].as_py(), start[0].as_py()) == block:
+            begins[0] = -numbered
+        # Within a batch a block's first row is the last one marked so far.
+        begins = begins[np.maximum.accumulate(np.where(first, rows, 0))]
+        within = rows - begins
+        block, numbered = (name[-1].as_py(), start[-1].as_py()), int(within[-1]) + 1
+        yield pa.RecordBatch.from_arrays(
+            [name, pc.add(start, pa.array(within)), batch.column("value")], names=["file_name", "line_no", "value"]
+        )
+
+
 #: Matches any hour in a file name.
 ANY_HOUR = "{[0-9],1[0-9],2[0-3]}"
 

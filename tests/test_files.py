@@ -1,5 +1,6 @@
 """Archive files, hour ranges, the CSV export and the end-to-end hype job."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -44,6 +45,25 @@ def test_line_numbers(spark, scratch):
     }
 
 
+def test_line_numbers_in_blocks_of_a_plain_file(spark, scratch):
+    lines = [f"{i} " + "x" * (i % 50) for i in range(3000)]
+    for name in ("2024-01-01-0.json", "2024-01-01-1.json"):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write("\n".join(lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = scan_archive(spark, scratch, with_line_numbers=True)
+        assert found.rdd.getNumPartitions() > 4
+        rows = found.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    for name in ("2024-01-01-0.json", "2024-01-01-1.json"):
+        own = sorted((r.line_no, r.value) for r in rows if r.file_name == name)
+        assert [v for _, v in own] == lines
+        assert len({n for n, _ in own}) == len(lines)
+
+
 def test_hour_range_selects_by_number(spark, scratch):
     for h in (1, 2, 3, 10, 11):
         write_gz(scratch, f"2024-01-01-{h}.json.gz", [f"h{h}"])

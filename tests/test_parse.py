@@ -48,6 +48,18 @@ EDGE_LINES = [
     ("<html><head><title>502 Bad Gateway</title></head></html>", "not_json"),
     ('{"id":"31","type":"Issues","created_at":"2024-01-01T23:00:00-05:00"}',
      ("31", "Issues", "NO_ORG", "", "2024-01-01T23:00:00-05:00")),
+    # Lines that close what surrounds them and go on, in several ways.
+    ('{"id":"1"}],"x":[1', "not_json"),
+    ('{"id":"2"}],"end":true} trailing junk', "not_json"),
+    ('{"id":"7"}],"events":[{"id":"8"}', "not_json"),
+    ('{"id":"7"}]],"events":[[{"id":"8"}', "not_json"),
+    ('{"id":"7"}],[{"id":"8"}', "not_json"),
+    ('{"id":"7"}]],"events":[[{"id":"x"}],[{"id":"8"}],[{"id":"x"}]]} junk', "not_json"),
+    ('{"id":"7"}],[{"id":"8"}]] junk', "not_json"),
+    ('{"id":"7"},{"id":"8"}', "not_json"),
+    ('{"id":"7"} {"id":"8"}', "not_json"),
+    ('{"id":"7"},"line":{"id":"8"}', "not_json"),
+    ('{"id":"32","payload":[[1], [[2]] ,3]}', ("32", "", "NO_ORG", "", "")),
 ]
 
 

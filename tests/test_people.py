@@ -30,6 +30,7 @@ def test_attention_conversion(spark):
         ("3", "Fork", "a/x", _who("bob"), 5, 0), ("4", "Push", "a/x", _who("bob"), 5, 0),
         ("5", "Watch", "a/x", _who("cy"), None, 0), ("6", "Push", "a/x", _who("dee"), 1, 0),
         ("7", "Watch", "a/x", "no object", 1, 0), ("8", "Watch", "a/x", _who(None), 1, 0),
+        ("11", "Watch", "a/x", '{"login":"zed"}', 1, 0), ("12", "Watch", "a/x", _who(5), 1, 0),
         ("9", "Push", "a/y", _who("ann"), 9, 0), ("10", "Watch", "b/x", _who("ann"), 9, 0),
     ])
     got = people.attention_conversion(parse_actor_events(lines)).collect()
