@@ -62,9 +62,9 @@ RAW_EVENT_SCHEMA = T.StructType(
         T.StructField("created_at", T.StringType()),
     ]
 )
-# The same with the actor, of any kind, and with the payload, which no other report reads.
-RAW_ACTOR_EVENT_SCHEMA = T.StructType([*RAW_EVENT_SCHEMA.fields, T.StructField("actor", T.VariantType())])
-RAW_PAYLOAD_EVENT_SCHEMA = T.StructType([*RAW_ACTOR_EVENT_SCHEMA.fields, T.StructField("payload", T.VariantType())])
+# The same with the actor, and with the payload, as JSON text: one that is no object must not spoil its line.
+RAW_ACTOR_EVENT_SCHEMA = T.StructType([*RAW_EVENT_SCHEMA.fields, T.StructField("actor", T.StringType())])
+RAW_PAYLOAD_EVENT_SCHEMA = T.StructType([*RAW_ACTOR_EVENT_SCHEMA.fields, T.StructField("payload", T.StringType())])
 
 
 def wrapped_line_schema(event: T.StructType) -> T.StructType:

@@ -113,25 +113,43 @@ def parse_events(lines: DataFrame) -> DataFrame:
     return _decode(lines).where(F.col(_KEEP)).select(*_passthrough(lines), *_event_fields())
 
 
-def _text_at(value: Column, path: str) -> Column:
-    """The text at a path of a variant; '' where there is none or something else than text."""
-    found = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string")).otherwise("")
+def text_at(json: Column | str, *path: str) -> Column:
+    """The text at a path of a JSON object; null where there is none or something else than text."""
+    schema = f"`{path[-1]}` variant"
+    for name in reversed(path[:-1]):
+        schema = f"`{name}` struct<{schema}>"
+    found = F.from_json(json, schema)
+    for name in path:
+        found = found[name]
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string"))
+
+
+def _object_at(name: str) -> Column:
+    """A member of the line as JSON text if it is an object, else null.
+
+    A text can look like an object.  Then a brace follows a quote somewhere in the line,
+    and only for such lines the member's type is looked up.
+    """
+    member, line = F.col(_PARSED)[name], F.col("value")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), f"$.{name}", "variant"))
+    is_text = (line.contains('"{') | line.contains('"\\u007')) & (kind == "STRING")
+    return F.when(member.startswith("{") & ~F.coalesce(is_text, F.lit(False)), member)
 
 
 def parse_actor_events(lines: DataFrame, with_payload: bool = False) -> DataFrame:
     """``parse_events`` with ``actor_login``, who did it: '' where the line names nobody.
 
-    ``with_payload`` adds ``payload``, the event's details, as a variant: null where the
-    line has none.
+    ``with_payload`` adds ``payload``, the event's details as JSON text: null unless they
+    are an object.
     """
     schema = RAW_PAYLOAD_EVENT_SCHEMA if with_payload else RAW_ACTOR_EVENT_SCHEMA
-    payload = [F.col(_PARSED)["payload"].alias("payload")] if with_payload else []
+    payload = [_object_at("payload").alias("payload")] if with_payload else []
     return (
         _decode(lines, schema)
         .where(F.col(_KEEP))
         .select(
-            *_passthrough(lines), *_event_fields(), _text_at(F.col(_PARSED)["actor"], "$.login").alias("actor_login"),
+            *_passthrough(lines), *_event_fields(),
+            F.coalesce(text_at(_object_at("actor"), "login"), F.lit("")).alias("actor_login"),
             *payload,
         )
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions.columns import is_in, iso_instant
 from orgpulse.model import ACTIVE_TYPES, PASSIVE_TYPES
+from orgpulse.operators.events import with_event_date
 
 #: End of the login of every automated account.
 BOT_SUFFIX = "[bot]"
@@ -123,3 +124,54 @@ def hollow_attention(events: DataFrame, passive_types: Sequence[str] = PASSIVE_T
         .agg(F.count(F.lit(1)).alias("watchers"), F.count("single").alias("single_event_watchers"))
         .withColumn("single_event_share", F.col("single_event_watchers") / F.col("watchers"))
     )
+
+
+def actor_sessions(events: DataFrame, gap: str = "30 minutes", active_types: Sequence[str] = ACTIVE_TYPES) -> DataFrame:
+    """How long people work in one go; bots are left out.
+
+    A session ends when the next active event comes ``gap`` or more after the last.  Output:
+    actor_login, session_start and session_end (times of the first and last event), events
+    and repositories (distinct names).  Events at one time in one repository are counted
+    together first, so a login that never rests has few rows to order.
+    """
+    made = (
+        _named(events)
+        .where(is_in("event_type", active_types) & ~is_bot())
+        .withColumn("at", iso_instant("created_at"))
+        .where("at is not null")
+        .groupBy("actor_login", "at", "repo_name")
+        .agg(F.count(F.lit(1)).alias("made"))
+    )
+    in_order = Window.partitionBy("actor_login").orderBy("at")
+    before = F.lag("at").over(in_order)
+    starts = F.when(before.isNull() | (before + F.expr(f"interval {gap}") <= F.col("at")), F.col("at"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        made.withColumn("starts", starts)
+        .withColumn("session_start", F.max("starts").over(so_far))
+        .groupBy("actor_login", "session_start")
+        .agg(
+            F.max("at").alias("session_end"),
+            F.sum("made").alias("events"),
+            F.count_distinct("repo_name").alias("repositories"),
+        )
+    )
+
+
+def activity_cube(events: DataFrame) -> DataFrame:
+    """Events, people and repositories by day, organisation and event type, at every level of totals.
+
+    A null in event_date, org_login or event_type means all.  Rows that differ in nothing
+    counted are merged before they are spread over the eight levels.
+    """
+    keys = ["event_date", "org_login", "event_type"]
+    merged = (
+        with_event_date(events)
+        .groupBy(*keys, "actor_login", "repo_name")
+        .agg(F.count(F.lit(1)).alias("made"))
+    )
+    return merged.cube(*keys).agg(
+        F.sum("made").alias("events"),
+        F.count_distinct(F.when(F.col("actor_login") != "", F.col("actor_login"))).alias("people"),
+        F.count_distinct("repo_name").alias("repositories"),
+    )

@@ -11,13 +11,15 @@ from orgpulse.model import DEFAULT_TOLERANCE, DEFAULT_TOP_K
 from orgpulse.operators import approximate as A
 from orgpulse.operators import compare as C
 from orgpulse.operators import events as E
-from orgpulse.operators import people
+from orgpulse.operators import attention, network, payloads, people
 from orgpulse.operators import profile as P
 from orgpulse.operators import quality as Q
 from orgpulse.operators.timeline import cumulative_top_orgs_by_hour as _replay
 from orgpulse.operators.timeline import rank_volatility, sliding_org_hype, top_k_streaks
 from orgpulse.plans.scoring import events, org_avg_hype_index, org_max_hype_index, scored_repositories
+from orgpulse.functions.columns import file_hour_index
 from orgpulse.sources.tables import archive_lines, read_table
+from orgpulse.workspace import fresh_folder
 
 # Published runs compared by default.
 DEFAULT_RUN = "2023-12-25-full"
@@ -317,3 +319,61 @@ def contributor_concentration(spark: SparkSession, folder: str) -> DataFrame:
 def hollow_attention(spark: SparkSession, folder: str) -> DataFrame:
     """Per repository, how many of its watchers did nothing else in the whole archive."""
     return people.hollow_attention(E.parse_actor_events(archive_lines(spark, folder)))
+
+
+def actor_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:
+    """When each person worked without a longer break, how much and on how many repositories."""
+    return people.actor_sessions(E.parse_actor_events(archive_lines(spark, folder)), gap)
+
+
+def activity_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, people and repositories by day, organisation and event type, with all totals."""
+    return people.activity_cube(E.parse_actor_events(archive_lines(spark, folder)))
+
+
+# -- attention ----------------------------------------------------------------
+
+def release_attention(spark: SparkSession, folder: str) -> DataFrame:
+    """Stars per release of each repository, until the next release."""
+    return attention.release_attention(E.parse_actor_events(archive_lines(spark, folder), with_payload=True))
+
+
+def audience_overlap(
+    spark: SparkSession, folder: str, first: str | None = None, last: str | None = None, summaries: str | None = None
+) -> DataFrame:
+    """People that each two organisations share in the hourly files from ``first`` to ``last``.
+
+    Writes a summary per organisation and file to ``summaries`` and answers from these
+    alone; ``attention.audience_overlap`` answers further ranges from the same table.
+    """
+    path = summaries or fresh_folder(spark, "audience-summaries")
+    attention.audience_summaries(E.parse_actor_events(archive_lines(spark, folder))).write.mode("overwrite").parquet(path)
+    stored, hour = spark.read.parquet(path), file_hour_index("file_name")
+    if first:
+        stored = stored.where(hour >= file_hour_index(F.lit(first)))
+    if last:
+        stored = stored.where(hour <= file_hour_index(F.lit(last)))
+    return attention.audience_overlap(stored)
+
+
+def similar_repos(
+    spark: SparkSession, folder: str, min_watchers: int = 2, min_similarity: float = 0.2
+) -> DataFrame:
+    """All pairs of repositories with similar watchers."""
+    events = E.parse_actor_events(archive_lines(spark, folder))
+    return attention.similar_repositories(events, min_watchers, min_similarity)
+
+
+def contributor_core(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep in the core of contributors each person is."""
+    return network.contributor_core(E.parse_actor_events(archive_lines(spark, folder)))
+
+
+def repo_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Which repositories attract people whose own projects draw attention."""
+    return network.repo_influence(E.parse_actor_events(archive_lines(spark, folder)))
+
+
+def payload_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload fields per event type, and which appeared later or changed their type."""
+    return payloads.payload_drift(E.parse_actor_events(archive_lines(spark, folder), with_payload=True))

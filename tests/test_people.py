@@ -37,6 +37,17 @@ def test_attention_conversion(spark):
     assert sorted(map(tuple, got)) == [("a", "a/x", 2, 3, 1, 0.5, 180.0), ("b", "b/x", 1, 0, 0, 0.0, None)]
 
 
+def test_actors_and_payloads_that_are_no_plain_objects(spark):
+    lines = [
+        '{"actor":{"login":"a","login":"b"},"payload":{"x":1,"x":2}}', '{"actor":"{\\"login\\":\\"c\\"}","payload":"{}"}',
+        '{"actor":"\\u007b\\"login\\":\\"c\\"}","payload":[1]}', '{"actor":{"login":"d"},"payload":{"t":"{"}}',
+        '{"actor":{"login":7}}', '{"actor":{"login":null},"payload":null}', '{"actor":{"login":"7"},"payload":{}}',
+    ]
+    events = parse_actor_events(spark.createDataFrame([(v,) for v in lines], "value string"), with_payload=True).collect()
+    assert [r.actor_login for r in events] == ["b", "", "", "d", "", "", "7"]
+    assert [r.payload is not None for r in events] == [True, False, False, True, False, False, True]
+
+
 def test_contributor_concentration(spark):
     made = {"a/x": {"ann": 3, "bob": 2, "cy": 1, "robot[bot]": 50}, "b/x": {"ann": 1, "bob": 1, "cy": 1, "dee": 1, "eve": 1}}
     made["c/x"] = {"robot[bot]": 2, "": 3}
