@@ -33,10 +33,14 @@ def ratio_term(numerator: Column, denominator: Column) -> Column:
 
 
 def mean_of_terms(term: Column) -> Column:
-    """Aggregate: exact sum of decimal terms, converted once, over their number.
+    """Aggregate: exact sum of decimal terms, converted once, over their number."""
+    return mean_of_sum(F.sum(term), F.count(term))
+
+
+def mean_of_sum(total: Column, count: Column) -> Column:
+    """The mean from an exact decimal sum.
 
     The sum goes to a double through its decimal text, which is parsed to the
     nearest double; a direct decimal-to-double cast may round twice.
     """
-    return F.sum(term).cast("string").cast("double") / F.count(term)
-
+    return total.cast("string").cast("double") / count

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from orgpulse.functions.columns import count_of, file_hour_index
 from orgpulse.functions.ordering import with_position
-from orgpulse.functions.stats import MEAN_TYPE, ratio_term
+from orgpulse.functions.stats import MEAN_TYPE, mean_of_sum, ratio_term
 from orgpulse.model import ACTIVE_TYPES, DEFAULT_TOP_K, PASSIVE_TYPES, SMOOTHING
 from orgpulse.operators.events import filter_relevant_events
 from orgpulse.operators import scoring as S
@@ -57,26 +57,36 @@ def org_score_versions(
     )
 
     by_repo = Window.partitionBy("org_login", "repo_name").orderBy("hour")
-    index = ratio_term(F.sum("p").over(by_repo), F.sum("a").over(by_repo) + SMOOTHING)
-    repo_steps = per_hour.select("org_login", "repo_name", "hour", index.alias("idx"))
+    repo_steps = per_hour.select(
+        "org_login", "repo_name", "hour", F.sum("p").over(by_repo).alias("p"), F.sum("a").over(by_repo).alias("a")
+    ).withColumn("idx", ratio_term(F.col("p"), F.col("a") + SMOOTHING))
     prev = F.lag("idx").over(by_repo)
+    mark = lambda c: F.xxhash64(c).cast("decimal(20,0)")
     changes = repo_steps.select(
         "org_login",
         "hour",
         (F.col("idx") - F.coalesce(prev, F.lit(0).cast(MEAN_TYPE))).alias("d_sum"),
         F.when(prev.isNull(), 1).otherwise(0).alias("d_n"),
+        (mark(F.col("idx")) - F.when(prev.isNull(), 0).otherwise(mark(prev))).alias("d_marks"),
+        S.hype_index("p", "a").alias("value"),
+        mark(F.col("idx")).alias("mark"),
     )
 
     # One row per organisation and hour in which it changed: at most one per file.
     org_steps = changes.groupBy("org_login", "hour").agg(
-        F.sum("d_sum").alias("d_sum"), F.sum("d_n").alias("d_n")
+        F.sum("d_sum").alias("d_sum"), F.sum("d_n").alias("d_n"), F.sum("d_marks").alias("d_marks"),
+        F.max("value").alias("value"), F.max("mark").alias("mark"),
     )
     by_org = Window.partitionBy("org_login").orderBy("hour")
+    n = F.sum("d_n").over(by_org)
+    # The leaderboard keeps a mean between the lowest and the highest index.  That only
+    # matters where all are equal, and then the sum of their marks is n times any of them.
+    all_equal = F.sum("d_marks").over(by_org) == F.col("mark") * n
     return org_steps.select(
         "org_login",
         F.col("hour").alias("from_hour"),
         F.lead("hour").over(by_org).alias("next_hour"),
-        (F.sum("d_sum").over(by_org).cast("double") / F.sum("d_n").over(by_org)).alias(AVG),
+        F.when(all_equal, F.col("value")).otherwise(mean_of_sum(F.sum("d_sum").over(by_org), n)).alias(AVG),
     )
 
 

@@ -58,3 +58,20 @@ def test_sliding_windows(spark):
     # window ending at hour 10 covers hours 9 and 10 only
     assert got[(11, 1, "a")] == (0.0, 1)
     assert (11, 1, "b") not in got
+
+
+def test_last_replayed_file_equals_the_leaderboard(spark):
+    # Made-up organisations whose indexes have no short decimals, alone, equal and mixed.
+    counts = {"one": [(1, 83)], "same": [(1, 83), (2, 167), (1, 83)], "mixed": [(1, 83), (1, 6), (5, 12)], "even": [(1, 6), (2, 13)]}
+    counts |= {f"o{i}": [(1, i), (1 + i % 2, i + i % 3)] for i in range(7, 40, 3)}
+    rows = [
+        (f"2024-01-01-{(i + n) % 3}.json.gz", org, f"{org}/{i}", kind)
+        for org, repos in counts.items()
+        for i, (passive, active) in enumerate(repos)
+        for kind, times in (("Watch", passive), ("Push", active))
+        for n in range(times)
+    ]
+    events = spark.createDataFrame(rows, "file_name string, org_login string, repo_name string, event_type string")
+    replay = cumulative_top_orgs_by_hour(events, events.select("file_name"), 100)
+    last = {r.org_login: r[3] for r in replay.where("file_name = '2024-01-01-2.json.gz'").collect()}
+    assert last == dict(map(tuple, S.org_avg_hype_index(S.score_repositories(events)).collect()))
