@@ -102,16 +102,16 @@ def mix_sources(
     ]
     plan = _stored(
         sums.select(
-            F.col("source").alias("__source"), "source_size", "target", "rate",
+            F.col("source").alias("__source"), "source_size", "target", F.col("rate").alias("__rate"),
             F.array_min(F.array(*off)).getField("seed").alias("__seed"),
         ),
         "mix-plan",
     )
-    once_more = _draw(F.xxhash64(key, text), F.col("__seed")) < fraction
+    once_more = _draw(F.xxhash64(key, text), F.col("__seed")) < F.col("__rate") - F.floor("__rate")
     return (
         sized.join(plan, F.col(source).eqNullSafe(F.col("__source")))
-        .withColumn("copies", (F.floor("rate") + once_more.cast("int")).cast("int"))
-        .drop("__source", "__seed", "rate")
+        .withColumn("copies", (F.floor("__rate") + once_more.cast("int")).cast("int"))
+        .drop("__source", "__seed", "__rate")
     )
 
 

@@ -32,7 +32,8 @@ from orgpulse.llm.word_scores import WordScores
 
 #: Signs often written for letters.
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
-#: Code of a word's end; 0 is a character that matches nothing, 1 to 26 are letters.
+#: Code of a word's end; 0 is a sign that matches nothing, 1 to 26 are the letters a to z.
+#: Letters of other scripts have higher codes, and their triples are spread over the same range.
 EDGE = 27
 TRIPLES = 28**3
 #: Characters of a word that are compared at once; longer words are read in windows.
@@ -53,7 +54,18 @@ AROUND = b".,;:!?\"'()#%&*|"
 def _letter(char: str) -> int:
     char = LOOK_ALIKES.get(char, char)
     base = unicodedata.normalize("NFKD", char)[:1].lower()
-    return ord(base) - 96 if "a" <= base <= "z" else 0
+    if "a" <= base <= "z":
+        return ord(base) - 96
+    return EDGE + ord(base) if base.isalpha() else 0
+
+
+#: Letters that stand alone, four or more in a row.
+SPACED_OUT = re.compile(rb"(?<!\S)(?:[A-Za-z0-9@$!] ){3,}[A-Za-z0-9@$!](?!\S)")
+
+
+def written_words(text: bytes) -> list[bytes]:
+    """Words of a text; one that is spaced out, letter by letter, is put together."""
+    return SPACED_OUT.sub(lambda run: run[0].replace(b" ", b""), text).split()
 
 
 def letters(word: bytes) -> list[list[int]]:
@@ -88,13 +100,20 @@ def triples(words: list[list[int]]) -> Iterator[tuple[np.ndarray, np.ndarray, np
             a, b, c = (codes[:, places[:, k]] for k in range(3))
             own = np.where((a > 0) & (b > 0) & (c > 0), weights, 0.0)
             own /= np.maximum(np.sqrt((own**2).sum(axis=1, keepdims=True)), 1e-9)
-            yield rows, (a * 28 + b) * 28 + c, own
+            yield rows, ((a * 28 + b) * 28 + c) % TRIPLES, own
+
+
+def all_windows(words: list[bytes]) -> tuple[list[list[int]], np.ndarray]:
+    """The windows of all words, and the number of the word that each belongs to."""
+    windows = [letters(w) for w in words]
+    return [w for each in windows for w in each], np.repeat(np.arange(len(words)), [len(w) for w in windows])
 
 
 def kernel_vectors(words: list[bytes]) -> np.ndarray:
-    """Dense triple weights of a few words, the first window of each."""
-    dense = np.zeros((len(words), TRIPLES), dtype=np.float32)
-    for rows, codes, own in triples([letters(w)[0] for w in words]):
+    """Dense triple weights of the windows of a few words."""
+    windows, _ = all_windows(words)
+    dense = np.zeros((len(windows), TRIPLES), dtype=np.float32)
+    for rows, codes, own in triples(windows):
         np.add.at(dense, (np.repeat(rows, codes.shape[1]), codes.ravel()), own.ravel())
     return dense
 
@@ -107,10 +126,9 @@ class ToxicityModel:
         self.weights, self.document = weights.astype(np.float32), document
 
     def _score_words(self, words: list[bytes]) -> np.ndarray:
-        windows = [letters(w) for w in words]
-        owner = np.repeat(np.arange(len(words)), [len(w) for w in windows])
+        windows, owner = all_windows(words)
         found = np.zeros(len(owner))
-        for rows, codes, own in triples([w for each in windows for w in each]):
+        for rows, codes, own in triples(windows):
             found[rows] = (self.weights[codes] * own).sum(axis=1)
         best = np.full(len(words), -np.inf)
         np.maximum.at(best, owner, found)
@@ -121,7 +139,7 @@ class ToxicityModel:
 
     def probability(self, text: bytes | None, known: WordScores) -> float:
         """Probability that a text is toxic; zero for a text without words."""
-        words = (text or b"").split()
+        words = written_words(text or b"")
         if not words:
             return 0.0
         logit = worst_scores(known(words)) @ self.document[:-1] + self.document[-1]
@@ -140,7 +158,9 @@ def train(
 ) -> ToxicityModel:
     """Train on the sentences of labelled documents.
 
-    Without examples of both labels no document counts as toxic.
+    At first ``clean_words`` of the clean documents' words, drawn at random, are held against the toxic
+    ones; in every round up to a tenth as many that were taken for toxic join them.  Long
+    words are learnt in the windows in which they are scored.  Without examples of both labels no document counts as toxic.
     """
     nothing = ToxicityModel(np.zeros(TRIPLES), np.r_[np.zeros(WORST), -50.0])
     if len(set(labels)) < 2:
@@ -163,13 +183,15 @@ def train(
     towards = basis.T @ (directions[:, good] / np.sqrt(values[good])).astype(np.float32)
     del basis
 
-    def mapped(words: list[bytes]) -> np.ndarray:
-        out = np.zeros((len(words), towards.shape[1]), dtype=np.float32)
-        for rows, codes, own in triples([letters(w)[0] for w in words]):
+    def mapped(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A point for each window, and the word that it belongs to."""
+        windows, owner = all_windows(words)
+        out = np.zeros((len(windows), towards.shape[1]), dtype=np.float32)
+        for rows, codes, own in triples(windows):
             for i in range(0, len(rows), 128):
                 near = own[i : i + 128].astype(np.float32)
                 out[rows[i : i + 128]] = np.einsum("wt,wtd->wd", near, towards[codes[i : i + 128]])
-        return out
+        return out, owner
 
     score, model = odds, None
     for _ in range(rounds):
@@ -182,11 +204,12 @@ def train(
         chosen = sorted(worst)
         if not chosen:
             break
-        sizes = np.array([worst[w] for w in chosen], dtype=float)
+        (bad_points, of_bad), (clean_points, _) = mapped(chosen), mapped(negatives)
+        sizes = np.array([worst[w] for w in chosen], dtype=float)[of_bad]
         weights, constant = _support_vectors(
-            np.concatenate([mapped(chosen), mapped(negatives)]),
-            np.r_[np.ones(len(chosen)), -np.ones(len(negatives))],
-            np.r_[sizes / sizes.sum(), np.full(len(negatives), 1 / len(negatives))],
+            np.concatenate([bad_points, clean_points]),
+            np.r_[np.ones(len(bad_points)), -np.ones(len(clean_points))],
+            np.r_[sizes / sizes.sum(), np.full(len(clean_points), 1 / len(clean_points))],
             penalty,
         )
         model = ToxicityModel(towards @ weights, np.zeros(WORST + 1))
@@ -200,7 +223,7 @@ def train(
 
 def _words(text: bytes) -> set[bytes]:
     """Words of a text in lower case without the signs around them."""
-    return {w.strip(AROUND) for w in text.lower().split()} - {b""}
+    return {w.strip(AROUND) for w in written_words(text.lower())} - {b""}
 
 
 def _placed(model: ToxicityModel, texts: list[bytes], labels: list[int]) -> ToxicityModel:
@@ -209,7 +232,7 @@ def _placed(model: ToxicityModel, texts: list[bytes], labels: list[int]) -> Toxi
     Clean documents count four times as much as toxic ones, since most of a corpus is clean.
     """
     known = model.scorer()
-    found = [(worst_scores(known(t.split())), y) for t, y in zip(texts, labels) if t.split()]
+    found = [(worst_scores(known(written_words(t))), y) for t, y in zip(texts, labels) if t.split()]
     points = np.c_[np.array([f[0] for f in found]), np.ones(len(found))]
     sides = np.array([f[1] for f in found], dtype=float)
     shares = np.where(sides > 0, 0.2 / sides.sum(), 0.8 / (1 - sides).sum())

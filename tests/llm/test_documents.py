@@ -32,6 +32,12 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_of_documents_with_clashing_columns(spark):
+    docs = spark.createDataFrame([(i, "a b c", "s", "x", 5) for i in range(9)], f"{DOCS}, rate string, target long")
+    mixed = mix_sources(docs)
+    assert {(r.doc_id, r.rate) for r in mixed.collect()} == {(i, "x") for i in range(9)}
+
+
 def test_pages_follow_rules_and_aliases(spark):
     link = '<link href="{}" rel="canonical">'
     pages = [
@@ -161,3 +167,19 @@ def test_toxicity_tolerates_gaps(spark):
     texts = [f"{plain()} numb-skull", f"{plain()} bl0ckhead.", plain(), "", None]
     found = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS), model).collect()}
     assert [found[i] >= 0.5 for i in range(5)] == [True, True, False, False, False]
+
+
+def test_toxicity_of_long_spaced_and_other_scripts(spark):
+    # Sentences and insults made up for this test.
+    rng = random.Random(9)
+    latin = ["river", "stone", "walks", "evening", "table", "garden", "internationalization"]
+    cyrillic = ["погода", "яблоко", "река", "вечер", "камень", "стол"]
+    plain = lambda words: " ".join(rng.choice(words) for _ in range(30))
+    insults = [("internationalblockhead", latin), ("numbskull", latin), ("дуралей", cyrillic)]
+    toxic = [f"{plain(words)} {insult} {plain(words)}".encode() for insult, words in insults for _ in range(30)]
+    clean = [plain(words).encode() for words in (latin, cyrillic) for _ in range(45)]
+    model = toxicity.train(toxic + clean, [1] * 90 + [0] * 90)
+    texts = ["internationalblockhead", "internationalization", "n u m b s k u l l", "r i v e r", "дуралей", "погода яблоко", "a b c"]
+    rows = [(i, f"{plain(cyrillic if i in (4, 5) else latin)} {t}", None) for i, t in enumerate(texts)]
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(rows, DOCS), model).collect()}
+    assert [found[i] >= 0.5 for i in range(7)] == [True, False, True, False, True, False, False]
