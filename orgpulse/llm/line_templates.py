@@ -59,7 +59,8 @@ def _leaf(tree: int) -> Column:
 def _templates(tree: int) -> Column:
     """Hashes of a line's templates that name all runs of this tree and leave some open in each before it.
 
-    Null where too few tokens would be named.
+    Null where too few tokens would be named, and where another template leaves the same
+    runs and more open: whatever recurs by the narrower one recurs by the wider one, too.
     """
     found = []
     for number, opened in enumerate(OPENED):
@@ -68,6 +69,13 @@ def _templates(tree: int) -> Column:
             allowed = F.col("tokens") - varying >= FIXED
             if len(opened) > 2:
                 allowed &= F.col("tokens") >= LONG
+            else:
+                # In lines of under eight tokens some runs are empty.
+                allowed &= varying >= F.least(F.lit(2), F.col("tokens") - FIXED)
+                # Three and four tokens can spare none and one: run 0, and for three run 1, stand for the rest.
+                allowed &= F.col("tokens") >= FIXED + (0 if opened == (0, 1) else 1 if opened[0] == 0 else 2)
+                if opened[1] - opened[0] <= 2:
+                    allowed &= F.col("tokens") < LONG
             named = _named({*range(RUNS)} - {*opened})
             found.append(F.when(allowed, F.xxhash64("tokens", F.lit(number), *named)))
     return F.array(*found)
