@@ -52,8 +52,10 @@ def _named(runs: Iterable[int]) -> list[Column]:
     return [F.col(c).bitwiseAND(F.lit(m - (m >> 63 << 64))) for c, m in zip(("first_runs", "last_runs"), masks)]
 
 
-def _leaf(tree: int) -> Column:
-    return F.xxhash64("tokens", F.lit(tree), *_named(TREES[tree]))
+def _leaf() -> Column:
+    """The leaf that a line reaches in the tree of its row."""
+    first, second, third = (F.xxhash64("tokens", "tree", *_named(runs)) for runs in TREES)
+    return F.when(F.col("tree") == 0, first).when(F.col("tree") == 1, second).otherwise(third)
 
 
 def _templates(tree: int) -> Column:
@@ -81,15 +83,9 @@ def _templates(tree: int) -> Column:
     return F.array(*found)
 
 
-def _recurring(found: DataFrame, name: str, min_documents: int) -> DataFrame:
-    """(name, texts, keeper): what at least ``min_documents`` different texts hold."""
-    return (
-        found.select(name, "content")
-        .distinct()
-        .groupBy(name)
-        .agg(F.count(F.lit(1)).alias("texts"), F.min("content").alias("keeper"))
-        .where(F.col("texts") >= min_documents)
-    )
+def _mark() -> Column:
+    """Half of a text's hash: enough to tell a line's texts apart, and half the size to shuffle."""
+    return F.shiftright("content", 32).cast("int")
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = 10, text: str = "text") -> DataFrame:
@@ -125,36 +121,47 @@ def recurring_lines(docs: DataFrame, min_documents: int = 10, text: str = "text"
         F.size("tokens").alias("tokens"), first_runs.alias("first_runs"), last_runs.alias("last_runs"),
     ).write.parquet(path)
     stored = spark.read.parquet(path)
-    # Each different line once, however many texts repeat it, with one of its texts.
-    different = (
-        stored.where(F.col("tokens") >= FIXED)
-        .groupBy("same", "tokens", "first_runs", "last_runs")
-        .agg(F.min("content").alias("content"))
+    # Each different line once, however many texts repeat it, with the first of its texts.
+    different = stored.groupBy("same", "tokens", "first_runs", "last_runs").agg(
+        F.min(_mark()).alias("keeper"), F.max(_mark()).alias("other")
+    )
+    unchanged = different.where("keeper != other").select("same", F.lit(False).alias("often"), "keeper")
+    leaves = different.where(F.col("tokens") >= FIXED).select(
+        "same", "tokens", "first_runs", "last_runs", "keeper", F.explode(F.array(*map(F.lit, range(len(TREES))))).alias("tree")
     )
-    leaves = different.select("*", F.posexplode(F.array(*map(_leaf, range(len(TREES))))).alias("tree", "leaf"))
-    busy = leaves.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+    busy = leaves.groupBy(_leaf().alias("leaf")).count().where(F.col("count") >= min_documents).select("leaf")
     templates = F.when(F.col("tree") == 0, _templates(0)).when(F.col("tree") == 1, _templates(1)).otherwise(_templates(2))
     varied = (
-        leaves.join(busy, "leaf", "left_semi")
-        .select("same", "content", F.explode(templates).alias("template"))
+        leaves.join(busy, _leaf() == F.col("leaf"), "left_semi")
+        .select("same", "keeper", F.explode(templates).alias("template"))
         .where(F.col("template").isNotNull())
     )
-    from_templates = varied.join(_recurring(varied, "template", min_documents), "template").select("same", "texts", "keeper")
-    recurring = (
-        _recurring(stored, "same", 2)
-        .unionAll(from_templates)
-        .groupBy("same")
-        .agg(F.max("texts").alias("texts"), F.min("keeper").alias("keeper"))
+    often = (
+        varied.select("template", "keeper")
+        .distinct()
+        .groupBy("template")
+        .agg(F.count(F.lit(1)).alias("texts"), F.min("keeper").alias("first"))
+        .where(F.col("texts") >= min_documents)
+    )
+    from_templates = varied.join(often, "template").select("same", F.lit(True).alias("often"), F.col("first").alias("keeper"))
+    recurring = unchanged.unionAll(from_templates).groupBy("same").agg(
+        F.max("often").alias("often"), F.min("keeper").alias("keeper")
+    )
+    shared = stored.select("same", "content", "line", "share").join(recurring, "same")
+    # Few lines are left here, so only theirs are counted.
+    texts = shared.select("same", _mark().alias("mark")).distinct().groupBy("same").agg(F.count(F.lit(1)).alias("texts"))
+    return _lines_to_drop(
+        shared.where(_mark() != F.col("keeper"))
+        .join(texts, "same")
+        .withColumn("often", F.col("often") | (F.col("texts") >= min_documents))
     )
-    shared = stored.select("same", "content", "line", "share").join(recurring, "same").where("content != keeper")
-    return _lines_to_drop(shared, min_documents)
 
 
-def _lines_to_drop(shared: DataFrame, min_documents: int) -> DataFrame:
-    often = F.col("texts") >= min_documents
+def _lines_to_drop(shared: DataFrame) -> DataFrame:
+    """Lines held by many texts go, and those held by few unless they are over half of the text."""
     found = shared.groupBy("content").agg(
-        F.collect_set(F.when(often, F.col("line"))).alias("often"),
-        F.collect_set(F.when(~often, F.struct("line", "share"))).alias("seldom"),
+        F.collect_set(F.when(F.col("often"), F.col("line"))).alias("often"),
+        F.collect_set(F.when(~F.col("often"), F.struct("line", "share"))).alias("seldom"),
     )
     seldom = F.filter("seldom", lambda s: ~F.array_contains("often", s["line"]))
     share = F.aggregate("seldom", F.lit(0.0), lambda total, s: total + s["share"])
