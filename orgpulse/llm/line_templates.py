@@ -125,6 +125,10 @@ def recurring_lines(docs: DataFrame, min_documents: int = 10, text: str = "text"
     different = stored.groupBy("same", "tokens", "first_runs", "last_runs").agg(
         F.min(_mark()).alias("keeper"), F.max(_mark()).alias("other")
     )
+    # Written, so that its four uses below don't shuffle the lines four times.
+    path = fresh_folder(spark, "different-lines")
+    different.write.parquet(path)
+    different = spark.read.parquet(path)
     unchanged = different.where("keeper != other").select("same", F.lit(False).alias("often"), "keeper")
     leaves = different.where(F.col("tokens") >= FIXED).select(
         "same", "tokens", "first_runs", "last_runs", "keeper", F.explode(F.array(*map(F.lit, range(len(TREES))))).alias("tree")
