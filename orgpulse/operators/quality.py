@@ -15,7 +15,7 @@ from orgpulse.functions.columns import (
     hour_file_name,
     iso_instant,
 )
-from orgpulse.model import ACTIVE_TYPES, PASSIVE_TYPES
+from orgpulse.model import ACTIVE_TYPES, NO_ORG, PASSIVE_TYPES
 from orgpulse.operators.events import parse_lines_with_status
 
 
@@ -123,3 +123,25 @@ def missing_hours(spark: SparkSession, lines: DataFrame, first_hour: int, last_h
     return joined.select(
         "file_name", F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"), status.alias("status")
     ).where(F.col("status").isNotNull())
+
+
+def restore_organisations(events: DataFrame) -> DataFrame:
+    """Give events that lost their organisation back to it; adds ``restored``, whether that happened.
+
+    An event without an organisation gets the one that other events of its repository name,
+    if they all name the same.  Repairing repaired events changes nothing.  Only events
+    without an organisation are joined.  ``events`` are read twice, so pass a stored table.
+    """
+    lost = F.col("org_login") == NO_ORG
+    owners = (
+        events.where(~lost & (F.col("org_login") != "") & (F.col("repo_name") != ""))
+        .groupBy("repo_name")
+        .agg(F.min("org_login").alias("owner"), F.max("org_login").alias("other"))
+        .where(F.col("owner") == F.col("other"))
+        .select("repo_name", "owner")
+    )
+    repaired = events.where(lost).join(owners, "repo_name", "left").select(
+        *[F.coalesce("owner", "org_login").alias(c) if c == "org_login" else c for c in events.columns],
+        F.col("owner").isNotNull().alias("restored"),
+    )
+    return events.where(~lost).withColumn("restored", F.lit(False)).unionByName(repaired)

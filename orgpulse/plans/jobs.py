@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orgpulse.functions.columns import count_of
 from orgpulse.functions.ordering import rank_desc
+from orgpulse.model import ACTIVE_TYPES, PASSIVE_TYPES
 from orgpulse.operators import scoring as S
 from orgpulse.operators.events import filter_relevant_events, parse_actor_events, parse_events
 from orgpulse.operators.people import is_bot
-from orgpulse.operators.quality import first_copies
+from orgpulse.operators.quality import first_copies, restore_organisations
 from orgpulse.sources.archive import scan_archive
 from orgpulse.sources.leaderboard_csv import read_ranked_csv, write_ranked_csv
 from orgpulse.sources.tables import archive_lines
@@ -144,6 +146,38 @@ def clean_hype_job(spark: SparkSession, folder: str, output_path: str | None = N
     return clean_hype(spark, archive_lines(spark, folder), output_path or fresh_folder(spark, "clean-leaderboard"))
 
 
+def restored_hype(spark: SparkSession, lines: DataFrame, table_path: str, output_path: str) -> DataFrame:
+    """Rank organisations after giving them back the events that lost their organisation.
+
+    All events are written to ``table_path``, with ``restored`` telling which were repaired,
+    and their mean-index leaderboard as one ordered CSV to ``output_path``.  Output, for each
+    organisation with a passive or active event: org_login, avg_repo_hype_index and
+    restored_events, how many of these it got back.
+    """
+    path = fresh_folder(spark, "parsed-events")
+    # Written once, so that lines are parsed once for finding the organisations and the repair.
+    parse_events(lines).write.parquet(path)
+    restore_organisations(spark.read.parquet(path)).write.mode("overwrite").parquet(table_path)
+    relevant = filter_relevant_events(spark.read.parquet(table_path))
+    counts = relevant.groupBy(*S.PAIR).agg(
+        count_of(PASSIVE_TYPES).alias("passive_count"), count_of(ACTIVE_TYPES).alias("active_count"),
+        F.count_if("restored").alias("restored_events"),
+    )
+    scores_path = fresh_folder(spark, "restored-scores")
+    S.repo_hype_index(counts).groupBy("org_login").agg(
+        S.hype_mean().alias(S.AVG), F.sum("restored_events").alias("restored_events")
+    ).write.parquet(scores_path)
+    scores = spark.read.parquet(scores_path)
+    export_leaderboard(scores, "avg", output_path)
+    return scores
+
+
+def restore_org_job(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """The repaired event table and leaderboard of the stored archive lines."""
+    root = output_root or fresh_folder(spark, "restored")
+    return restored_hype(spark, archive_lines(spark, folder), f"{root}/events", f"{root}/leaderboard")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Rank organisations by repository hype index.")
     parser.add_argument("--input", required=True, help="archive file, folder or glob (any Hadoop URI)")

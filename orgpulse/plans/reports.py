@@ -11,7 +11,7 @@ from orgpulse.model import DEFAULT_TOLERANCE, DEFAULT_TOP_K
 from orgpulse.operators import approximate as A
 from orgpulse.operators import compare as C
 from orgpulse.operators import events as E
-from orgpulse.operators import attention, network, payloads, people
+from orgpulse.operators import attention, network, payloads, people, work
 from orgpulse.operators import profile as P
 from orgpulse.operators import quality as Q
 from orgpulse.operators.timeline import cumulative_top_orgs_by_hour as _replay
@@ -377,3 +377,15 @@ def repo_influence(spark: SparkSession, folder: str) -> DataFrame:
 def payload_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Payload fields per event type, and which appeared later or changed their type."""
     return payloads.payload_drift(E.parse_actor_events(archive_lines(spark, folder), with_payload=True))
+
+
+# -- work -----------------------------------------------------------------------
+
+def issue_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """How quickly each organisation closes the issues and pull requests opened in it."""
+    return work.issue_turnaround(E.parse_actor_events(archive_lines(spark, folder), with_payload=True))
+
+
+def org_commit_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The words that set each organisation's commit messages apart from those of others."""
+    return work.commit_terms(E.parse_actor_events(archive_lines(spark, folder), with_payload=True), k)
