@@ -130,7 +130,9 @@ def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with a checksum of its ids and its place."""
-    pieces = packing.pack_documents(read_table(spark, folder, "documents"), rank_file())
+    pieces = packing.pack_documents(
+        read_table(spark, folder, "documents"), rank_file(), special_tokens={"<|endoftext|>": 50256}
+    )
     return pieces.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

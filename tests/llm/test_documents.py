@@ -9,7 +9,7 @@ from orgpulse.llm import fingerprints, quality, toxicity
 from orgpulse.llm.line_templates import drop_recurring_lines
 from orgpulse.llm.mixing import mix_sources, repeat_documents
 from orgpulse.llm.neighbours import with_next_text
-from orgpulse.llm.packing import pack_documents
+from orgpulse.llm.packing import HarmonicPacker, Piece, pack_documents
 from orgpulse.llm.url_filter import filter_urls
 
 DOCS = "doc_id long, text string, source string"
@@ -121,24 +121,43 @@ def test_next_text_wraps_around(spark):
 
 
 def test_packed_pieces_give_the_documents_back(spark):
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    rows = [(i, "some words  and\n more " * i, None) for i in range(120)] + [(500, None, None), (501, "<|endoftext|>", None)]
-    pieces = pack_documents(spark.createDataFrame(rows, DOCS), file, capacity=256).collect()
-    texts, sequences = {}, {}
-    for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
-        texts[p.doc_id] = texts.get(p.doc_id, b"") + bytes(p.tokens)
-        sequences.setdefault(p.sequence_id, []).append((p.offset, p.length))
     from tokenizers import Tokenizer
 
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = [(i, "some words  and\n more " * i, None) for i in range(120)]
+    rows += [(500, None, None), (501, "an <|endoftext|> mark<|endoftext|>", None), (502, "long text " * 9000, "x")]
     known = Tokenizer.from_file(file.replace(".tiktoken", ".json"))
-    known.encode_special_tokens = True
-    assert texts == {i: np.array([*known.encode(t or "", add_special_tokens=False).ids, 0], "<u4").tobytes() for i, t, _ in rows}
-    for places in sequences.values():
-        total = 0
-        for offset, length in sorted(places):
-            assert offset == total
-            total += length
-        assert total <= 256 and total & (total - 1) == 0
+    docs = spark.createDataFrame(rows, DOCS).withColumnRenamed("source", "tokens")
+    for special in ({"<|endoftext|>": 50256}, None):
+        known.encode_special_tokens = special is None
+        pieces = pack_documents(docs, file, capacity=256, special_tokens=special).collect()
+        texts, sequences = {}, {}
+        for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
+            assert p.start == len(texts.get(p.doc_id, b"")) // 4 and p.length == len(p.tokens) // 4
+            texts[p.doc_id] = texts.get(p.doc_id, b"") + bytes(p.tokens)
+            sequences.setdefault(p.sequence_id, []).append(p)
+        assert texts == {i: np.array([*known.encode(t or "", add_special_tokens=False).ids, 0], "<u4").tobytes() for i, t, _ in rows}
+        lengths = []
+        for places in sequences.values():
+            total = 0
+            for p in sorted(places, key=lambda p: p.offset):
+                assert p.offset == total
+                total += p.length
+            lengths.append(total)
+        assert max(lengths) == 256 and sum(n < 256 for n in lengths) <= docs.rdd.getNumPartitions()
+    assert pack_documents(docs.limit(0), file).count() == 0
+
+
+def test_packing_keeps_documents_whole():
+    rng = random.Random(4)
+    packer, sequences = HarmonicPacker(1024), []
+    lengths = [rng.choice([1, 30, 300, 700, 5000]) + rng.randrange(200) for _ in range(3000)]
+    for i, n in enumerate(lengths):
+        sequences += packer.add(Piece(i, 0, np.zeros(n, "<u4"), n))
+        assert sum(map(len, packer.waiting.values())) < 16 * 16
+    sequences += packer.rest()
+    assert [sum(len(p.ids) for p in s) for s in sequences[:-1]] == [1024] * (len(sequences) - 1)
+    assert sum(map(len, sequences)) <= len(lengths) + len(sequences)
 
 
 def test_quality_on_held_out_texts(spark):
