@@ -1,15 +1,15 @@
 """Document fingerprints as invertible Bloom lookup tables.
 
-A document is a set of digests of its paragraphs, which are cut small so that an edit
-touches few of them.  Its fingerprint is a table of cells.
-Each digest is added to three cells, which hold a count, the sum of their digests and a
+A text is cut into short paragraphs where its own bytes say so, so that an edit changes
+only the paragraphs around it.  Its fingerprint is a table of cells.  The digest of each
+paragraph is added to three cells, which hold a count, the sum of their digests and a
 sum of checks.  The cells of two versions are subtracted: what they share cancels out,
 and a cell that is left with a single digest gives it away.  Taking it out of its other
 cells frees more, until the whole difference is known.  If cells remain, the tables
 were too small for that difference, and larger ones are tried.
 
-A stored fingerprint grows with its text and can give all its digests back, so any two
-of them can be compared without the texts.
+A fingerprint grows with its text, to less than half of its size, and can give all its
+digests back.  So any two of them can be compared without the texts.
 """
 
 from __future__ import annotations
@@ -23,54 +23,73 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from orgpulse.llm.arrow_text import as_bytes
+from orgpulse.llm.arrow_text import as_bytes, groups_of_rows
 
 #: Cells of the smallest table, a multiple of three.
 CELLS = 12
-#: Longest paragraph in bytes; longer sentences are cut.
-PARAGRAPH_BYTES = 32
-#: By how much a table grows when a difference doesn't fit.
-GROWTH = 4
+#: Bytes that decide whether a paragraph ends after them; one place in 64 does.
+WINDOW = 8
+#: Shortest paragraph within a text, and the longest one, in bytes.
+SHORTEST, LONGEST = 16, 512
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
-_CHECK = np.uint64(0xFF51AFD7ED558CCD)
+_MIX = np.uint64(0xFF51AFD7ED558CCD)
+#: Digests have 48 bits and checks 32, so that a stored cell takes 12 bytes with its count.
+_DIGEST, _CHECK = np.uint64(2**48 - 1), np.uint64(2**32 - 1)
 
-
-def paragraphs(text: bytes) -> list[bytes]:
-    """Lines of a text, cut at the ends of sentences and then at a fixed length; no empty ones."""
-    return [
-        part[i : i + PARAGRAPH_BYTES]
-        for line in text.split(b"\n")
-        for part in line.split(b". ")
-        for i in range(0, len(part), PARAGRAPH_BYTES)
-    ]
+#: Text numbers and digests of the paragraphs of several texts.
+Digests = tuple[np.ndarray, np.ndarray]
 
 
-#: For a list of texts, the text numbers and digests of all their paragraphs.
-Digests = tuple[np.ndarray, np.ndarray]
+def paragraphs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text numbers, starts, ends) of all paragraphs within the joined texts; none is empty."""
+    lengths = np.array([len(t) for t in texts], dtype=np.int64)
+    ends = np.cumsum(lengths)
+    starts, joined = ends - lengths, b"".join(texts)
+    cuts = np.empty(0, dtype=np.int64)
+    if len(joined) > WINDOW:
+        windows = np.ndarray(len(joined) - WINDOW, "<u8", joined, strides=(1,))
+        steps = range(0, len(windows), 2**20)
+        cuts = np.concatenate([np.flatnonzero(windows[i : i + 2**20] * _MIX >> np.uint64(58) == 0) + i for i in steps]) + WINDOW
+        owner = np.searchsorted(ends, cuts, side="right")
+        own = cuts - starts[owner] >= WINDOW
+        cuts, owner = cuts[own], owner[own]
+        # Repetitive text would be cut everywhere.
+        apart = np.diff(cuts, prepend=-SHORTEST) >= SHORTEST
+        cuts = cuts[apart | np.r_[True, owner[1:] != owner[:-1]][: len(cuts)]]
+    first = np.sort(np.r_[starts[lengths > 0], cuts])
+    size = np.diff(np.r_[first, len(joined)])
+    parts = -(-size // LONGEST)
+    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    begin = np.repeat(first, parts) + part * LONGEST
+    return np.searchsorted(ends, begin, side="right"), begin, np.r_[begin[1:], len(joined)][: len(begin)]
 
 
 def digests(texts: list[bytes]) -> Digests:
-    """(text numbers, digests) of all paragraphs; a repeated paragraph has another digest each time."""
-    cut = [paragraphs(t) for t in texts]
-    owner = np.repeat(np.arange(len(texts)), [len(c) for c in cut])
-    digest = xxhash.xxh64_intdigest
-    codes = np.fromiter((digest(p) for c in cut for p in c), np.uint64, len(owner))
+    """Digests of all paragraphs; a repeated paragraph has another digest each time."""
+    owner, begin, end = paragraphs(texts)
+    joined, digest = memoryview(b"".join(texts)), xxhash.xxh64_intdigest
+    codes = np.fromiter((digest(joined[a:b]) for a, b in zip(begin.tolist(), end.tolist())), np.uint64, len(owner))
     order = np.lexsort((codes, owner))
     owner, codes = owner[order], codes[order]
-    if len(codes):
-        fresh = np.r_[True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])]
-        at = np.arange(len(codes))
-        repeat = at - np.maximum.accumulate(np.where(fresh, at, 0))
-        codes = codes + repeat.astype(np.uint64) * _CHECK
-    return owner, codes
+    at = np.arange(len(codes))
+    repeat = at - np.maximum.accumulate(np.where(_fresh(owner, codes), at, 0))
+    return owner, (codes + repeat.astype(np.uint64) * _MIX) & _DIGEST
+
+
+def _fresh(owner: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Where sorted pairs differ from the pair before."""
+    return np.r_[True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])][: len(codes)]
 
 
 def _checks(codes: np.ndarray) -> np.ndarray:
-    return (codes ^ (codes >> np.uint64(31))) * _CHECK >> np.uint64(16)
+    return (codes ^ (codes >> np.uint64(31))) * _MIX >> np.uint64(32)
 
 
 class Tables:
-    """Lookup tables of many documents side by side, each with its own number of cells."""
+    """Lookup tables of many documents side by side, each with its own number of cells.
+
+    Sizes are ``CELLS`` times a power of two, so that a larger table can be folded into a smaller one.
+    """
 
     def __init__(self, sizes: np.ndarray):
         self.sizes, self.starts = sizes, np.r_[0, np.cumsum(sizes)]
@@ -78,136 +97,151 @@ class Tables:
         self.counts = np.zeros(total, dtype=np.int64)
         self.sums, self.checks = np.zeros(total, dtype=np.uint64), np.zeros(total, dtype=np.uint64)
 
-    def add(self, owner: np.ndarray, codes: np.ndarray, times: np.ndarray) -> None:
+    def add(self, owner: np.ndarray, codes: np.ndarray, times: np.ndarray | int = 1) -> None:
         """Add digests to their owners' tables, or take them out where ``times`` is -1."""
         third = self.sizes[owner] // 3
+        times = np.broadcast_to(np.asarray(times, dtype=np.int64), codes.shape)
         signed = times.astype(np.uint64)
+        sums, checks = codes * signed, _checks(codes) * signed
         for i, step in enumerate(_STEPS):
             spread = (codes ^ (codes >> np.uint64(29))) * step >> np.uint64(33)
-            cell = self.starts[owner] + i * third + (spread % third.astype(np.uint64)).astype(np.int64)
-            np.add.at(self.counts, cell, times)
-            np.add.at(self.sums, cell, codes * signed)
-            np.add.at(self.checks, cell, _checks(codes) * signed)
+            cell = self.starts[owner] + i * third + spread.astype(np.int64) % third
+            self._put(cell, times, sums, checks)
+
+    def _put(self, cell: np.ndarray, counts: np.ndarray, sums: np.ndarray, checks: np.ndarray) -> None:
+        np.add.at(self.counts, cell, counts)
+        np.add.at(self.sums, cell, sums)
+        np.add.at(self.checks, cell, checks)
+
+    def some(self, chosen: np.ndarray) -> Tables:
+        """Copies of the tables where ``chosen`` is true."""
+        found, cells = Tables(self.sizes[chosen]), np.repeat(chosen, self.sizes)
+        found.counts, found.sums, found.checks = self.counts[cells], self.sums[cells], self.checks[cells]
+        return found
+
+    def minus(self, other: Tables) -> Tables:
+        """The cells of these tables less those of others, the larger of each two folded to the smaller's size."""
+        found = Tables(np.minimum(self.sizes, other.sizes))
+        for tables, sign in ((self, 1), (other, -1)):
+            table = np.repeat(np.arange(len(tables.sizes)), tables.sizes)
+            third, small = tables.sizes[table] // 3, found.sizes[table] // 3
+            row, column = np.divmod(np.arange(len(table)) - tables.starts[table], third)
+            signed = np.int64(sign).astype(np.uint64)
+            found._put(
+                found.starts[table] + row * small + column % small,
+                tables.counts * sign, tables.sums * signed, tables.checks * signed,
+            )
+        return found
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(owners, digests, times) recovered from subtracted tables, and which tables are not empty then."""
+        """(owners, digests, times) taken out of the tables, and which tables are not empty then."""
         table = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        found = []
+        found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
         while True:
             single = np.flatnonzero(np.abs(self.counts) == 1)
             times = self.counts[single]
-            codes = self.sums[single] * times.astype(np.uint64)
-            true = _checks(codes) == self.checks[single] * times.astype(np.uint64)
+            signed = times.astype(np.uint64)
+            codes = self.sums[single] * signed & _DIGEST
+            true = _checks(codes) == self.checks[single] * signed & _CHECK
             owner, codes, times = table[single[true]], codes[true], times[true]
             if not len(codes):
                 break
             order = np.lexsort((codes, owner))
+            order = order[_fresh(owner[order], codes[order])]
             owner, codes, times = owner[order], codes[order], times[order]
-            first = np.r_[True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])]
-            owner, codes, times = owner[first], codes[first], times[first]
             self.add(owner, codes, -times)
             found.append((owner, codes, times))
-        rest = (self.counts != 0) | (self.sums != 0)
+        rest = (self.counts != 0) | (self.sums & _DIGEST != 0)
         stuck = np.bincount(table[rest], minlength=len(self.sizes)) > 0
-        owner, codes, times = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int),) * 3
-        return owner, codes, times, stuck
+        return *(np.concatenate(x) for x in zip(*found)), stuck
 
-    @classmethod
-    def of_text(cls, text: str) -> Tables:
-        """The single table that a text holds."""
-        cells = np.frombuffer(base64.b64decode(text), "<u8").reshape(-1, 3)
-        table = cls(np.array([len(cells)]))
-        table.counts = cells[:, 0].astype(np.int64)
-        table.sums, table.checks = cells[:, 1].astype(np.uint64), cells[:, 2].astype(np.uint64)
-        return table
+    def totals(self) -> np.ndarray:
+        """Number of digests in each table."""
+        return np.add.reduceat(self.counts, self.starts[:-1]) // 3 if len(self.sizes) else self.sizes
 
     def texts(self) -> list[str]:
-        """Each table as text."""
-        cells = np.stack([self.counts.astype(np.uint64), self.sums, self.checks], axis=1).astype("<u8")
+        """Each table as text: 2, 6 and 4 bytes a cell for count, digests and checks."""
+        cells = np.empty((len(self.counts), 12), dtype=np.uint8)
+        cells[:, :2] = self.counts.astype("<u2").view(np.uint8).reshape(-1, 2)
+        cells[:, 2:8] = self.sums.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+        cells[:, 8:] = self.checks.astype("<u4").view(np.uint8).reshape(-1, 4)
         return [base64.b64encode(cells[a:b].tobytes()).decode() for a, b in zip(self.starts, self.starts[1:])]
 
-
-def fingerprints(versions: Digests, count: int) -> list[str]:
-    """The stored table of each of ``count`` texts, large enough to give all its digests back."""
+    @classmethod
+    def of_texts(cls, texts: list[str]) -> Tables:
+        """The tables that texts hold."""
+        raw = [base64.b64decode(t) for t in texts]
+        tables = cls(np.array([len(r) // 12 for r in raw], dtype=np.int64))
+        cells = np.frombuffer(b"".join(raw), np.uint8).reshape(-1, 12)
+        wide = np.zeros((len(cells), 8), dtype=np.uint8)
+        wide[:, :6] = cells[:, 2:8]
+        tables.counts = cells[:, :2].copy().view("<u2").ravel().astype(np.int64)
+        tables.sums = wide.view("<u8").ravel().astype(np.uint64)
+        tables.checks = cells[:, 8:].copy().view("<u4").ravel().astype(np.uint64)
+        return tables
+
+
+def fingerprints(versions: Digests, count: int) -> Tables:
+    """The table of each of ``count`` texts, large enough to give all its digests back."""
     owner, codes = versions
-    # One and a half cells a digest at least; sizes double, so that versions often have the same.
-    needed = np.maximum(np.bincount(owner, minlength=count) * 1.5 / CELLS, 1)
-    sizes = CELLS * 2 ** np.ceil(np.log2(needed)).astype(np.int64)
-    result, left = [""] * count, np.arange(count)
-    while len(left):
-        number = np.full(count, -1)
-        number[left] = np.arange(len(left))
-        own = number[owner] >= 0
-        tables = Tables(sizes[left])
-        tables.add(number[owner[own]], codes[own], np.ones(int(own.sum()), dtype=np.int64))
-        for place, table in zip(left.tolist(), tables.texts()):
-            result[place] = table
-        left = left[tables.peel()[3]]
+    needed = np.maximum(np.bincount(owner, minlength=count) * 1.3 / CELLS, 1)
+    sizes, left = CELLS * 2 ** np.ceil(np.log2(needed)).astype(np.int64), np.ones(count, dtype=bool)
+    while left.any():
+        own = left[owner]
+        trial = Tables(sizes[left])
+        trial.add((np.cumsum(left) - 1)[owner[own]], codes[own])
+        left[left] = trial.peel()[3]
         sizes[left] *= 2
-    return result
-
-
-def stored_difference(old: str, new: str) -> tuple[set[int], set[int]]:
-    """The digests that only the old and only the new one of two stored fingerprints has."""
-    a, b = Tables.of_text(old), Tables.of_text(new)
-    if len(a.counts) == len(b.counts):
-        both = Tables.of_text(old)
-        both.counts, both.sums, both.checks = a.counts - b.counts, a.sums - b.sums, a.checks - b.checks
-        _, codes, times, stuck = both.peel()
-        if not stuck.any():
-            return set(codes[times > 0].tolist()), set(codes[times < 0].tolist())
-    # Too much differs for one table, but each gives back its own text's digests.
-    before, after = (set(t.peel()[1].tolist()) for t in (a, b))
-    return before - after, after - before
-
-
-def differences(old: Digests, new: Digests, count: int) -> list[tuple[set[int], set[int]]]:
-    """For each of ``count`` pairs of versions, the digests that only the old and only the new one has."""
-    result: list[tuple[set[int], set[int]]] = [(set(), set()) for _ in range(count)]
-    (a, a_codes), (b, b_codes) = old, new
-    owner, codes = np.r_[a, b], np.r_[a_codes, b_codes]
-    times = np.r_[np.ones(len(a), dtype=np.int64), -np.ones(len(b), dtype=np.int64)]
-    left, cells = np.arange(count), CELLS
-    while len(left):
-        number = np.full(count, -1)
-        number[left] = np.arange(len(left))
-        own = number[owner] >= 0
-        tables = Tables(np.full(len(left), cells))
-        tables.add(number[owner[own]], codes[own], times[own])
-        owners, found, signs, stuck = tables.peel()
-        for table, code, sign in zip(owners.tolist(), found.tolist(), signs.tolist()):
-            if not stuck[table]:
-                result[left[table]][sign < 0].add(code)
-        left, cells = left[stuck], cells * GROWTH
-    return result
-
-
-def likeness(old: Digests, new: Digests, count: int) -> list[float]:
-    """Share of paragraphs that two versions have in common: 1 if all, also if neither has any."""
-    sizes = np.bincount(old[0], minlength=count) + np.bincount(new[0], minlength=count)
-    return [
-        1 - (len(gone) + len(added)) / size if size else 1.0
-        for (gone, added), size in zip(differences(old, new, count), sizes.tolist())
-    ]
+    tables = Tables(sizes)
+    tables.add(owner, codes)
+    return tables
+
+
+def difference(old: Tables, new: Tables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(pair numbers, digests, times) in which pairs of fingerprints differ; times are 1 if only the old one has it, else -1."""
+    owner, codes, times, left = old.minus(new).peel()
+    known = ~left[owner]
+    found = [(owner[known], codes[known], times[known])]
+    if left.any():
+        # Too much differs for these tables.  Each gives back its own digests, which larger ones then hold.
+        (a, a_codes, a_times, _), (b, b_codes, b_times, _) = old.some(left).peel(), new.some(left).peel()
+        owner, codes, times = np.r_[a, b], np.r_[a_codes, b_codes], np.r_[a_times, -b_times]
+        pairs, sizes = np.flatnonzero(left), 2 * np.maximum(old.sizes, new.sizes)[left]
+        while len(pairs):
+            larger = Tables(sizes)
+            larger.add(owner, codes, times)
+            place, digest, sign, stuck = larger.peel()
+            known = ~stuck[place]
+            found.append((pairs[place[known]], digest[known], sign[known]))
+            own = stuck[owner]
+            owner, codes, times = (np.cumsum(stuck) - 1)[owner[own]], codes[own], times[own]
+            pairs, sizes = pairs[stuck], sizes[stuck] * 2
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def likeness(old: Tables, new: Tables) -> np.ndarray:
+    """Share of paragraphs that pairs of fingerprints have in common: 1 if all, also if neither has any."""
+    differing = np.bincount(difference(old, new)[0], minlength=len(old.sizes))
+    return 1 - differing / np.maximum(old.totals() + new.totals(), 1)
 
 
 def compare_versions(pairs: DataFrame, comparisons: dict[str, tuple[str, str]], prints: dict[str, str]) -> DataFrame:
     """Add likenesses and fingerprints of text columns; other columns stay.
 
-    ``comparisons`` maps a new column to the two text columns that it compares, and
-    ``prints`` a new column to the text column whose fingerprint it holds.  Null texts
-    count as empty ones.
+    ``comparisons`` maps a new column to the two text columns whose fingerprints it compares,
+    and ``prints`` a new column to the text column whose fingerprint it holds.  Columns that
+    have a new one's name are replaced.  Null texts count as empty ones, whose fingerprints
+    hold nothing and are alike.  Repeated rows get equal results, and no rows give none.
     """
+    columns = sorted({*prints.values(), *(c for pair in comparisons.values() for c in pair)})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                columns = {*prints.values(), *(c for pair in comparisons.values() for c in pair)}
-                cut = {c: digests([t or b"" for t in as_bytes(part.column(c))]) for c in columns}
+            for part in _parts(batch, columns):
                 n = part.num_rows
-                added = [pa.array(likeness(cut[a], cut[b], n), pa.float64()) for a, b in comparisons.values()]
-                added += [pa.array(fingerprints(cut[c], n), pa.string()) for c in prints.values()]
+                tables = {c: fingerprints(digests([t or b"" for t in as_bytes(part.column(c))]), n) for c in columns}
+                added = [pa.array(likeness(tables[a], tables[b]), pa.float64()) for a, b in comparisons.values()]
+                added += [pa.array(tables[c].texts(), pa.string()) for c in prints.values()]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, *added], names=[*part.schema.names, *comparisons, *prints]
                 )
@@ -215,3 +249,12 @@ def compare_versions(pairs: DataFrame, comparisons: dict[str, tuple[str, str]],
     others = pairs.drop(*comparisons, *prints)
     fields = [StructField(c, DoubleType()) for c in comparisons] + [StructField(c, StringType()) for c in prints]
     return others.mapInArrow(compare, StructType([*others.schema, *fields]))
+
+
+def _parts(batch: pa.RecordBatch, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch that are small in each of several text columns."""
+    if not columns:
+        yield batch
+    else:
+        for part, _ in groups_of_rows(batch, columns[0]):
+            yield from _parts(part, columns[1:])

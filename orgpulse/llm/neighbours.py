@@ -49,7 +49,7 @@ def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text", ran
             ).alias("to"),
         )
         .select("key", "text", "place", "to.part", "to.guest")
-        .repartition(count, "part")
+        .repartitionById(count, "part")
         .sortWithinPartitions("part", "guest", "place", F.xxhash64("text"))
         .select("key", "text", "part", "guest")
     )

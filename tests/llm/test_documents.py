@@ -91,25 +91,38 @@ def test_any_words_of_a_template_may_vary(spark):
     assert all(r.text.startswith(chr(97 + r.doc_id) * 3) for r in found)
 
 
-def test_sketches_recover_the_difference():
-    old = [b"one. two. three", b"", b"same", b"a. a. b", " ".join(map(str, range(900))).encode()]
-    new = [b"one. two. four", b"", b"same", b"a. b", b"other"]
-    a, b = fingerprints.digests(old), fingerprints.digests(new)
-    for i, (gone, added) in enumerate(fingerprints.differences(a, b, len(old))):
-        before, after = ({int(c) for o, c in zip(*d) if o == i} for d in (a, b))
-        assert (gone, added) == (before - after, after - before)
-    assert fingerprints.likeness(a, b, len(old))[1:3] == [1.0, 1.0]
-
-
-def test_stored_fingerprints_give_the_difference():
-    words = [f"{i} is a sentence of this text" for i in range(300)]
-    texts = [". ".join(words[a:b]).encode() for a, b in [(0, 46), (23, 69), (1, 46), (0, 300), (0, 0), (5, 6)]]
+def _differing(found, pair):
+    owner, codes, times = found
+    return tuple({int(c) for c in codes[(owner == pair) & (times == sign)]} for sign in (1, -1))
+
+
+def test_fingerprints_recover_the_difference():
+    words = [f"{i} is a sentence of this text" for i in range(900)]
+    texts = [". ".join(words[a:b]).encode() for a, b in [(0, 46), (23, 69), (1, 46), (0, 300), (0, 0), (5, 6), (0, 900)]]
+    texts += [b"same", "слово ".encode() * 500, b"x" * 5000, b"ab" * 3000, texts[3] + b"!"]
     owner, codes = fingerprints.digests(texts)
-    stored = fingerprints.fingerprints((owner, codes), len(texts))
     own = [set(codes[owner == i].tolist()) for i in range(len(texts))]
-    for i, old in enumerate(stored):
-        for j, new in enumerate(stored):
-            assert fingerprints.stored_difference(old, new) == (own[i] - own[j], own[j] - own[i])
+    stored = fingerprints.fingerprints((owner, codes), len(texts)).texts()
+    pairs = [(i, j) for i in range(len(texts)) for j in range(len(texts))]
+    old, new = (fingerprints.Tables.of_texts([stored[p[k]] for p in pairs]) for k in (0, 1))
+    found, alike = fingerprints.difference(old, new), fingerprints.likeness(old, new)
+    for k, (i, j) in enumerate(pairs):
+        assert _differing(found, k) == (own[i] - own[j], own[j] - own[i])
+        total = len(own[i]) + len(own[j])
+        assert alike[k] == (1 - len(own[i] ^ own[j]) / total if total else 1)
+    assert alike[pairs.index((3, len(texts) - 1))] > 0.95
+
+
+def test_paragraphs_depend_on_their_own_text_only():
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(rng.choice([0, 1, 3, 500]))).encode() for _ in range(80)]
+    owner, begin, end = fingerprints.paragraphs(texts)
+    joined = b"".join(texts)
+    for i, text in enumerate(texts):
+        own = [joined[a:b] for o, a, b in zip(owner, begin, end) if o == i]
+        assert b"".join(own) == text and all(0 < len(p) <= fingerprints.LONGEST for p in own)
+        assert own == [text[a:b] for _, a, b in zip(*fingerprints.paragraphs([text]))]
+    assert sum(map(len, fingerprints.fingerprints(fingerprints.digests(texts), 80).texts())) < 0.7 * len(joined)
 
 
 def test_next_text_wraps_around(spark):
