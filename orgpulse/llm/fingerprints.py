@@ -73,7 +73,7 @@ def digests(texts: list[bytes]) -> Digests:
     owner, codes = owner[order], codes[order]
     at = np.arange(len(codes))
     repeat = at - np.maximum.accumulate(np.where(_fresh(owner, codes), at, 0))
-    return owner, (codes + repeat.astype(np.uint64) * _MIX) & _DIGEST
+    return _distinct(owner, _mixed(codes + repeat.astype(np.uint64)) & _DIGEST)
 
 
 def _fresh(owner: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -81,8 +81,22 @@ def _fresh(owner: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.r_[True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])][: len(codes)]
 
 
+def _distinct(owner: np.ndarray, codes: np.ndarray) -> Digests:
+    """Sorted pairs without repeats, which no table could give back."""
+    order = np.lexsort((codes, owner))
+    order = order[_fresh(owner[order], codes[order])]
+    return owner[order], codes[order]
+
+
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    """Well-mixed numbers: sums and differences of digests must not look like digests."""
+    codes = (codes ^ (codes >> np.uint64(30))) * _STEPS[0]
+    codes = (codes ^ (codes >> np.uint64(27))) * _MIX
+    return codes ^ (codes >> np.uint64(31))
+
+
 def _checks(codes: np.ndarray) -> np.ndarray:
-    return (codes ^ (codes >> np.uint64(31))) * _MIX >> np.uint64(32)
+    return _mixed(codes) >> np.uint64(32)
 
 
 class Tables:
@@ -137,7 +151,8 @@ class Tables:
         """(owners, digests, times) taken out of the tables, and which tables are not empty then."""
         table = np.repeat(np.arange(len(self.sizes)), self.sizes)
         found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
-        while True:
+        # A table gives back at least one digest a turn, and no more than it has cells.
+        for _ in range(int(self.sizes.max(initial=0))):
             single = np.flatnonzero(np.abs(self.counts) == 1)
             times = self.counts[single]
             signed = times.astype(np.uint64)

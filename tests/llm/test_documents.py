@@ -100,6 +100,7 @@ def test_fingerprints_recover_the_difference():
     words = [f"{i} is a sentence of this text" for i in range(900)]
     texts = [". ".join(words[a:b]).encode() for a, b in [(0, 46), (23, 69), (1, 46), (0, 300), (0, 0), (5, 6), (0, 900)]]
     texts += [b"same", "слово ".encode() * 500, b"x" * 5000, b"ab" * 3000, texts[3] + b"!"]
+    texts += [b"%d one line again and again\n" % (i % 3) * n for i, n in enumerate([40, 900, 901, 2000, 5000, 5001])]
     owner, codes = fingerprints.digests(texts)
     own = [set(codes[owner == i].tolist()) for i in range(len(texts))]
     stored = fingerprints.fingerprints((owner, codes), len(texts)).texts()
@@ -110,7 +111,7 @@ def test_fingerprints_recover_the_difference():
         assert _differing(found, k) == (own[i] - own[j], own[j] - own[i])
         total = len(own[i]) + len(own[j])
         assert alike[k] == (1 - len(own[i] ^ own[j]) / total if total else 1)
-    assert alike[pairs.index((3, len(texts) - 1))] > 0.95
+    assert alike[pairs.index((3, 11))] > 0.95
 
 
 def test_paragraphs_depend_on_their_own_text_only():
