@@ -101,6 +101,29 @@ def hourly_class_count_updates(lines: DataFrame) -> DataFrame:
     )
 
 
+def _settle_windows(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+    """Store the windows that this batch closed, once and for all, and those still open.
+
+    A window is final when an hour that began ``LATENESS_HOURS`` after its end has been
+    seen: the watermark of all later batches has passed it then.  The open ones, a few
+    hours, are carried over from the batch before unless this batch changed them.
+    """
+    last, windows = _last_commit(spark, root, batch_id), f"{root}/windows"
+    current = batch
+    if last is not None:
+        before = spark.read.parquet(f"{windows}/{BATCH}={last}").where("final = 'false'").drop("final")
+        current = before.join(batch, "window_start", "left_anti").unionByName(batch)
+    current = current.persist()
+    newest = current.agg(F.max("window_start")).first()[0]
+    if newest is not None:
+        final = F.col("window_end") <= F.lit(newest) - F.expr(f"INTERVAL {LATENESS}")
+        current.withColumn("final", final.cast("string")).coalesce(1).write.mode("overwrite").partitionBy(
+            "final"
+        ).parquet(f"{windows}/{BATCH}={batch_id}")
+        spark.createDataFrame([(batch_id,)], f"{BATCH} long").write.mode("append").parquet(f"{root}/commits")
+    current.unpersist()
+
+
 def start_hourly_class_counts(
     lines: DataFrame,
     output: str,
@@ -112,21 +135,28 @@ def start_hourly_class_counts(
     """Keep the hourly counts table up to date.
 
     ``final_only`` emits each window once, when the watermark has passed it (append
-    mode).  Otherwise every batch writes the windows it changed as a new version,
-    so the table always holds the current counts, the still-open windows included.
+    mode).  Otherwise the table also holds the current counts of the windows that are
+    still open; each window is stored once as final, and open ones anew in each batch.
     """
     counts = hourly_class_count_updates(lines)
     if final_only:
         writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
     else:
         writer = counts.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id: write_version(batch, batch_id, output)
+            lambda batch, batch_id: _settle_windows(lines.sparkSession, batch, batch_id, output)
         )
     return start_query(writer, lines.sparkSession, checkpoint, available_now, state_partitions)
 
 
 def read_hourly_class_counts(spark: SparkSession, output: str) -> DataFrame:
-    return latest_versions(spark.read.parquet(output), ["window_start"])
+    """All final windows and the open ones of the last committed batch."""
+    last = _last_commit(spark, output, 1 << 62)
+    if last is None:
+        counts = "passive_count long, active_count long, discarded_count long"
+        return spark.createDataFrame([], f"window_start timestamp, window_end timestamp, {counts}")
+    batch, final = F.col(BATCH), F.col("final") == "true"
+    windows = spark.read.parquet(f"{output}/windows")
+    return windows.where((batch == last) | (final & (batch < last))).drop(BATCH, "final")
 
 
 # -- repository counters and organisation leaderboard -------------------------

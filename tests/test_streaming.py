@@ -161,3 +161,18 @@ def test_raw_file_ingest_stream(spark, scratch):
     expected = sorted(tuple(r) for r in ingest_lines(spark, scan_archive(spark, landing, True), f"{scratch}/batch").collect())
     assert got == expected and len(got) == 9
     assert J.read_ingested_quarantine(spark, table).count() == 1
+
+
+def test_hourly_windows_are_final_once(spark, scratch):
+    # Made-up events: one file without dates, late events within the bound, and one beyond it.
+    times = [["no time"], ["01T00:10", "01T02:10"], ["01T08:10", "01T02:20"], ["01T09:10", "01T00:20"], ["01T20:10"], ["01T21:10"]]
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    for i, own in enumerate(times):
+        lines = [event_line(10 * i + j, "Watch", "a", "a/x", f"2024-01-{t}:00Z") for j, t in enumerate(own)]
+        _land(spark, landing, i, f"2024-01-01-{i}.json.gz", lines)
+        run_available(J.start_hourly_class_counts(read_line_stream(spark, landing, 1), out, ckpt))
+        seen = J.read_hourly_class_counts(spark, out)
+        assert seen.count() == seen.select("window_start").distinct().count() == [0, 2, 3, 4, 5, 6][i]
+    assert {r.window_start.hour: r.passive_count for r in seen.collect()} == {0: 1, 2: 2, 8: 1, 9: 1, 20: 1, 21: 1}
+    final = [r.window_start.hour for r in spark.read.parquet(f"{out}/windows").where("final = 'true'").collect()]
+    assert sorted(final) == [0, 2, 8, 9]
