@@ -88,15 +88,8 @@ def repo_influence(
     checkpoint_root(events.sparkSession)
     watching = _with_shares(_links(events, passive_types), "person").checkpoint()
     working = _with_shares(_links(events, active_types), "repo").checkpoint()
-    repos = watching.select("repo", F.lit(1.0).alias("score")).distinct()
-    change = None
-    while change is None or change > TOLERANCE:
-        people = _received(working, repos, "repo", "person").checkpoint()
-        after = _received(watching, people, "person", "repo").checkpoint()
-        change = after.join(repos.withColumnRenamed("score", "before"), "repo").agg(
-            F.max(1 - F.col("before") / F.col("score"))
-        ).first()[0] or 0.0
-        repos = after
+    repos = _watched_scores(watching, working)
+    people = _received(working, repos, "repo", "person")
     names = watching.select("repo").union(working.select("repo")).distinct()
     all_people = watching.select("person").union(working.select("person")).distinct()
     scores = names.join(repos, "repo", "left").select("repo", F.coalesce("score", F.lit(1.0)).alias("score"))
@@ -113,6 +106,40 @@ def repo_influence(
     )
 
 
+def _watched_scores(watching: DataFrame, working: DataFrame) -> DataFrame:
+    """(repo, score) of all watched repositories.
+
+    At first everybody passes on 1.  From then on only gains are passed on.  They reach
+    nobody but watched repositories and those who work there, and go further only from
+    people who watch something.  So all other links are left out of the repeated step, and
+    short numbers stand for the names in it.
+    """
+    people = working.groupBy("person").agg((1 + F.sum("share")).alias("score"))
+    number = F.monotonically_increasing_id()
+    repos = _received(watching, people, "person", "repo").withColumn("repo_id", number).checkpoint()
+    both = working.select("person").distinct().join(watching, "person", "left_semi")
+    both = both.withColumn("person_id", number).checkpoint()
+    watching, working = (
+        links.join(both, "person").join(repos, "repo").select("person_id", "repo_id", "share").checkpoint()
+        for links in (watching, working)
+    )
+    scores = repos.select("repo_id", "score", (F.col("score") - 1).alias("gain"))
+    change = None
+    while change is None or change > TOLERANCE:
+        given = (F.col("share") * F.col("gain")).alias("gain")
+        of_people = working.join(scores, "repo_id").select("person_id", given).groupBy("person_id").agg(F.sum("gain").alias("gain"))
+        gains = watching.join(of_people, "person_id").select("repo_id", given)
+        scores = (
+            scores.select("repo_id", "score", F.lit(0.0).alias("gain"))
+            .unionAll(gains.select("repo_id", "gain", "gain"))
+            .groupBy("repo_id")
+            .agg(F.sum("score").alias("score"), F.sum("gain").alias("gain"))
+            .checkpoint()
+        )
+        change = scores.agg(F.max(F.col("gain") / F.col("score"))).first()[0] or 0.0
+    return repos.select("repo", "repo_id").join(scores.select("repo_id", "score"), "repo_id").drop("repo_id")
+
+
 def _with_shares(links: DataFrame, giver: str) -> DataFrame:
     """Add ``share``, the part of a giver's score that goes along each of its links."""
     degrees = links.groupBy(giver).agg((DAMPING / F.count(F.lit(1))).alias("share"))

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from orgpulse.operators import network
 from orgpulse.operators.payloads import payload_drift
@@ -78,6 +79,13 @@ def test_influence_matches_repeated_multiplication(spark, folder, events):
         assert row.watchers == watchers[place["r", name]]
 
 
+def test_repeated_steps_of_influence_carry_numbers_only(spark, folder, monkeypatch):
+    kept, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: kept.append(dict(rows.dtypes)) or checkpoint(rows))
+    reports.repo_influence(spark, folder)
+    assert "string" not in kept[-1].values()
+
+
 def _values(path, value):
     if isinstance(value, dict):
         for name, inner in value.items():
