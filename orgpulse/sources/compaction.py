@@ -12,7 +12,7 @@ import uuid
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orgpulse.sources.event_table import EVENT_TABLE_SCHEMA, STORED_SCHEMA
@@ -66,13 +66,20 @@ def _checksum(rows: DataFrame) -> tuple:
 
 
 def _merge(spark: SparkSession, old: DataFrame, days: DataFrame, paths: list[str], merged_path: str) -> None:
-    """Write the rows of ``paths`` into as many files per day as ``days`` says, then log the switch."""
-    rows = old.join(days.select(*_DAY, "wanted"), list(_DAY))
-    part = F.pmod(F.xxhash64("file_name", "line_no"), F.col("wanted"))
+    """Write the rows of ``paths`` into as many files per day as ``days`` says, then log the switch.
+
+    Files are numbered over all days, and a task writes one of them.  The list of days is
+    short enough for every task to have it, so no day's rows are brought together.
+    """
+    upto = F.sum("wanted").over(Window.orderBy(*_DAY))
+    numbered = days.select(*_DAY, "wanted", (upto - F.col("wanted")).alias("first")).checkpoint()
+    rows = old.join(F.broadcast(numbered), list(_DAY))
+    part = F.col("first") + F.pmod(F.xxhash64("file_name", "line_no"), F.col("wanted"))
+    parts = numbered.agg(F.sum("wanted")).first()[0]
     target = f"{merged_path}/files/merge={uuid.uuid4().hex}"
     (
-        rows.select(*STORED_SCHEMA.fieldNames(), part.alias("part"))
-        .repartition(*_DAY, "part")
+        rows.select(*STORED_SCHEMA.fieldNames(), part.cast("int").alias("part"))
+        .repartitionById(parts, "part")
         .sortWithinPartitions(*_DAY, "file_name", "line_no")
         .drop("part")
         .write.partitionBy(*_DAY)

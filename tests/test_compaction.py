@@ -1,6 +1,7 @@
 """Compacting the event table keeps every row, through stops and further ingest."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from orgpulse.sources import compaction
 from orgpulse.sources.event_table import read_event_table
@@ -51,3 +52,21 @@ def test_compaction_keeps_rows_and_follows_ingest(spark, scratch, monkeypatch):
     assert len(after) == 32 and _rows(compaction.read_compacted_events(spark, table, merged)) == after
     assert compact(target_bytes=10**9) == {day: (8, 2, 1) for day in days}
     assert _rows(compaction.read_compacted_events(spark, table, merged)) == after
+
+
+def test_a_task_never_reads_a_whole_day(spark, scratch, monkeypatch):
+    rows = [("f", n, "", "", "", "", "", None, None, "event", "2024-01-01") for n in range(400)]
+    names = "file_name string, line_no long, event_id string, event_type string, org_login string, repo_name string, " \
+        "created_at string, value string, reason string, kind string, event_date string"
+    table = spark.createDataFrame(rows, names).repartition(8)
+    table.write.partitionBy("kind", "event_date").parquet(f"{scratch}/table")
+    size = sum(f.length for f in spark.read.format("binaryFile").load(f"{scratch}/table/*/*").select("length").collect())
+    plans, deal = [], DataFrame.repartitionById
+
+    def watched(rows, *by):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return deal(rows, *by)
+
+    monkeypatch.setattr(DataFrame, "repartitionById", watched)
+    compaction.compact_event_table(spark, f"{scratch}/table", f"{scratch}/merged", size // 4 + 1)
+    assert plans and all("strategy=broadcast" in plan for plan in plans)
