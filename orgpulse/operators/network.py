@@ -89,7 +89,8 @@ def repo_influence(
     watching = _with_shares(_links(events, passive_types), "person").checkpoint()
     working = _with_shares(_links(events, active_types), "repo").checkpoint()
     repos = _watched_scores(watching, working)
-    people = _received(working, repos, "repo", "person")
+    # What people had when they last passed it on.
+    people = _received(working, repos.select("repo", (F.col("score") - F.col("gain")).alias("score")), "repo", "person")
     names = watching.select("repo").union(working.select("repo")).distinct()
     all_people = watching.select("person").union(working.select("person")).distinct()
     scores = names.join(repos, "repo", "left").select("repo", F.coalesce("score", F.lit(1.0)).alias("score"))
@@ -107,7 +108,7 @@ def repo_influence(
 
 
 def _watched_scores(watching: DataFrame, working: DataFrame) -> DataFrame:
-    """(repo, score) of all watched repositories.
+    """(repo, score, gain) of all watched repositories, with what the last step added.
 
     At first everybody passes on 1.  From then on only gains are passed on.  They reach
     nobody but watched repositories and those who work there, and go further only from
@@ -137,7 +138,7 @@ def _watched_scores(watching: DataFrame, working: DataFrame) -> DataFrame:
             .checkpoint()
         )
         change = scores.agg(F.max(F.col("gain") / F.col("score"))).first()[0] or 0.0
-    return repos.select("repo", "repo_id").join(scores.select("repo_id", "score"), "repo_id").drop("repo_id")
+    return repos.select("repo", "repo_id").join(scores, "repo_id").drop("repo_id")
 
 
 def _with_shares(links: DataFrame, giver: str) -> DataFrame:
