@@ -137,8 +137,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = 10, text: str = "text"
     templates = F.when(F.col("tree") == 0, _templates(0)).when(F.col("tree") == 1, _templates(1)).otherwise(_templates(2))
     varied = (
         leaves.join(busy, _leaf() == F.col("leaf"), "left_semi")
-        .select("same", "keeper", F.explode(templates).alias("template"))
-        .where(F.col("template").isNotNull())
+        .select("same", "keeper", F.explode(F.array_compact(templates)).alias("template"))
     )
     often = (
         varied.select("template", "keeper")
