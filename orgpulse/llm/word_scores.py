@@ -27,7 +27,17 @@ class WordScores:
                 place.clear()
                 self.rows = None
                 new = list(set(words))
-            found = self.score_words(new)
-            place.update(zip(new, range(len(place), len(place) + len(new))))
-            self.rows = found if self.rows is None else np.concatenate([self.rows, found])
+            self._remember(new)
         return self.rows[np.fromiter(map(place.__getitem__, words), np.int64, len(words))]
+
+    def _remember(self, new: list[bytes]) -> None:
+        """Add rows for new words; the table doubles when full, so few words make it move."""
+        found, known = self.score_words(new), len(self.place)
+        needed = known + len(new)
+        if self.rows is None or needed > len(self.rows):
+            wider = np.empty((max(needed, 2 * known), *found.shape[1:]), found.dtype)
+            if known:
+                wider[:known] = self.rows[:known]
+            self.rows = wider
+        self.rows[known:needed] = found
+        self.place.update(zip(new, range(known, needed)))
