@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 
 from orgpulse.llm.arrow_text import groups_of_rows
 
+#: Bytes of text whose pieces are given out together; their tokens take more room than the text.
+GROUP_BYTES = 1_000_000
 #: Bits of a sequence id that count the sequences of one task.
 _TASK_SHIFT = 36
 #: How the byte-level vocabulary cuts a text before merging bytes: contractions, words,
@@ -124,11 +126,11 @@ def pack_documents(
         packer = HarmonicPacker(capacity)
         numbers = count(TaskContext.get().partitionId() << _TASK_SHIFT)
         for batch in batches:
-            for part, texts in groups_of_rows(batch, "text"):
+            for part, texts in groups_of_rows(batch, "text", GROUP_BYTES):
                 done = []
                 for row, raw in zip(part.column("key").to_pylist(), texts):
-                    ids = encoding.encode((raw or b"").decode(), allowed_special="all")
-                    ids = np.array([*ids, end_id], dtype="<u4")
+                    ids = encoding.encode_to_numpy((raw or b"").decode(), allowed_special="all")
+                    ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
                     for sequence in packer.add(Piece(row, 0, ids, len(ids))):
                         done += _placed(sequence, next(numbers))
                 yield _rows(done, key_type)
